@@ -36,11 +36,11 @@ def truncate_to_long(c: str) -> str:
 
 
 def at_most(c: str, bound: int) -> str:
-    return f"({is_decimal(c)} AND CAST({c} AS DOUBLE) <= {bound})"
+    return f"({is_decimal(c)} AND coalesce(TRY_CAST({c} AS DOUBLE) <= {bound}, false))"
 
 
 def _json_array(e: str) -> str:
-    return f"(json_valid({e}) AND json_type({e}) = 'ARRAY' AND rtrim({e}) LIKE '%]')"
+    return f"(CASE WHEN json_valid({e}) THEN json_type({e}) = 'ARRAY' AND rtrim({e}) LIKE '%]' ELSE false END)"
 
 
 def parse_list(c: str) -> str:
@@ -64,7 +64,7 @@ def is_malformed_list(c: str) -> str:
     inner = f"json_extract_string({c}, '$')"
     return f"""(CASE
         WHEN starts_with({c}, '[') THEN NOT {_json_array(c)}
-        WHEN starts_with({c}, '"[') THEN NOT (json_valid({c}) AND json_type({c}) = 'VARCHAR' AND {_json_array(inner)})
+        WHEN starts_with({c}, '"[') THEN NOT coalesce(CASE WHEN json_valid({c}) AND json_type({c}) = 'VARCHAR' THEN {_json_array(inner)} END, false)
         ELSE false END)"""
 
 

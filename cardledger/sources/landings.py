@@ -125,3 +125,12 @@ def current_landing(df: DataFrame) -> DataFrame:
     latest = latest_per_date(landings)
     newest = max(latest)
     return df.where(landing_predicate(df, [latest[newest]]))
+
+
+def latest_landings_and_dates(df: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """Rows of every date's latest landing, and the snapshot dates ascending."""
+    landings = collect_landings(df)
+    if landings is None:
+        return _latest_by_join(df), snapshot_dates(df)
+    latest = latest_per_date(landings)
+    return df.where(landing_predicate(df, list(latest.values()))), sorted(latest)

@@ -38,3 +38,20 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint directory."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/cardledger/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def list_subdirectories(spark: SparkSession, path: str) -> list[str]:
+    """Names of the directories directly under ``path`` (none if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
