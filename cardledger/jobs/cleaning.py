@@ -25,13 +25,18 @@ def card_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CARD_ROWS)
 
 
+# Run date of the jobs that take one when none is given: a date that was
+# landed twice, the second landing superseding a cut-off first one.
+EXAMPLE_RUN_DATE = "2026-03-06"
+
+
 def run_date(rows: DataFrame, date=None):
     """The given run date, or the greatest snapshot date of the rows."""
     return as_date(date) if date is not None else greatest_date(rows)
 
 
 def cleansed_rows(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
-    """Cleansed catalog rows of one date's latest landing (default: the newest date)."""
+    """Cleansed catalog rows of one date's latest landing (None: the newest date)."""
     rows = card_rows(spark, tables_dir)
     d = run_date(rows, date)
     return cleanse(latest_landing(rows, d), d)
@@ -113,15 +118,15 @@ def filter_max_id(spark: SparkSession, tables_dir: str, bound: int | None = 1000
 FILTER_MAX_ID_SQL = f"SELECT * FROM card_rows WHERE {q.at_most('id', 1000)}"
 
 
-def cleanse_snapshot(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
-    """Typed, cleaned catalog rows of one date's latest landing (default: newest date)."""
+def cleanse_snapshot(spark: SparkSession, tables_dir: str, date=EXAMPLE_RUN_DATE) -> DataFrame:
+    """Typed, cleaned catalog rows of one date's latest landing."""
     return cleansed_rows(spark, tables_dir, date)
 
 
-CLEANSE_SNAPSHOT_SQL = q.cleansed(q.CURRENT_LANDING)
+CLEANSE_SNAPSHOT_SQL = q.cleansed(q.landing_of(EXAMPLE_RUN_DATE))
 
 
-def to_relational(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+def to_relational(spark: SparkSession, tables_dir: str, date=EXAMPLE_RUN_DATE) -> DataFrame:
     """Cleansed rows of a date in the serving table's column types."""
     return relational(cleansed_rows(spark, tables_dir, date))
 
@@ -129,7 +134,7 @@ def to_relational(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
 TO_RELATIONAL_SQL = f"SELECT {q.relational_columns('c')} FROM ({CLEANSE_SNAPSHOT_SQL}) c"
 
 
-def serving_export_rows(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+def serving_export_rows(spark: SparkSession, tables_dir: str, date=EXAMPLE_RUN_DATE) -> DataFrame:
     """The rows a day's export sends to the serving table, in relational types."""
     return relational(export_rows(cleansed_rows(spark, tables_dir, date)))
 

@@ -21,6 +21,13 @@ CURRENT_LANDING = f"""
     WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM card_rows)
 """
 
+
+
+def landing_of(date: str) -> str:
+    """Rows of the latest landing of one date."""
+    return f"SELECT * FROM ({LATEST_LANDINGS}) l WHERE l.snapshot_date = DATE '{date}'"
+
+
 DECIMAL_TEXT_SQL = r"regexp_full_match({c}, '[+-]?[0-9]+(\.[0-9]+)?')"
 
 

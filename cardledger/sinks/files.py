@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cardledger.functions.dates import dated_path
 from cardledger.functions.lists import list_to_json
-from cardledger.sources.csv import CURATED_WRITE, RAW_WRITE
+from cardledger.sources.csv import CURATED_WRITE, EXPORT_WRITE, RAW_WRITE
 
 
 def land_raw(df: DataFrame, root: str, date, columns=None) -> str:
@@ -59,3 +59,10 @@ def write_curated(
         writer = writer.options(**CURATED_WRITE).option("sep", sep)
     writer.save(path)
     return path
+
+
+def write_export_csv(df: DataFrame, path: str) -> str:
+    """Write rows as CSV in the export's own dialect (comma, header, doubled
+    quotes; NULL and the empty string both an empty field)."""
+    df.write.mode("overwrite").options(**EXPORT_WRITE).csv(path)
+    return path
