@@ -1,11 +1,12 @@
-"""The serving API's request log: validation of the list route's parameters."""
+"""The serving API's request log: validating and answering logged requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.numbers import valid_positive_digits
+from cardledger.operators.search_index import substring_match_counts
 
 LIST_ROUTE = "/api/cards"
 MULTIVERSE_ROUTE = "/api/cards/:multiverseId"
@@ -33,3 +34,92 @@ def invalid_page_requests(requests: DataFrame) -> DataFrame:
         (~valid_positive_digits("page_size")).alias("bad_page_size"),
     )
     return flagged.where(F.col("bad_page") | F.col("bad_page_size"))
+
+
+_KIND = {
+    MULTIVERSE_ROUTE: "multiverse",
+    ID_ROUTE: "id",
+    NAME_ROUTE: "name",
+    ARTIST_ROUTE: "artist",
+}
+DEFAULT_PAGE_SIZE = 100
+
+
+def _kind() -> Column:
+    out = F.when(F.col("route") == LIST_ROUTE, F.lit("list"))
+    for route, kind in _KIND.items():
+        out = out.when(F.col("route") == route, F.lit(kind))
+    return out
+
+
+def lookup_answers(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Result sizes of the lookup and search routes for the requested args.
+
+    Output: kind, key, n. ``kind`` is multiverse, id, name or artist; ``key``
+    the arg as matched (lower-cased for searches). Exact lookups are counts
+    per key; searches use :func:`substring_match_counts`.
+    """
+    wanted = requests.select("kind", "key").where(F.col("kind").isin("multiverse", "id", "name", "artist")).distinct()
+    parts = []
+    for kind, column in (("multiverse", "multiverseId"), ("id", "id")):
+        keys = wanted.where(F.col("kind") == kind).select("key")
+        counts = catalog.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(keys.join(counts, "key", "left").select(F.lit(kind).alias("kind"), "key", "n"))
+    for kind, column in (("name", "name"), ("artist", "artist")):
+        needles = wanted.where(F.col("kind") == kind).select(F.col("key").alias("needle"))
+        texts = catalog.select(F.lower(F.col(column)).alias("text"), F.lit(1).alias("weight"))
+        found = substring_match_counts(texts, needles)
+        parts.append(found.select(F.lit(kind).alias("kind"), F.col("needle").alias("key"), "n"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def keyed_requests(requests: DataFrame) -> DataFrame:
+    """Requests with the route kind and the key their answer is looked up by."""
+    kind = _kind()
+    key = (
+        F.when(kind.isin("name", "artist"), F.lower(F.col("arg")))
+        .when(kind.isin("multiverse", "id"), F.col("arg"))
+    )
+    return requests.select("request_id", "route", "page", "page_size", kind.alias("kind"), key.alias("key"))
+
+
+def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
+    """Answer each request: request_id, route, status, n_rows.
+
+    ``requests`` must already hold one row per request_id. ``catalog`` needs
+    id, multiverseId, name and artist; ``catalog_rows`` is its row count.
+    The list route's page and page_size must be NULL or digits with value at
+    least 1 (page_size NULL means 100), else ``bad_request`` with NULL rows;
+    a NULL page returns every row. Other routes are ``ok`` with their match
+    count (0 when none).
+    """
+    keyed = keyed_requests(requests)
+    answers = lookup_answers(catalog, keyed)
+    # Requests without a key (the list route, NULL args, unknown routes) skip
+    # the join: NULL keys would all hash to one reducer.
+    has_key = F.col("key").isNotNull()
+    looked_up = keyed.where(has_key).join(answers, ["kind", "key"], "left")
+    joined = looked_up.unionByName(keyed.where(~has_key).withColumn("n", F.lit(None).cast("bigint")))
+    valid = valid_positive_digits("page") & valid_positive_digits("page_size")
+    page = F.col("page").try_cast("decimal(38,0)")
+    size = F.coalesce(F.col("page_size").try_cast("decimal(38,0)"), F.when(F.col("page_size").isNull(), F.lit(DEFAULT_PAGE_SIZE)))
+    start = F.try_multiply(page - F.lit(1), size)
+    total = F.lit(catalog_rows).cast("decimal(38,0)")
+    page_rows = (
+        F.when(F.col("page").isNull(), total)
+        .when(page.isNull(), F.lit(0))
+        .when(size.isNull(), F.when(page == 1, total).otherwise(F.lit(0)))
+        .when(start.isNull(), F.lit(0))
+        .otherwise(F.greatest(F.lit(0), F.least(size, total - start)))
+    )
+    is_list = F.col("kind") == "list"
+    status = F.when(is_list & ~valid, F.lit("bad_request")).otherwise(F.lit("ok"))
+    n_rows = (
+        F.when(is_list & ~valid, F.lit(None))
+        .when(is_list, page_rows)
+        .otherwise(F.coalesce(F.col("n"), F.lit(0)))
+    )
+    return joined.select("request_id", "route", status.alias("status"), n_rows.cast("bigint").alias("n_rows"))
