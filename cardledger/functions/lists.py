@@ -48,10 +48,32 @@ def _split_sql(c: str, sep: str | None) -> str:
     return f"transform(split({c}, '{pattern}'), x -> trim(x))"
 
 
+# JSON string content with no escapes, quotes or control characters.
+_PLAIN = '[^"\\\\\\x00-\\x1f]*'
+# A JSON array of such strings, without whitespace: ["a","b"].
+SIMPLE_JSON_ARRAY = '^\\[("PLAIN"(,"PLAIN")*)?\\]$'.replace("PLAIN", _PLAIN)
+# The same array doubly encoded as a JSON string: "[\"a\",\"b\"]".
+SIMPLE_ESCAPED_ARRAY = '^"\\[(\\\\"PLAIN\\\\"(,\\\\"PLAIN\\\\")*)?\\]"$'.replace("PLAIN", _PLAIN)
+
+
+def _sql_regex(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parse_list_sql(c: str, sep: str | None = ",") -> str:
-    """SQL of :func:`parse_list` over the column reference ``c``."""
+    """SQL of :func:`parse_list` over the column reference ``c``.
+
+    Arrays of plain strings (no escapes, quotes or control characters) are
+    split directly; every other JSON-looking cell goes through the strict
+    JSON parser, which gives the same elements for the plain forms.
+    """
     return f"""(CASE
         WHEN {c} IS NULL OR {c} = '' THEN CAST(array() AS array<string>)
+        WHEN {c} = '[]' OR {c} = '"[]"' THEN CAST(array() AS array<string>)
+        WHEN {c} RLIKE {_sql_regex(SIMPLE_JSON_ARRAY)}
+            THEN split(substring({c}, 3, length({c}) - 4), '","')
+        WHEN {c} RLIKE {_sql_regex(SIMPLE_ESCAPED_ARRAY)}
+            THEN split(substring({c}, 5, length({c}) - 8), {_sql_regex(chr(92) * 2 + '",' + chr(92) * 2 + '"')})
         WHEN startswith({c}, '[') THEN coalesce({_json_array_sql(c)}, array({c}))
         WHEN startswith({c}, '"[') THEN coalesce({_doubly_encoded_sql(c)}, {_quoted_json_array_sql(c)}, array({c}))
         ELSE {_split_sql(c, sep)}

@@ -87,12 +87,20 @@ def scan_snapshot(spark: SparkSession, root: str, date) -> DataFrame:
     return spark.read.options(**RAW_READ).csv(f"{dated_path(root, date)}/*.csv")
 
 
-_TYPE_RULES = (
-    ("int", lambda c: c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull()),
-    ("bigint", lambda c: c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()),
-    ("double", lambda c: c.rlike(DECIMAL_TEXT)),
-    ("boolean", lambda c: F.lower(c).isin("true", "false")),
-)
+# Inferred types from narrowest to widest; a value's rank is the first it fits.
+_RANKED_TYPES = ("int", "bigint", "double", "boolean", "string")
+
+
+def _rank_sql(c: str) -> str:
+    integer = "'" + INTEGER_TEXT.replace("\\", "\\\\") + "'"
+    decimal = "'" + DECIMAL_TEXT.replace("\\", "\\\\") + "'"
+    return f"""(CASE
+        WHEN {c} IS NULL OR {c} = '' THEN NULL
+        WHEN {c} RLIKE {integer} THEN
+            CASE WHEN try_cast({c} AS INT) IS NOT NULL THEN 0 WHEN try_cast({c} AS BIGINT) IS NOT NULL THEN 1 ELSE 2 END
+        WHEN {c} RLIKE {decimal} THEN 2
+        WHEN lower({c}) IN ('true', 'false') THEN 3
+        ELSE 4 END)"""
 
 
 def infer_column_types(df: DataFrame, sampling_ratio: float = 1.0, seed: int = 0) -> DataFrame:
@@ -101,29 +109,30 @@ def infer_column_types(df: DataFrame, sampling_ratio: float = 1.0, seed: int = 0
     Empty and NULL values are ignored. A column is ``int`` when every value
     is integer text within 32 bits, else ``bigint`` within 64 bits, else
     ``double`` when every value is decimal text, else ``boolean`` when every
-    value is true or false in any case, else ``string``. One global aggregate
-    does it (partial aggregation per task, one row of flags at the end).
-    Output: column_name, data_type, one row per column in column order.
+    value is true or false in any case, else ``string``. Each value gets the
+    rank of the narrowest type it fits; one global aggregate keeps the least
+    and greatest rank per column (partial aggregation per task, one row at
+    the end). Numbers widen to the greatest rank; booleans only stay
+    booleans when every value is one.
+    Output: ordinal, column_name, data_type, one row per column.
     """
     src = df if sampling_ratio >= 1.0 else df.sample(fraction=sampling_ratio, seed=seed)
     aggs = []
     for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        present = c.isNotNull() & (c != "")
-        aggs.append(F.count_if(present).alias(f"n{i}"))
-        for rule, test in _TYPE_RULES:
-            aggs.append(F.count_if(present & test(c)).alias(f"{rule}{i}"))
-    counts = src.agg(*aggs)
+        rank = _rank_sql("`" + name.replace("`", "``") + "`")
+        aggs.append(F.expr(f"min({rank})").alias(f"lo{i}"))
+        aggs.append(F.expr(f"max({rank})").alias(f"hi{i}"))
+    folded = src.agg(*aggs)
+    names = "array(" + ", ".join(f"'{t}'" for t in _RANKED_TYPES) + ")"
     entries = []
     for i, name in enumerate(df.columns):
-        n = F.col(f"n{i}")
-        dtype = F.when(n == 0, F.lit("string"))
-        for rule, _ in _TYPE_RULES:
-            dtype = dtype.when(F.col(f"{rule}{i}") == n, F.lit(rule))
-        dtype = dtype.otherwise(F.lit("string"))
+        dtype = F.expr(
+            f"CASE WHEN hi{i} IS NULL THEN 'string' WHEN hi{i} <= 2 THEN {names}[hi{i}] "
+            f"WHEN hi{i} = 3 AND lo{i} = 3 THEN 'boolean' ELSE 'string' END"
+        )
         entries.append(F.struct(F.lit(i).alias("ordinal"), F.lit(name).alias("column_name"), dtype.alias("data_type")))
     return (
-        counts.select(F.explode(F.array(*entries)).alias("e"))
+        folded.select(F.explode(F.array(*entries)).alias("e"))
         .select("e.ordinal", "e.column_name", "e.data_type")
     )
 
