@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators.history import merge_current
+from cardledger.spec import CATALOG_COLUMNS
 from cardledger.workspace import list_subdirectories
 
 _PREFIX = "version="
@@ -25,11 +26,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def merge_into_current(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+def merge_into_current(spark: SparkSession, root: str, updates: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
     """Merge dated cleansed rows into the table at ``root``; returns the new version."""
     current = newest_version(spark, root)
     state = spark.read.parquet(current) if current else None
     number = int(current.rsplit(_PREFIX, 1)[1]) + 1 if current else 1
     target = f"{root.rstrip('/')}/{_PREFIX}{number:06d}"
-    merge_current(state, updates).write.mode("errorifexists").parquet(target)
+    merge_current(state, updates, columns).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
