@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import as_date
@@ -78,11 +78,9 @@ CURRENT_CATALOG_MERGE_SQL = f"""
 def snapshot_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every printing: one row per unchanged stretch of dates."""
     rows = card_rows(spark, tables_dir)
-    latest, _ = latest_landings_and_dates(rows)
+    latest, dates = latest_landings_and_dates(rows)
     typed = cleanse_dated_rows(latest, keep_keys=True)
-    dates = latest.select(SNAPSHOT_DATE).distinct()
-    index = dates.select(SNAPSHOT_DATE, F.row_number().over(Window.orderBy(SNAPSHOT_DATE)).alias("__ordinal"))
-    return history.version_runs(typed, index)
+    return history.version_runs(typed, dates)
 
 
 SNAPSHOT_CHANGE_LOG_SQL = f"""

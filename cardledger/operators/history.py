@@ -65,17 +65,19 @@ def merge_current(state: DataFrame | None, updates: DataFrame, columns=CATALOG_C
     return merged.select("uuid", *[F.col(f"v.`{c}`").alias(c) for c in columns], "first_seen", "last_seen")
 
 
-def version_runs(rows: DataFrame, date_index: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
+def version_runs(rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
     """One row per uuid and unchanged stretch of consecutive snapshot dates.
 
-    ``date_index`` maps each snapshot_date to its ordinal among all snapshot
-    dates (one row per date). A stretch ends when the uuid is absent on the
-    next date or its values change. The window is per uuid, so no group is
-    larger than the number of snapshot dates.
+    ``dates`` are all snapshot dates (one per day, so few); each row's
+    ordinal among them comes from a literal map, with no join. A stretch
+    ends when the uuid is absent on the next date or its values change. The
+    window is per uuid, so no group is larger than the number of dates.
     """
+    ordered = sorted(set(dates))
+    ordinal_of = F.create_map(*[x for i, d in enumerate(ordered) for x in (F.lit(d), F.lit(i + 1))])
     values = F.struct(*[F.col(f"`{c}`") for c in columns])
     deduped = rows.select(SNAPSHOT_DATE, "uuid", *columns).dropDuplicates([SNAPSHOT_DATE, "uuid"])
-    indexed = deduped.join(F.broadcast(date_index), SNAPSHOT_DATE).withColumn("__v", values)
+    indexed = deduped.withColumn("__ordinal", F.element_at(ordinal_of, F.col(SNAPSHOT_DATE))).withColumn("__v", values)
     w = Window.partitionBy("uuid").orderBy("__ordinal")
     starts = (
         F.lag("__ordinal").over(w).isNull()

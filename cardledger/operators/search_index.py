@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 # Needle sets up to this many rows are broadcast to filter substrings early.
 MAX_BROADCAST_NEEDLES = 1_000_000
-# At most this many distinct needle lengths are collected to the driver.
-MAX_NEEDLE_LENGTHS = 100_000
 
 
 def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
@@ -29,16 +27,21 @@ def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
     the given values (lower-case both sides first for a case-insensitive
     match). Output: needle, n (0 when nothing matches; the empty needle
     matches every non-NULL text).
+
+    Two small jobs run first: the longest text, and the distinct needle
+    lengths no longer than it with their needle counts. Both are bounded by
+    the longest text, whatever the number of needles.
     """
     distinct_needles = needles.select("needle").where(F.col("needle").isNotNull()).distinct()
-    lengths = [
-        r[0]
-        for r in distinct_needles.select(F.length("needle").alias("k")).where(F.col("k") > 0).distinct()
-        .limit(MAX_NEEDLE_LENGTHS + 1).collect()
-    ]
-    if len(lengths) > MAX_NEEDLE_LENGTHS:
-        raise ValueError("too many distinct needle lengths")
     weighted = texts.where(F.col("text").isNotNull()).groupBy("text").agg(F.sum("weight").alias("weight"))
+    longest = weighted.agg(F.max(F.length("text"))).first()[0] or 0
+    by_length = (
+        distinct_needles.select(F.length("needle").alias("k"))
+        .where((F.col("k") > 0) & (F.col("k") <= longest))
+        .groupBy("k").count().collect()
+    )
+    lengths = [r["k"] for r in by_length]
+    candidates = sum(r["count"] for r in by_length)
     total = weighted.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("n")).withColumn("needle", F.lit(""))
 
     if lengths:
@@ -55,8 +58,7 @@ def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
             )
         )
         exploded = weighted.select(F.explode(subs).alias("needle"), "weight")
-        small = distinct_needles.limit(MAX_BROADCAST_NEEDLES + 1).count() <= MAX_BROADCAST_NEEDLES
-        if small:
+        if candidates <= MAX_BROADCAST_NEEDLES:
             exploded = exploded.join(F.broadcast(distinct_needles), "needle", "left_semi")
         counts = exploded.groupBy("needle").agg(F.sum("weight").alias("n"))
     else:

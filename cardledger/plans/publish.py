@@ -66,9 +66,8 @@ def rerun_landings(spark: SparkSession, rows: DataFrame, table: str, root: str,
     cut-off landing is replaced by the complete one that arrived later and
     other dates are never touched. Returns the table after all runs.
     """
-    landings: list[Landing] | None = collect_landings(rows)
-    if landings is None:
-        raise ValueError("too many landings to replay one by one")
+    # One run per landing, so every landing is listed (one small row each).
+    landings: list[Landing] = collect_landings(rows, limit=2**31 - 2) or []
     for landing in sorted(landings, key=lambda l: l.landed_at):
         landed = rows.where(landing_predicate(rows, [landing]))
         publish_snapshot(spark, landed, table, root, landing.snapshot_date, spec)

@@ -48,8 +48,7 @@ def test_merge_into_table_versions(spark, tmp_dir):
 
 
 def test_version_runs_brute_force(spark):
-    index = spark.createDataFrame([(d, i + 1) for i, d in enumerate(D)], "snapshot_date date, __ordinal int")
-    runs = {(r["uuid"], r["valid_from"]): (r["valid_to"], r["name"]) for r in version_runs(dated(spark, UPDATES), index, COLS).collect()}
+    runs = {(r["uuid"], r["valid_from"]): (r["valid_to"], r["name"]) for r in version_runs(dated(spark, UPDATES), D, COLS).collect()}
     assert runs == {
         ("u1", D[0]): (D[1], "a"),
         ("u1", D[2]): (D[2], "b"),
