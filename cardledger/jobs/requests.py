@@ -9,6 +9,7 @@ from cardledger.jobs.cleaning import card_rows
 from cardledger.operators.requests import answer_requests, unique_requests
 from cardledger.sources.landings import current_landing
 from cardledger.sources.tables import API_REQUESTS, read_table
+from cardledger.workspace import checkpoint_root
 
 # Columns of the catalog that requests are answered from; cleansing leaves them unchanged.
 LOOKUP_COLUMNS = ("id", "multiverseId", "name", "artist")
@@ -21,7 +22,10 @@ def lookup_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_api_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request once against the current catalog."""
-    requests = unique_requests(read_table(spark, tables_dir, API_REQUESTS))
+    # The deduplicated log feeds several stages; write it once to the shared
+    # checkpoint folder instead of deduplicating it again for each.
+    checkpoint_root(spark)
+    requests = unique_requests(read_table(spark, tables_dir, API_REQUESTS)).checkpoint()
     catalog = lookup_catalog(spark, tables_dir)
     return answer_requests(requests, catalog, catalog.count())
 

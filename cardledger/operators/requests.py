@@ -52,28 +52,43 @@ def _kind() -> Column:
     return out
 
 
+_EXACT = (("multiverse", "multiverseId"), ("id", "id"))
+_SEARCH = (("name", "name"), ("artist", "artist"))
+
+
 def lookup_answers(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Result sizes of the lookup and search routes for the requested args.
 
     Output: kind, key, n. ``kind`` is multiverse, id, name or artist; ``key``
-    the arg as matched (lower-cased for searches). Exact lookups are counts
-    per key; searches use :func:`substring_match_counts`.
+    the arg as matched (lower-cased for searches). Exact lookups are one
+    count per (kind, key) over the catalog; both searches share one pass of
+    :func:`substring_match_counts`.
     """
-    wanted = requests.select("kind", "key").where(F.col("kind").isin("multiverse", "id", "name", "artist")).distinct()
-    parts = []
-    for kind, column in (("multiverse", "multiverseId"), ("id", "id")):
-        keys = wanted.where(F.col("kind") == kind).select("key")
-        counts = catalog.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(keys.join(counts, "key", "left").select(F.lit(kind).alias("kind"), "key", "n"))
-    for kind, column in (("name", "name"), ("artist", "artist")):
-        needles = wanted.where(F.col("kind") == kind).select(F.col("key").alias("needle"))
-        texts = catalog.select(F.lower(F.col(column)).alias("text"), F.lit(1).alias("weight"))
-        found = substring_match_counts(texts, needles)
-        parts.append(found.select(F.lit(kind).alias("kind"), F.col("needle").alias("key"), "n"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    wanted = requests.select("kind", "key").where(F.col("key").isNotNull()).distinct()
+    exact_keys = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key")) for k, c in _EXACT]))
+    exact_counts = (
+        catalog.select(exact_keys.alias("e"))
+        .select("e.kind", "e.key")
+        .where(F.col("key").isNotNull())
+        .groupBy("kind", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    exact = (
+        wanted.where(F.col("kind").isin(*[k for k, _ in _EXACT]))
+        .join(exact_counts, ["kind", "key"], "left")
+        .select("kind", "key", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    )
+    search_texts = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("group"), F.lower(F.col(c)).alias("text")) for k, c in _SEARCH])
+    )
+    texts = catalog.select(search_texts.alias("t")).select("t.group", "t.text", F.lit(1).alias("weight"))
+    needles = wanted.where(F.col("kind").isin(*[k for k, _ in _SEARCH])).select(
+        F.col("kind").alias("group"), F.col("key").alias("needle")
+    )
+    found = substring_match_counts(texts, needles).select(
+        F.col("group").alias("kind"), F.col("needle").alias("key"), "n"
+    )
+    return exact.unionByName(found)
 
 
 def keyed_requests(requests: DataFrame) -> DataFrame:

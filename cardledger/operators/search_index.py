@@ -20,32 +20,37 @@ MAX_BROADCAST_NEEDLES = 1_000_000
 
 
 def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
-    """For each needle, the total weight of texts containing it.
+    """For each needle, the total weight of texts of its group containing it.
 
-    ``texts`` has columns ``text`` (NULL never matches) and ``weight``;
-    ``needles`` has a column ``needle``. Matching is literal and exact on
-    the given values (lower-case both sides first for a case-insensitive
-    match). Output: needle, n (0 when nothing matches; the empty needle
-    matches every non-NULL text).
+    ``texts`` has columns ``group``, ``text`` (NULL never matches) and
+    ``weight``; ``needles`` has ``group`` and ``needle``. A needle is only
+    matched against texts of its own group, so several searches (say, names
+    and artists) run in one pass. Matching is literal and exact on the given
+    values (lower-case both sides first for a case-insensitive match).
+    Output: group, needle, n (0 when nothing matches; the empty needle
+    matches every non-NULL text of its group).
 
     Two small jobs run first: the longest text, and the distinct needle
     lengths no longer than it with their needle counts. Both are bounded by
     the longest text, whatever the number of needles.
     """
-    distinct_needles = needles.select("needle").where(F.col("needle").isNotNull()).distinct()
-    weighted = texts.where(F.col("text").isNotNull()).groupBy("text").agg(F.sum("weight").alias("weight"))
+    keys = ["group", "needle"]
+    distinct_needles = needles.select(*keys).where(F.col("needle").isNotNull()).distinct()
+    weighted = (
+        texts.where(F.col("text").isNotNull()).groupBy("group", "text").agg(F.sum("weight").alias("weight"))
+    )
     longest = weighted.agg(F.max(F.length("text"))).first()[0] or 0
     by_length = (
         distinct_needles.select(F.length("needle").alias("k"))
         .where((F.col("k") > 0) & (F.col("k") <= longest))
         .groupBy("k").count().collect()
     )
-    lengths = [r["k"] for r in by_length]
+    lengths = sorted(r["k"] for r in by_length)
     candidates = sum(r["count"] for r in by_length)
-    total = weighted.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("n")).withColumn("needle", F.lit(""))
-
+    totals = weighted.groupBy("group").agg(F.sum("weight").alias("n")).withColumn("needle", F.lit(""))
+    parts = [totals.select(*keys, "n")]
     if lengths:
-        ks = F.array(*[F.lit(int(k)) for k in sorted(lengths)])
+        ks = F.array(*[F.lit(int(k)) for k in lengths])
         text = F.col("text")
         subs = F.array_distinct(
             F.flatten(
@@ -57,14 +62,12 @@ def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
                 )
             )
         )
-        exploded = weighted.select(F.explode(subs).alias("needle"), "weight")
+        exploded = weighted.select("group", F.explode(subs).alias("needle"), "weight")
         if candidates <= MAX_BROADCAST_NEEDLES:
-            exploded = exploded.join(F.broadcast(distinct_needles), "needle", "left_semi")
-        counts = exploded.groupBy("needle").agg(F.sum("weight").alias("n"))
-    else:
-        counts = total.where(F.lit(False)).select("needle", "n")
-    counts = counts.unionByName(total.select("needle", "n"))
+            exploded = exploded.join(F.broadcast(distinct_needles), keys, "left_semi")
+        parts.append(exploded.groupBy(*keys).agg(F.sum("weight").alias("n")))
+    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (
-        distinct_needles.join(counts, "needle", "left")
-        .select("needle", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+        distinct_needles.join(counts, keys, "left")
+        .select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
     )

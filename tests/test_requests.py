@@ -13,10 +13,12 @@ def test_substring_counts_brute_force(spark):
     alphabet = "abé %_"
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(60)] + [None, "Ring", "ring"]
     needles = ["", "a", "é", "%", "_", "ab", "zzz", "ring", "a" * 20] + [t[1:4] for t in texts[:20] if t]
-    tdf = spark.createDataFrame([(t, 1) for t in texts], "text string, weight int")
-    ndf = spark.createDataFrame([(n,) for n in needles + needles[:3]], "needle string")
-    got = {r["needle"]: r["n"] for r in substring_match_counts(tdf, ndf).collect()}
-    want = {n: sum(1 for t in texts if t is not None and n in t) for n in needles}
+    others = ["ab", "ring", None]
+    tdf = spark.createDataFrame([("g", t, 1) for t in texts] + [("h", t, 2) for t in others], "group string, text string, weight int")
+    ndf = spark.createDataFrame([(g, n) for g in ("g", "h") for n in needles + needles[:3]], "group string, needle string")
+    got = {(r["group"], r["needle"]): r["n"] for r in substring_match_counts(tdf, ndf).collect()}
+    want = {("g", n): sum(1 for t in texts if t is not None and n in t) for n in needles}
+    want.update({("h", n): sum(2 for t in others if t is not None and n in t) for n in needles})
     assert got == want
 
 
