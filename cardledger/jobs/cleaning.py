@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.functions.dates import as_date
@@ -16,7 +18,7 @@ from cardledger.operators.lists import parse_lists as lists
 from cardledger.operators.text import flatten_newlines as flatten
 from cardledger.operators.text import unescape_list_text as unescape
 from cardledger.plans.cleanse import cleanse_snapshot as cleanse
-from cardledger.sources.landings import greatest_date, latest_landing
+from cardledger.sources.landings import current_landing_and_date, greatest_date, latest_landing
 from cardledger.sources.tables import CARD_ROWS, read_table
 from cardledger.spec import CARD_SPEC, CATALOG_COLUMNS, EXPORT_COLUMNS, LIST_COLUMNS
 
@@ -38,7 +40,10 @@ def run_date(rows: DataFrame, date=None):
 def cleansed_rows(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
     """Cleansed catalog rows of one date's latest landing (None: the newest date)."""
     rows = card_rows(spark, tables_dir)
-    d = run_date(rows, date)
+    if date is None:
+        landing, newest = current_landing_and_date(rows)
+        return cleanse(landing, newest or dt.date.min)
+    d = as_date(date)
     return cleanse(latest_landing(rows, d), d)
 
 

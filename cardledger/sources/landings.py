@@ -115,16 +115,25 @@ def snapshot_dates(df: DataFrame) -> list[dt.date]:
     return sorted({l.snapshot_date for l in landings})
 
 
-def current_landing(df: DataFrame) -> DataFrame:
-    """Rows of the latest landing of the greatest snapshot date."""
+def current_landing_and_date(df: DataFrame) -> tuple[DataFrame, dt.date | None]:
+    """Rows of the latest landing of the greatest snapshot date, and that date.
+
+    One aggregate job finds both.
+    """
     landings = collect_landings(df)
     if landings is None:
-        return latest_landing(df, greatest_date(df))
+        newest = greatest_date(df)
+        return latest_landing(df, newest), newest
     if not landings:
-        return df.where(F.lit(False))
+        return df.where(F.lit(False)), None
     latest = latest_per_date(landings)
     newest = max(latest)
-    return df.where(landing_predicate(df, [latest[newest]]))
+    return df.where(landing_predicate(df, [latest[newest]])), newest
+
+
+def current_landing(df: DataFrame) -> DataFrame:
+    """Rows of the latest landing of the greatest snapshot date."""
+    return current_landing_and_date(df)[0]
 
 
 def latest_landings_and_dates(df: DataFrame) -> tuple[DataFrame, list[dt.date]]:

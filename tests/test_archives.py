@@ -1,12 +1,14 @@
 """Archive readers on tarballs built here and on the shipped archives."""
 
 import io
+import os
 import tarfile
 
 from pyspark.sql import functions as F
 
 from cardledger.jobs import archives as archive_jobs
-from cardledger.jobs.cleaning import card_rows
+from cardledger.jobs.cleaning import card_rows, serving_export_rows
+from cardledger.sinks.catalog import read_catalog_date
 from cardledger.sources.archives import archive_members, field_faults, member_header, read_archived_csv
 from cardledger.sources.landings import latest_landings
 from cardledger.spec import EXPORT_COLUMNS
@@ -102,3 +104,16 @@ def test_quarantine_keeps_good_records(spark, sf001, tmp_dir):
     total = archive_jobs.read_archived_csv(spark, sf001).count()
     assert good.count() + bad.count() == total
     assert bad.where(F.col("n_fields") == len(EXPORT_COLUMNS)).count() == 0
+
+
+def test_daily_load_rerun_replaces_only_its_date(spark, sf001, tmp_dir):
+    first = archive_jobs.daily_catalog_load(spark, sf001, "2026-03-02", tmp_dir, "cards_daily_test")
+    ids_first = sorted(r["id"] for r in first.collect())
+    archive_jobs.daily_catalog_load(spark, sf001, "2026-03-03", tmp_dir, "cards_daily_test")
+    march_3 = sorted(map(repr, read_catalog_date(spark, "cards_daily_test", "2026-03-03").collect()))
+    again = archive_jobs.daily_catalog_load(spark, sf001, "2026-03-02", tmp_dir, "cards_daily_test")
+    assert sorted(r["id"] for r in again.collect()) == ids_first
+    assert sorted(map(repr, read_catalog_date(spark, "cards_daily_test", "2026-03-03").collect())) == march_3
+    assert os.path.isdir(os.path.join(tmp_dir, "raw", "2026", "03", "02"))
+    expected = sorted(r["id"] for r in serving_export_rows(spark, sf001, "2026-03-02").collect())
+    assert ids_first == expected
