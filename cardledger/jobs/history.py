@@ -10,6 +10,7 @@ from cardledger.jobs import sqlparts as q
 from cardledger.jobs.cleaning import card_rows
 from cardledger.operators import history
 from cardledger.plans.cleanse import cleanse_dated_rows
+from cardledger.plans.change_log import append_dates
 from cardledger.plans.current import merge_into_current
 from cardledger.sources.landings import latest_landings, latest_landings_and_dates
 from cardledger.spec import CATALOG_COLUMNS, SNAPSHOT_DATE
@@ -75,12 +76,18 @@ CURRENT_CATALOG_MERGE_SQL = f"""
 """
 
 
-def snapshot_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version history of every printing: one row per unchanged stretch of dates."""
+def snapshot_change_log(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
+    """Version history of every printing: one row per unchanged stretch of dates.
+
+    The history table at ``history_root`` (default: a new folder under the
+    checkpoint directory) is appended with every snapshot date newer than
+    what it already covers; a new table takes all dates in one pass.
+    """
     rows = card_rows(spark, tables_dir)
     latest, dates = latest_landings_and_dates(rows)
     typed = cleanse_dated_rows(latest, keep_keys=True)
-    return history.version_runs(typed, dates)
+    root = history_root or scratch_dir(spark, "change-log")
+    return append_dates(spark, root, typed, dates)
 
 
 SNAPSHOT_CHANGE_LOG_SQL = f"""

@@ -93,3 +93,33 @@ def version_runs(rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
         F.min_by("__v", SNAPSHOT_DATE).alias("__v"),
     )
     return grouped.select("uuid", "valid_from", "valid_to", *[F.col(f"__v.`{c}`").alias(c) for c in columns])
+
+
+def extend_runs(history: DataFrame | None, rows: DataFrame, last_date, new_dates, columns=CATALOG_COLUMNS) -> DataFrame:
+    """Append new snapshot dates to a version history.
+
+    ``history`` holds uuid, valid_from, valid_to and the columns, built up
+    to ``last_date``; ``rows`` holds the dated rows of ``new_dates`` (all
+    later than ``last_date``). Runs still open on ``last_date`` are replayed
+    as rows of that date together with the new rows; a run that carries on
+    keeps its original valid_from. Closed runs are copied unchanged. The
+    result equals :func:`version_runs` over all dates.
+    """
+    if history is None or last_date is None:
+        return version_runs(rows, new_dates, columns)
+    cols = [F.col(f"`{c}`") for c in columns]
+    is_open = F.col("valid_to") == F.lit(last_date)
+    closed = history.where(~is_open)
+    open_runs = history.where(is_open)
+    replay = open_runs.select(F.lit(last_date).alias(SNAPSHOT_DATE), "uuid", *cols)
+    recent = version_runs(replay.unionByName(rows.select(SNAPSHOT_DATE, "uuid", *cols)), [last_date, *new_dates], columns)
+    started = open_runs.select("uuid", F.col("valid_from").alias("__from"))
+    stitched = recent.join(started, "uuid", "left").select(
+        "uuid",
+        F.when(F.col("valid_from") == F.lit(last_date), F.coalesce(F.col("__from"), F.col("valid_from")))
+        .otherwise(F.col("valid_from"))
+        .alias("valid_from"),
+        "valid_to",
+        *cols,
+    )
+    return closed.unionByName(stitched)

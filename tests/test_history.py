@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from cardledger.jobs import history as history_jobs
 from cardledger.jobs.cleaning import card_rows
-from cardledger.operators.history import merge_current, snapshot_diff, version_runs
+from cardledger.operators.history import extend_runs, merge_current, snapshot_diff, version_runs
 from cardledger.plans.cleanse import cleanse_dated_rows
+from cardledger.plans.change_log import append_dates
 from cardledger.plans.current import merge_into_current
 from cardledger.sources.landings import latest_landings_and_dates
 
@@ -84,3 +85,21 @@ def test_current_merge_matches_change_log_ends(spark, sf001):
     assert rows_of(current.select("uuid", "last_seen", "first_seen")) == rows_of(last.select("uuid", "last_seen", "first_seen"))
     typed = cleanse_dated_rows(latest_landings_and_dates(card_rows(spark, sf001))[0], keep_keys=True)
     assert current.count() == typed.select("uuid").distinct().count()
+
+
+def test_appending_dates_one_by_one_equals_one_pass(spark, sf001, tmp_dir):
+    latest, dates = latest_landings_and_dates(card_rows(spark, sf001))
+    typed = cleanse_dated_rows(latest, keep_keys=True)
+    for i in range(len(dates)):
+        appended = append_dates(spark, tmp_dir, typed.where(F.col("snapshot_date") <= dates[i]), dates[: i + 1])
+    again = append_dates(spark, tmp_dir, typed, dates)
+    one_pass = version_runs(typed, dates)
+    assert rows_of(appended) == rows_of(one_pass)
+    assert rows_of(again) == rows_of(one_pass)
+
+
+def test_extend_runs_small(spark):
+    first = version_runs(dated(spark, [u for u in UPDATES if u[0] <= D[1]]), D[:2], COLS)
+    later = dated(spark, [u for u in UPDATES if u[0] > D[1]])
+    extended = extend_runs(first, later, D[1], D[2:], COLS)
+    assert rows_of(extended) == rows_of(version_runs(dated(spark, UPDATES), D, COLS))
