@@ -41,13 +41,6 @@ def _quoted_json_array_sql(c: str) -> str:
     return f"(CASE WHEN endswith({c}, '\"') AND length({c}) >= 2 THEN {_json_array_sql(body)} END)"
 
 
-def _split_sql(c: str, sep: str | None) -> str:
-    if sep is None:
-        return f"array({c})"
-    pattern = _regex_literal(sep).replace("\\", "\\\\").replace("'", "\\'")
-    return f"transform(split({c}, '{pattern}'), x -> trim(x))"
-
-
 # JSON string content with no escapes, quotes or control characters.
 _PLAIN = '[^"\\\\\\x00-\\x1f]*'
 # A JSON array of such strings, without whitespace: ["a","b"].
@@ -60,26 +53,56 @@ def _sql_regex(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parse_list_sql(c: str, sep: str | None = ",") -> str:
-    """SQL of :func:`parse_list` over the column reference ``c``.
+def _plain_split_sql(c: str, sep: str) -> str:
+    """Split on ``sep`` with spaces around each element dropped.
+
+    Trimming the cell and the spaces around every separator equals trimming
+    every element. Spaces are folded with a cached pattern and the split is
+    on one literal character, so no pattern is compiled per row.
+    """
+    if len(sep) == 1 and sep not in "\\^$.|?*+()[]{} ":
+        around = _sql_regex(" *" + _regex_literal(sep) + " *")
+        return f"split(regexp_replace(trim({c}), {around}, {_sql_regex(sep)}), {_sql_regex(sep)})"
+    return f"split(trim({c}), {_sql_regex(' *' + _regex_literal(sep) + ' *')})"
+
 
-    Arrays of plain strings (no escapes, quotes or control characters) are
-    split directly; every other JSON-looking cell goes through the strict
-    JSON parser, which gives the same elements for the plain forms.
+def parse_list_fast_sql(c: str, sep: str | None = ",") -> str:
+    """The forms that need no JSON parser; NULL for the rest.
+
+    NULL, empty and empty-array cells give ``[]``; arrays of plain strings
+    (no escapes, quotes or control characters, no whitespace between tokens)
+    are split directly, on the quote character that cannot occur inside
+    their elements; text that does not look like JSON is split on ``sep``
+    with spaces around each element dropped.
     """
+    plain = f"array({c})" if sep is None else _plain_split_sql(c, sep)
+    escaped_comma = _sql_regex(chr(92) + '",' + chr(92) + '"')
     return f"""(CASE
-        WHEN {c} IS NULL OR {c} = '' THEN CAST(array() AS array<string>)
-        WHEN {c} = '[]' OR {c} = '"[]"' THEN CAST(array() AS array<string>)
+        WHEN {c} IS NULL OR {c} = '' OR {c} = '[]' OR {c} = '"[]"' THEN CAST(array() AS array<string>)
         WHEN {c} RLIKE {_sql_regex(SIMPLE_JSON_ARRAY)}
-            THEN split(substring({c}, 3, length({c}) - 4), '","')
+            THEN split(replace(substring({c}, 3, length({c}) - 4), '","', '"'), '"')
         WHEN {c} RLIKE {_sql_regex(SIMPLE_ESCAPED_ARRAY)}
-            THEN split(substring({c}, 5, length({c}) - 8), {_sql_regex(chr(92) * 2 + '",' + chr(92) * 2 + '"')})
+            THEN split(replace(substring({c}, 5, length({c}) - 8), {escaped_comma}, '"'), '"')
+        WHEN NOT (startswith({c}, '[') OR startswith({c}, '"[')) THEN {plain}
+    END)"""
+
+
+def parse_list_json_sql(c: str) -> str:
+    """The JSON-looking forms the fast path leaves, through the strict JSON parser.
+
+    A cell that does not decode gives one element, the whole cell.
+    """
+    return f"""(CASE
         WHEN startswith({c}, '[') THEN coalesce({_json_array_sql(c)}, array({c}))
-        WHEN startswith({c}, '"[') THEN coalesce({_doubly_encoded_sql(c)}, {_quoted_json_array_sql(c)}, array({c}))
-        ELSE {_split_sql(c, sep)}
+        ELSE coalesce({_doubly_encoded_sql(c)}, {_quoted_json_array_sql(c)}, array({c}))
     END)"""
 
 
+def parse_list_sql(c: str, sep: str | None = ",") -> str:
+    """SQL of :func:`parse_list` over the column reference ``c``."""
+    return f"coalesce({parse_list_fast_sql(c, sep)}, {parse_list_json_sql(c)})"
+
+
 def parse_list(name: str, sep: str | None = ",") -> Column:
     """A list cell in any export form as ``array<string>``; never NULL.
 

@@ -15,6 +15,9 @@ def parse_lists(df: DataFrame, columns=LIST_COLUMNS, sep: str | None = ",") -> D
     See :func:`cardledger.functions.lists.parse_list` for the forms.
     """
     targets = set(columns)
+    missing = targets - set(df.columns)
+    if missing:
+        raise ValueError(f"input lacks columns: {', '.join(sorted(missing))}")
     return df.select(
         *[parse_list(c, sep).alias(c) if c in targets else F.col(f"`{c}`") for c in df.columns]
     )

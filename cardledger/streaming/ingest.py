@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.dates import date_parts
-from cardledger.plans.cleanse import cleaned_columns
+from cardledger.plans.cleanse import cleanse_with
 from cardledger.spec import CARD_SPEC, LANDED_AT, SNAPSHOT_DATE, DatasetSpec
 from cardledger.workspace import list_subdirectories
 
@@ -27,11 +27,14 @@ _PY_LANDING_FORMAT = "%Y%m%dT%H%M%S%f"
 
 def store_batch(batch: DataFrame, batch_id: int, store_root: str, spec: DatasetSpec = CARD_SPEC) -> None:
     """Cleanse one micro-batch and write it under its own store folders."""
-    rows = batch.select(
-        *cleaned_columns(batch, spec),
-        F.col(SNAPSHOT_DATE),
-        F.date_format(F.col(LANDED_AT), _LANDING_FORMAT).alias("landing"),
-        F.lit(int(batch_id)).alias("batch"),
+    rows = cleanse_with(
+        batch,
+        spec,
+        trailing=[
+            F.col(SNAPSHOT_DATE),
+            F.date_format(F.col(LANDED_AT), _LANDING_FORMAT).alias("landing"),
+            F.lit(int(batch_id)).alias("batch"),
+        ],
     )
     (
         rows.write.mode("overwrite")
