@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from cardledger.operators.columns import conform_schema, keep_columns, to_relati
 from cardledger.operators.filters import filter_max_id
 from cardledger.operators.lists import parse_lists
 from cardledger.operators.text import flatten_newlines, unescape_list_text
+from cardledger.sinks.serving import EmptyExportError, refresh_jdbc_table
 from cardledger.spec import CARD_SPEC, CATALOG_COLUMNS
 
 BS = "\\"
@@ -183,3 +185,47 @@ def test_search_is_literal(spark):
     assert len(names("")) == 5
 
 
+
+
+def test_parse_list_random_lists_match_python_json(spark):
+    # Random made-up list elements with quotes, backslashes, commas, control and non-ASCII characters.
+    rnd = random.Random(11)
+    alphabet = ['a', 'Z', ' ', ',', '"', '\\', '/', 'é', '—', '\t', '\n', '[', ']', '{', 'u', '0']
+    cells, expected = [], []
+    for _ in range(300):
+        elements = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(rnd.randint(0, 4))]
+        plain = json.dumps(elements, ensure_ascii=rnd.random() < 0.5, separators=(",", ":") if rnd.random() < 0.7 else (", ", ": "))
+        quoted = '"' + plain + '"'
+        for cell, want in ((plain, elements), (json.dumps(plain), elements), (quoted, _quoted_reading(quoted, elements))):
+            cells.append(cell)
+            expected.append(want)
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = [r[0] for r in df.select(parse_list("c")).collect()]
+    mismatches = [(c, g, e) for c, g, e in zip(cells, got, expected) if g != e]
+    assert not mismatches, mismatches[:3]
+
+
+def _quoted_reading(cell: str, elements):
+    """A JSON array wrapped in quotes is read as the doubly-encoded form when
+    it also is one (the export's own form wins), else as the wrapped array."""
+    try:
+        inner = json.loads(cell)
+        if isinstance(inner, str):
+            decoded = json.loads(inner)
+            if isinstance(decoded, list) and inner.rstrip().endswith("]"):
+                return [x if isinstance(x, str) or x is None else json.dumps(x) for x in decoded]
+    except ValueError:
+        pass
+    return elements
+
+
+def test_plain_text_splitting_matches_trimmed_split(spark):
+    values = ["a,b", " a , b ", "a,,b", ", ", " ", "x , y,z ", "First strike, Ward", ",a,", "tab\t, x"]
+    got = [r[0] for r in one_column(spark, values).select(parse_list("c")).collect()]
+    assert got == [[part.strip(" ") for part in v.split(",")] for v in values]
+
+
+def test_jdbc_refresh_refuses_empty_export_before_connecting(spark):
+    empty = spark.createDataFrame([], "id string")
+    with pytest.raises(EmptyExportError):
+        refresh_jdbc_table(empty, "jdbc:unreachable://nowhere", "serving_cards")
