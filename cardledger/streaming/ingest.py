@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger.functions.dates import date_parts
 from cardledger.plans.cleanse import cleanse_with
 from cardledger.spec import CARD_SPEC, LANDED_AT, SNAPSHOT_DATE, DatasetSpec
-from cardledger.workspace import list_subdirectories
+from cardledger.workspace import glob_directories
 
 _LANDING_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _PY_LANDING_FORMAT = "%Y%m%dT%H%M%S%f"
@@ -45,18 +45,16 @@ def store_batch(batch: DataFrame, batch_id: int, store_root: str, spec: DatasetS
 
 
 def latest_landing_folders(spark: SparkSession, store_root: str) -> dict[dt.date, str]:
-    """Folder of the latest landing of every date in the store."""
-    out: dict[dt.date, str] = {}
+    """Folder of the latest landing of every date in the store (one listing call)."""
+    out: dict[dt.date, tuple[dt.datetime, str]] = {}
     root = store_root.rstrip("/")
-    for date_dir in list_subdirectories(spark, root):
-        if not date_dir.startswith(f"{SNAPSHOT_DATE}="):
-            continue
-        landings = [d for d in list_subdirectories(spark, f"{root}/{date_dir}") if d.startswith("landing=")]
-        if landings:
-            newest = max(landings, key=lambda d: dt.datetime.strptime(d.split("=", 1)[1], _PY_LANDING_FORMAT))
-            date = dt.date.fromisoformat(date_dir.split("=", 1)[1])
-            out[date] = f"{root}/{date_dir}/{newest}"
-    return out
+    for folder in glob_directories(spark, f"{root}/{SNAPSHOT_DATE}=*/landing=*"):
+        date_part, landing_part = folder.rstrip("/").split("/")[-2:]
+        date = dt.date.fromisoformat(date_part.split("=", 1)[1])
+        landed = dt.datetime.strptime(landing_part.split("=", 1)[1], _PY_LANDING_FORMAT)
+        if date not in out or landed > out[date][0]:
+            out[date] = (landed, folder)
+    return {date: folder for date, (_, folder) in out.items()}
 
 
 def current_catalog(spark: SparkSession, store_root: str, spec: DatasetSpec = CARD_SPEC) -> DataFrame:
