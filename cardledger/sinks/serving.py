@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardledger.workspace import path_exists
+from cardledger.workspace import list_subdirectories, path_exists
 
 
 class EmptyExportError(RuntimeError):
@@ -64,23 +64,43 @@ def refresh_jdbc_table(
     df.write.mode("overwrite").format("jdbc").options(url=url, dbtable=table, **opts).save()
 
 
+_VERSION = "version="
+
+
+def _complete_versions(spark: SparkSession, target: ParquetTarget) -> list[str]:
+    root = target.path.rstrip("/")
+    names = [d for d in list_subdirectories(spark, root) if d.startswith(_VERSION)]
+    return [f"{root}/{d}" for d in sorted(names) if path_exists(spark, f"{root}/{d}/_SUCCESS")]
+
+
 def ensure_serving_table(spark: SparkSession, target: ParquetTarget, schema: T.StructType) -> None:
     """Create an empty Parquet serving table if none exists at the path."""
-    if not path_exists(spark, target.path):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(target.path)
+    if not _complete_versions(spark, target):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{target.path.rstrip('/')}/{_VERSION}000000")
 
 
 def refresh_serving_table(df: DataFrame, target: ParquetTarget | JdbcTarget, allow_empty: bool = False) -> None:
-    """Replace the serving table's rows with ``df``, refusing an empty load."""
+    """Replace the serving table's rows with ``df``, refusing an empty load.
+
+    The Parquet table is versioned: the rows go to the next version folder
+    and readers take the newest complete one, so a refresh that fails part
+    way leaves the previous rows served.
+    """
     if isinstance(target, JdbcTarget):
         refresh_jdbc_table(df, target.url, target.table, target.options, allow_empty)
         return
     if not allow_empty and df.isEmpty():
         raise EmptyExportError(f"refusing to replace {target.path} with an empty export")
-    df.write.mode("overwrite").parquet(target.path)
+    versions = _complete_versions(df.sparkSession, target)
+    number = int(versions[-1].rsplit(_VERSION, 1)[1]) + 1 if versions else 0
+    df.write.mode("overwrite").parquet(f"{target.path.rstrip('/')}/{_VERSION}{number:06d}")
 
 
 def read_serving_table(spark: SparkSession, target: ParquetTarget | JdbcTarget) -> DataFrame:
+    """The serving table's current rows."""
     if isinstance(target, JdbcTarget):
         return spark.read.format("jdbc").options(url=target.url, dbtable=target.table, **target.options).load()
-    return spark.read.parquet(target.path)
+    versions = _complete_versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no serving table at {target.path}")
+    return spark.read.parquet(versions[-1])

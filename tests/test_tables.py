@@ -92,3 +92,19 @@ def test_serving_refresh_replaces_and_refuses_empty(spark, sf001, tmp_dir):
         serving.refresh_serving_table(empty, target)
     assert rows_of(serving.read_serving_table(spark, target)) == before
     assert n_first > 0
+
+
+def test_failed_refresh_keeps_previous_rows(spark, sf001, tmp_dir):
+    target = serving.ParquetTarget(f"{tmp_dir}/serving")
+    serving.ensure_serving_table(spark, target, CARD_SPEC.relational_schema())
+    table_jobs.refresh_serving_table(spark, sf001, "2026-03-02", target.path)
+    before = rows_of(serving.read_serving_table(spark, target))
+    # A value beyond 32 bits fails the job while it writes.
+    overflow = spark.createDataFrame([(3000000000,)], "edhrecRank bigint").select(
+        F.expr("CAST(CASE WHEN edhrecRank > 2147483647 THEN raise_error('overflow') ELSE edhrecRank END AS INT)").alias("edhrecRank")
+    )
+    with pytest.raises(Exception, match="overflow"):
+        serving.refresh_serving_table(overflow, target)
+    assert rows_of(serving.read_serving_table(spark, target)) == before
+    table_jobs.refresh_serving_table(spark, sf001, "2026-03-03", target.path)
+    assert rows_of(serving.read_serving_table(spark, target)) == rows_of(serving_export_rows(spark, sf001, "2026-03-03"))
