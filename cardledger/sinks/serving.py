@@ -2,7 +2,7 @@
 
 The serving layer reads a flat, 28-column table of relational types. The
 production target is a relational database reached over JDBC; a Parquet
-directory with the same contract serves setups without one. Both refuse an
+directory with the same behaviour serves setups without one. Both refuse an
 empty refresh, which would wipe the table, and are emptied only after the
 caller has written and registered the curated data.
 """
