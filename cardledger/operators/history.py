@@ -77,7 +77,7 @@ def version_runs(rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
     ordinal_of = F.create_map(*[x for i, d in enumerate(ordered) for x in (F.lit(d), F.lit(i + 1))])
     values = F.struct(*[F.col(f"`{c}`") for c in columns])
     deduped = rows.select(SNAPSHOT_DATE, "uuid", *columns).dropDuplicates([SNAPSHOT_DATE, "uuid"])
-    indexed = deduped.withColumn("__ordinal", F.element_at(ordinal_of, F.col(SNAPSHOT_DATE))).withColumn("__v", values)
+    indexed = deduped.withColumn("__ordinal", F.try_element_at(ordinal_of, F.col(SNAPSHOT_DATE))).withColumn("__v", values)
     w = Window.partitionBy("uuid").orderBy("__ordinal")
     starts = (
         F.lag("__ordinal").over(w).isNull()

@@ -50,12 +50,12 @@ def daily_changes(typed: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame
     values = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = typed.select(SNAPSHOT_DATE, "uuid", values.alias("v")).dropDuplicates([SNAPSHOT_DATE, "uuid"])
     current = rows.select(F.col(SNAPSHOT_DATE).alias("d"), "uuid", F.col("v").alias("now"))
-    previous = rows.select(F.element_at(next_of, F.col(SNAPSHOT_DATE)).alias("d"), "uuid", F.col("v").alias("before")).where(
+    previous = rows.select(F.try_element_at(next_of, F.col(SNAPSHOT_DATE)).alias("d"), "uuid", F.col("v").alias("before")).where(
         F.col("d").isNotNull()
     )
     paired = current.join(previous, ["d", "uuid"], "full_outer").where(F.col("d") > F.lit(ordered[0]))
     return paired.groupBy(F.col("d").alias("snapshot_date")).agg(
-        F.element_at(prev_of, F.first("d")).alias("previous_date"),
+        F.try_element_at(prev_of, F.first("d")).alias("previous_date"),
         F.count_if(F.col("before").isNull()).alias("added"),
         F.count_if(F.col("now").isNull()).alias("removed"),
         F.count_if(F.col("now").isNotNull() & F.col("before").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))).alias("changed"),

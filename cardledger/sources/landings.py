@@ -75,7 +75,7 @@ def landing_predicate(df: DataFrame, chosen: list[Landing]) -> Column:
     return (
         F.col(SNAPSHOT_DATE).isin(dates)
         & F.col(LANDED_AT).isin(stamps)
-        & (F.element_at(by_date, F.col(SNAPSHOT_DATE)) == F.col(LANDED_AT))
+        & (F.try_element_at(by_date, F.col(SNAPSHOT_DATE)) == F.col(LANDED_AT))
     )
 
 
