@@ -84,7 +84,7 @@ def scan_snapshot(spark: SparkSession, root: str, date) -> DataFrame:
     Reads the raw dialect, so NULL and empty strings come back apart. A day
     with no directory raises rather than returning no rows.
     """
-    return spark.read.options(**RAW_READ).csv(f"{dated_path(root, date)}/*.csv")
+    return spark.read.options(**RAW_READ).option("pathGlobFilter", "*.csv").csv(dated_path(root, date))
 
 
 # Inferred types from narrowest to widest; a value's rank is the first it fits.

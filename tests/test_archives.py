@@ -117,3 +117,13 @@ def test_daily_load_rerun_replaces_only_its_date(spark, sf001, tmp_dir):
     assert os.path.isdir(os.path.join(tmp_dir, "raw", "2026", "03", "02"))
     expected = sorted(r["id"] for r in serving_export_rows(spark, sf001, "2026-03-02").collect())
     assert ids_first == expected
+
+
+def test_archives_read_from_storage_with_binary_file(spark, tmp_dir):
+    for path, content in archives_frame(spark).collect():
+        with open(os.path.join(tmp_dir, os.path.basename(path)), "wb") as f:
+            f.write(content)
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz").load(tmp_dir)
+    from_files = read_archived_csv(stored, "cards.csv", ["uuid", "name"]).select("uuid", "name")
+    from_rows = read_archived_csv(archives_frame(spark), "cards.csv", ["uuid", "name"]).select("uuid", "name")
+    assert sorted(from_files.collect()) == sorted(from_rows.collect())
