@@ -1,6 +1,6 @@
 """Command line for the daily load, for ``spark-submit``.
 
-    spark-submit --py-files cardledger.zip -m cardledger daily-load \\
+    spark-submit --py-files cardledger.zip cardledger/__main__.py daily-load \\
         --tables /data/catalog --date 2026-03-06 --root /shared/catalog-load
 
 ``--tables`` is the folder of the input tables (``snapshot_archives`` is
