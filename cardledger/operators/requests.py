@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.numbers import valid_positive_digits
 from cardledger.operators.search_index import substring_match_counts
+from cardledger.workspace import checkpoint_root
 
 LIST_ROUTE = "/api/cards"
 MULTIVERSE_ROUTE = "/api/cards/:multiverseId"
@@ -43,6 +44,8 @@ _KIND = {
     ARTIST_ROUTE: "artist",
 }
 DEFAULT_PAGE_SIZE = 100
+# Answer tables (one row per distinct requested key) up to this many rows are broadcast.
+MAX_BROADCAST_ANSWERS = 2_000_000
 
 
 def _kind() -> Column:
@@ -104,6 +107,7 @@ def keyed_requests(requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
     """Answer each request: request_id, route, status, n_rows.
 
+    The answers are checkpointed to the session's checkpoint directory.
     ``requests`` must already hold one row per request_id. ``catalog`` needs
     id, multiverseId, name and artist; ``catalog_rows`` is its row count.
     The list route's page and page_size must be NULL or digits with value at
@@ -111,8 +115,13 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int)
     a NULL page returns every row. Other routes are ``ok`` with their match
     count (0 when none).
     """
+    checkpoint_root(requests.sparkSession)
     keyed = keyed_requests(requests)
-    answers = lookup_answers(catalog, keyed)
+    # One row per distinct requested key: materialised once, counted, and
+    # broadcast when small enough, so the request log joins without a shuffle.
+    answers = lookup_answers(catalog, keyed).checkpoint()
+    if answers.count() <= MAX_BROADCAST_ANSWERS:
+        answers = F.broadcast(answers)
     # Requests without a key (the list route, NULL args, unknown routes) skip
     # the join: NULL keys would all hash to one reducer.
     has_key = F.col("key").isNotNull()
