@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import as_date
 from cardledger.spec import LANDED_AT, SNAPSHOT_DATE
+from cardledger.workspace import checkpoint_root
 
 # Most landings turned into literal predicates; more are selected by a join.
 MAX_LITERAL_LANDINGS = 5000
+# Most dates whose latest landings are broadcast for that join.
+MAX_BROADCAST_DATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,19 @@ def landing_predicate(df: DataFrame, chosen: list[Landing]) -> Column:
 
 
 def _latest_by_join(df: DataFrame, dates=None) -> DataFrame:
+    """Semi-join with the latest landing of each date (one row per date).
+
+    That table is checkpointed and counted; within the bound it is broadcast,
+    so the rows are never shuffled (a shuffle on a few dates would put each
+    date in one task). Beyond it a shuffle join remains.
+    """
     src = df
     if dates is not None:
         src = src.where(F.col(SNAPSHOT_DATE).isin([as_date(d) for d in dates]))
-    latest = src.groupBy(SNAPSHOT_DATE).agg(F.max(LANDED_AT).alias(LANDED_AT))
+    checkpoint_root(df.sparkSession)
+    latest = src.groupBy(SNAPSHOT_DATE).agg(F.max(LANDED_AT).alias(LANDED_AT)).checkpoint()
+    if latest.count() <= MAX_BROADCAST_DATES:
+        latest = F.broadcast(latest)
     return src.join(latest, [SNAPSHOT_DATE, LANDED_AT], "left_semi")
 
 

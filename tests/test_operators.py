@@ -13,7 +13,9 @@ from cardledger.operators.columns import conform_schema, keep_columns, to_relati
 from cardledger.operators.filters import filter_max_id
 from cardledger.operators.lists import parse_lists
 from cardledger.operators.text import flatten_newlines, unescape_list_text
+from cardledger.jobs.cleaning import card_rows
 from cardledger.sinks.serving import EmptyExportError, refresh_jdbc_table
+from cardledger.sources import landings
 from cardledger.spec import CARD_SPEC, CATALOG_COLUMNS
 
 BS = "\\"
@@ -229,3 +231,11 @@ def test_jdbc_refresh_refuses_empty_export_before_connecting(spark):
     empty = spark.createDataFrame([], "id string")
     with pytest.raises(EmptyExportError):
         refresh_jdbc_table(empty, "jdbc:unreachable://nowhere", "serving_cards")
+
+
+def test_latest_landing_join_path_matches_literal_path(spark, sf001, monkeypatch):
+    rows = card_rows(spark, sf001)
+    literal = sorted(map(repr, landings.latest_landings(rows).collect()))
+    monkeypatch.setattr(landings, "MAX_LITERAL_LANDINGS", 2)
+    joined = sorted(map(repr, landings.latest_landings(rows).collect()))
+    assert joined == literal
