@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardledger.jobs import sqlparts as q
 from cardledger.jobs.archives import snapshot_archives
@@ -12,7 +11,7 @@ from cardledger.jobs.requests import BATCH_API_LOOKUPS_SQL, lookup_catalog
 from cardledger.operators import reports
 from cardledger.operators.requests import answer_requests, unique_requests
 from cardledger.plans.cleanse import cleanse_dated_rows
-from cardledger.sources.archives import archive_members
+from cardledger.sources.archives import archives_without_member
 from cardledger.sources.landings import current_landing, latest_landings_and_dates
 from cardledger.sources.tables import API_REQUESTS, SET_ROWS, read_table
 from cardledger.spec import CATALOG_COLUMNS
@@ -83,6 +82,4 @@ DAILY_REQUEST_SUMMARY_SQL = f"""
 
 def archives_without_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives holding no cards.csv member, so that a broken download is caught before loading."""
-    members = archive_members(snapshot_archives(spark, tables_dir), "cards.csv")
-    has_cards = members.groupBy("archive_path").agg(F.max(F.col("is_card_member").cast("int")).alias("n"))
-    return has_cards.where(F.col("n") == 0).select("archive_path")
+    return archives_without_member(snapshot_archives(spark, tables_dir), "cards.csv")

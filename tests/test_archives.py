@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from cardledger.jobs import archives as archive_jobs
 from cardledger.jobs.cleaning import card_rows, serving_export_rows
 from cardledger.sinks.catalog import read_catalog_date
-from cardledger.sources.archives import archive_members, field_faults, member_header, read_archived_csv
+from cardledger.sources.archives import (
+    archive_members,
+    archives_without_member,
+    field_faults,
+    member_header,
+    read_archived_csv,
+)
 from cardledger.sources.landings import latest_landings
 from cardledger.spec import EXPORT_COLUMNS
 
@@ -127,3 +133,15 @@ def test_archives_read_from_storage_with_binary_file(spark, tmp_dir):
     from_files = read_archived_csv(stored, "cards.csv", ["uuid", "name"]).select("uuid", "name")
     from_rows = read_archived_csv(archives_frame(spark), "cards.csv", ["uuid", "name"]).select("uuid", "name")
     assert sorted(from_files.collect()) == sorted(from_rows.collect())
+
+
+def test_archives_without_cards(spark):
+    assert [r[0] for r in archives_without_member(archives_frame(spark)).collect()] == ["downloads/c.tar.gz"]
+
+
+def test_land_raw_snapshot_equals_archive_records(spark, sf001, tmp_dir):
+    landed = archive_jobs.land_raw_snapshot(spark, sf001, "2026-03-07", tmp_dir)
+    records = read_archived_csv(
+        archive_jobs.snapshot_archives(spark, sf001, "2026-03-07"), "cards.csv", EXPORT_COLUMNS
+    ).drop("archive_path")
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, records.collect()))
