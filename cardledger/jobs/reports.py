@@ -83,3 +83,14 @@ DAILY_REQUEST_SUMMARY_SQL = f"""
 def archives_without_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives holding no cards.csv member, so that a broken download is caught before loading."""
     return archives_without_member(snapshot_archives(spark, tables_dir), "cards.csv")
+
+
+def name_autocomplete(spark: SparkSession, tables_dir: str, prefix: str = "s", limit: int = 10) -> DataFrame:
+    """Suggestions for the name search box: current names starting with the typed prefix."""
+    return reports.name_suggestions(current_landing(card_rows(spark, tables_dir)), prefix, limit)
+
+
+NAME_AUTOCOMPLETE_SQL = f"""
+    SELECT name, count(DISTINCT uuid) AS n_printings FROM ({q.CURRENT_LANDING})
+    WHERE starts_with(lower(name), lower('s')) GROUP BY name ORDER BY n_printings DESC, name LIMIT 10
+"""

@@ -76,3 +76,18 @@ def request_summary(requests: DataFrame, answers: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "bad_request").alias("n_rejected"),
         F.count_if((F.col("status") == "ok") & (F.col("n_rows") == 0)).alias("n_empty"),
     )
+
+
+def name_suggestions(cards: DataFrame, prefix: str, limit: int = 10) -> DataFrame:
+    """Distinct card names starting with ``prefix`` (ignoring case), most
+    printings first, then by name; at most ``limit`` of them.
+
+    One aggregation per distinct matching name (partial aggregation absorbs a
+    hot name) and a top-k, so no task holds more than ``limit`` rows per
+    partition.
+    """
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, got {limit!r}")
+    matching = cards.where(F.startswith(F.lower(F.col("name")), F.lower(F.lit(prefix))))
+    per_name = matching.groupBy("name").agg(F.count_distinct("uuid").alias("n_printings"))
+    return per_name.orderBy(F.col("n_printings").desc(), F.col("name")).limit(int(limit))
