@@ -74,3 +74,23 @@ def test_requests_stream_answers_each_id_once(spark, sf001, tmp_dir):
     got = answering.read_answers(spark, answers)
     assert got.count() == got.select("request_id").distinct().count()
     assert rows_of(got) == rows_of(batch_api_lookups(spark, sf001))
+
+
+def test_landing_split_over_batches(spark, sf001, tmp_dir):
+    source = os.path.join(tmp_dir, "source")
+    os.makedirs(source)
+    table = pq.read_table(f"{sf001}/card_rows.parquet")
+    stamps = sorted(set(table.column("landed_at").to_pylist()))
+    n = 0
+    for stamp in stamps:
+        part = table.filter(pc.equal(table.column("landed_at"), stamp))
+        half = part.num_rows // 2
+        for piece in (part.slice(0, half), part.slice(half)):
+            pq.write_table(piece, os.path.join(source, f"piece-{n:03d}.parquet"))
+            n += 1
+    schema = card_rows(spark, sf001).schema
+    store = os.path.join(tmp_dir, "store")
+    stream = ingest.landed_rows_stream(spark, source, schema, max_files_per_trigger=3)
+    ingest.start_ingest(spark, stream, store, os.path.join(tmp_dir, "checkpoint")).awaitTermination()
+    expected = backfill_snapshot_dates(spark, sf001, "cards_split_ref", os.path.join(tmp_dir, "ref"))
+    assert rows_of(ingest.current_catalog(spark, store)) == rows_of(expected)
