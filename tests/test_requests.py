@@ -4,7 +4,7 @@ import random
 
 
 from cardledger.jobs.requests import batch_api_lookups, lookup_catalog
-from cardledger.operators.requests import invalid_page_requests
+from cardledger.operators.requests import answer_requests, invalid_page_requests, unique_requests
 from cardledger.operators.search_index import substring_match_counts
 
 
@@ -59,3 +59,29 @@ def test_invalid_pages(spark):
     assert got == {1: (True, False), 2: (True, False), 3: (False, True), 5: (False, True)}
 
 
+
+
+def test_answer_edge_cases(spark):
+    # A made-up catalog of five cards and a made-up request log.
+    catalog = spark.createDataFrame(
+        [("1", "400", "Ring of Ash", "Ann Lee"), ("2", "400", "Ring of Ash", "Ann Lee"), ("3", None, "Bolt", None),
+         ("10", "401", "Ringleader", "Bo & Ann"), ("x", "402", None, "Cy ")],
+        "id string, multiverseId string, name string, artist string",
+    )
+    rows = [
+        (1, "/api/cards", None, None, None), (2, "/api/cards", None, "2", "2"), (3, "/api/cards", None, "3", "2"),
+        (4, "/api/cards", None, "4", "2"), (5, "/api/cards", None, "0", None), (6, "/api/cards", None, None, " 3"),
+        (7, "/api/cards", None, "1" + "0" * 40, None), (8, "/api/cards", None, "1", "1" + "0" * 40),
+        (9, "/api/cards/:multiverseId", "400", None, None), (10, "/api/cards/:multiverseId", None, None, None),
+        (11, "/api/cards/id/:id", "10", None, None), (12, "/api/cards/id/:id", " 10", None, None),
+        (13, "/api/cards/name/:name", "RING", None, None), (14, "/api/cards/name/:name", "", None, None),
+        (15, "/api/cards/artist/:artist", "ann", None, None), (16, "/api/cards/artist/:artist", "cy ", None, None),
+        (17, "/api/unknown", "x", None, None), (17, "/api/unknown", "x", None, None),
+    ]
+    requests = spark.createDataFrame(rows, "request_id long, route string, arg string, page string, page_size string")
+    got = {r["request_id"]: (r["status"], r["n_rows"]) for r in answer_requests(unique_requests(requests), catalog, 5).collect()}
+    assert got == {
+        1: ("ok", 5), 2: ("ok", 2), 3: ("ok", 1), 4: ("ok", 0), 5: ("bad_request", None), 6: ("bad_request", None),
+        7: ("ok", 0), 8: ("ok", 5), 9: ("ok", 2), 10: ("ok", 0), 11: ("ok", 1), 12: ("ok", 0),
+        13: ("ok", 3), 14: ("ok", 4), 15: ("ok", 3), 16: ("ok", 1), 17: ("ok", 0),
+    }
