@@ -94,3 +94,10 @@ def test_type_inference_rules(spark):
 def test_spec_shapes():
     assert CARD_SPEC.partitioned_schema().fieldNames()[-3:] == ["partition_year", "partition_month", "partition_day"]
     assert len(CARD_SPEC.relational_schema()) == 28
+
+
+def test_curated_text_loses_only_literal_null_marker(spark, tmp_dir):
+    df = spark.createDataFrame([("1", "\\N"), ("2", "N"), ("3", "\\\\N"), ("4", "")], "id string, v string")
+    write_curated(df, tmp_dir, fmt="csv")
+    back = dict(scan_delimited(spark, tmp_dir, df.schema).collect())
+    assert back == {"1": None, "2": "N", "3": "\\\\N", "4": ""}
