@@ -137,12 +137,26 @@ def infer_column_types(df: DataFrame, sampling_ratio: float = 1.0, seed: int = 0
     )
 
 
-def infer_csv_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def infer_csv_types(spark: SparkSession, path: str, sampling_ratio: float = 1.0, method: str = "rules") -> DataFrame:
     """Derive each column's type from the data of an export-dialect CSV.
 
-    Output: column_name, data_type in header order (see
-    :func:`infer_column_types` for the rules).
+    Output: column_name, data_type in header order. ``method="rules"``
+    applies the rules of :func:`infer_column_types`; ``method="spark"`` uses
+    Spark's own CSV schema inference (which may also find decimals, dates and
+    timestamps), with the same sampling ratio.
     """
+    if method == "spark":
+        inferred = (
+            spark.read.options(**EXPORT_READ)
+            .option("inferSchema", "true")
+            .option("samplingRatio", str(sampling_ratio))
+            .csv(path)
+            .schema
+        )
+        rows = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
+        return spark.createDataFrame(rows, "column_name string, data_type string")
+    if method != "rules":
+        raise ValueError(f"method must be rules or spark, not {method!r}")
     raw = spark.read.options(**EXPORT_READ).csv(path)
     return infer_column_types(raw, sampling_ratio).orderBy("ordinal").drop("ordinal")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.dates import dated_path
 from cardledger.sinks.files import land_raw, write_curated, write_export_csv
-from cardledger.sources.csv import infer_column_types, read_quoted_csv, scan_delimited, scan_snapshot
+from cardledger.jobs.files import infer_csv_types as infer_job
+from cardledger.sources.csv import infer_column_types, infer_csv_types, read_quoted_csv, scan_delimited, scan_snapshot
 from cardledger.spec import CARD_SPEC
 
 # Values with every character the dialects must carry; made up for the test.
@@ -101,3 +102,9 @@ def test_curated_text_loses_only_literal_null_marker(spark, tmp_dir):
     write_curated(df, tmp_dir, fmt="csv")
     back = dict(scan_delimited(spark, tmp_dir, df.schema).collect())
     assert back == {"1": None, "2": "N", "3": "\\\\N", "4": ""}
+
+
+def test_spark_inference_agrees_with_rules_on_the_export(spark, sf001, tmp_dir):
+    by_rules = dict(infer_job(spark, sf001, root=tmp_dir).collect())
+    by_spark = dict(infer_csv_types(spark, tmp_dir, method="spark").collect())
+    assert by_rules == by_spark
