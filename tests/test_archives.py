@@ -11,6 +11,7 @@ from cardledger.jobs.cleaning import card_rows, serving_export_rows
 from cardledger.sinks.catalog import read_catalog_date
 from cardledger.sources.archives import (
     archive_members,
+    archives_from_storage,
     archives_without_member,
     field_faults,
     member_header,
@@ -129,7 +130,7 @@ def test_archives_read_from_storage_with_binary_file(spark, tmp_dir):
     for path, content in archives_frame(spark).collect():
         with open(os.path.join(tmp_dir, os.path.basename(path)), "wb") as f:
             f.write(content)
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz").load(tmp_dir)
+    stored = archives_from_storage(spark, tmp_dir)
     from_files = read_archived_csv(stored, "cards.csv", ["uuid", "name"]).select("uuid", "name")
     from_rows = read_archived_csv(archives_frame(spark), "cards.csv", ["uuid", "name"]).select("uuid", "name")
     assert sorted(from_files.collect()) == sorted(from_rows.collect())
