@@ -5,8 +5,9 @@
 
 ``--tables`` is the folder of the input tables (``snapshot_archives`` is
 read from it); the load writes under ``--root``. With ``--jdbc-url`` and
-``--jdbc-table`` the serving table is a relational table; otherwise it is
-the Parquet table under ``--root/serving``.
+``--jdbc-table`` (and ``--jdbc-option user=...`` etc.) the serving table is
+a relational table; otherwise it is the Parquet table under
+``--root/serving``.
 """
 
 from __future__ import annotations
@@ -31,10 +32,15 @@ def main(argv=None) -> None:
     daily.add_argument("--table", default="cards", help="catalog table name")
     daily.add_argument("--jdbc-url")
     daily.add_argument("--jdbc-table")
+    daily.add_argument(
+        "--jdbc-option", action="append", default=[], metavar="KEY=VALUE",
+        help="JDBC connection option such as user or driver; repeat as needed",
+    )
     args = parser.parse_args(argv)
+    options = dict(item.split("=", 1) for item in args.jdbc_option)
 
     spark = SparkSession.builder.appName("cardledger-daily-load").getOrCreate()
-    target = JdbcTarget(args.jdbc_url, args.jdbc_table) if args.jdbc_url and args.jdbc_table else None
+    target = JdbcTarget(args.jdbc_url, args.jdbc_table, options) if args.jdbc_url and args.jdbc_table else None
     load = DailyLoad(root=args.root, table=args.table, serving_target=target)
     served = run_daily_load(spark, snapshot_archives(spark, args.tables), load, as_date(args.date))
     print(f"serving table holds {served.count()} rows for {args.date}")
