@@ -13,6 +13,7 @@ from cardledger.operators.columns import conform_schema, keep_columns, to_relati
 from cardledger.operators.filters import filter_max_id
 from cardledger.operators.lists import parse_lists
 from cardledger.operators.text import flatten_newlines, unescape_list_text
+from cardledger.plans.cleanse import cleanse_snapshot
 from cardledger.jobs.cleaning import card_rows
 from cardledger.sinks.serving import EmptyExportError, refresh_jdbc_table
 from cardledger.sources import landings
@@ -239,3 +240,13 @@ def test_latest_landing_join_path_matches_literal_path(spark, sf001, monkeypatch
     monkeypatch.setattr(landings, "MAX_LITERAL_LANDINGS", 2)
     joined = sorted(map(repr, landings.latest_landings(rows).collect()))
     assert joined == literal
+
+
+def test_cleanse_binds_by_name_whatever_the_column_order(spark, sf001):
+    landing = landings.latest_landing(card_rows(spark, sf001), "2026-03-06")
+    reordered = landing.select(*reversed(landing.columns))
+    assert sorted(map(repr, cleanse_snapshot(reordered, "2026-03-06").collect())) == sorted(
+        map(repr, cleanse_snapshot(landing, "2026-03-06").collect())
+    )
+    with pytest.raises(ValueError, match="rarity"):
+        cleanse_snapshot(landing.drop("rarity"), "2026-03-06")
