@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import ordering
-from cardledger.operators.lookups import list_page
+from cardledger.operators.lookups import find_by_id, find_by_multiverse_id, list_page
 from cardledger.operators.ordering import all_pages, page_of, with_positions
 
 
@@ -61,3 +61,18 @@ def test_all_pages(spark):
     assert [r["page"] for r in out] == [(p - 1) // 4 + 1 for p in range(1, 31)]
     top = [tuple(r[c] for c in ("id", "name")) for r in out[:4]]
     assert top == [tuple(r) for r in page_of(df, 1, 4).collect()]
+
+
+def test_no_page_returns_every_row(spark):
+    df = catalog(spark)
+    assert list_page(df, None).count() == df.count()
+
+
+def test_lookups_return_every_match_and_never_null(spark):
+    df = spark.createDataFrame(
+        [("1", "400"), ("2", "400"), ("00123", None), ("123", "401")], "id string, multiverseId string"
+    )
+    assert sorted(r[0] for r in find_by_multiverse_id(df, "400").collect()) == ["1", "2"]
+    assert find_by_multiverse_id(df, " 400").count() == 0
+    assert [r[0] for r in find_by_id(df, "123").collect()] == ["123"]
+    assert find_by_id(df, "0123").count() == 0
