@@ -1,5 +1,6 @@
 """Round trips through the raw landing zone, the export dialect and curated text."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -108,3 +109,11 @@ def test_spark_inference_agrees_with_rules_on_the_export(spark, sf001, tmp_dir):
     by_rules = dict(infer_job(spark, sf001, root=tmp_dir).collect())
     by_spark = dict(infer_csv_types(spark, tmp_dir, method="spark").collect())
     assert by_rules == by_spark
+
+
+def test_curated_text_with_another_separator(spark, tmp_dir):
+    df = spark.createDataFrame([("1", ["a|b", "c"], "x|y")], "id string, tags array<string>, v string")
+    write_curated(df, tmp_dir, fmt="csv", sep="|")
+    header = open(next(p for p in sorted(glob.glob(os.path.join(tmp_dir, "*.csv"))) if os.path.getsize(p) > 0)).readline()
+    assert header.strip() == "id|tags|v"
+    assert scan_delimited(spark, tmp_dir, df.schema, sep="|").collect() == df.collect()
