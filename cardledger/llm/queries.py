@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardledger.llm import token_counts, token_files
+from cardledger.llm import jaccard_join, source_mixing, token_counts, token_files
+from cardledger.llm.tables import stored
 from cardledger.workspace import scratch_dir
 
 
@@ -23,11 +25,24 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_copies(_table(spark, tables_dir, "documents"))
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a 512-token window."""
     return token_counts.with_token_counts(_table(spark, tables_dir, "documents"), _tokenizer())
 
 
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix of sources takes from every document, repeats counted."""
+    documents = _table(spark, tables_dir, "documents")
+    rows = stored(source_mixing.measured(documents).withColumn("doc", F.struct("doc.doc_id")), "document-sizes")
+    mixed = source_mixing.mix(rows)
+    return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the binary token files made of the corpus."""
     path = scratch_dir(spark, "token-shards")
