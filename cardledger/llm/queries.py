@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import jaccard_join, source_mixing, token_counts, token_files
+from cardledger.llm import decontamination, html_text, jaccard_join, kd_sharding, language_id, quality_rules, source_mixing, token_counts, token_files
 from cardledger.llm.tables import stored
 from cardledger.workspace import scratch_dir
 
@@ -30,6 +30,32 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.near_copies(_table(spark, tables_dir, "documents"))
 
 
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, as learned from three quarters of the labels."""
+    return language_id.identified(_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, one row for each document and item."""
+    return decontamination.contaminations(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of even size, each of similar documents."""
+    return kd_sharding.shard_by_metadata(_table(spark, tables_dir, "documents"))
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    verdicts = quality_rules.document_verdicts(_table(spark, tables_dir, "documents"))
+    return verdicts.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "distance", "lang", "source")
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.with_main_text(_table(spark, tables_dir, "pages"))
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it is longer than a 512-token window."""
     return token_counts.with_token_counts(_table(spark, tables_dir, "documents"), _tokenizer())

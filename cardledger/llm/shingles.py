@@ -1,6 +1,6 @@
 """Word shingles of whole texts as 64-bit hashes, computed on Arrow buffers.
 
-Words are the runs of bytes other than ASCII white space, with A-Z lower-cased. A
+Words are the runs of bytes other than ASCII white space, by default with A-Z lower-cased. A
 shingle is a window of consecutive words. All arithmetic is modulo 2**64, so a hash
 depends on nothing but the words and is the same in every process.
 """
@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time; bounds the working memory, not the texts.
 CHUNK_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
-_SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -29,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE))[_LOWER]
+_BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -59,7 +60,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     Yields the index of the first text, the bytes, and the texts' offsets in them. A
     null counts as an empty text.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
@@ -73,11 +74,24 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the index of its first word (one more at the end)."""
+def portions(batch: pa.RecordBatch, most: int = 8 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch with a column ``text`` in runs of at most ``most`` bytes of text, or one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(batch):
+        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most, side="right"))
+        yield batch.slice(first, max(last, first + 1) - first)
+        first = max(last, first + 1)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (one more at the end).
+
+    With ``fold``, A-Z count as a-z.
+    """
     if not len(data):
         return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    solid = ~_SPACES[data]
+    solid = ~SPACES[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -87,7 +101,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     finishes[edges - 1] = solid[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
     up, down = _power_tables(len(data))
-    sums = np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)
+    sums = np.cumsum((_BYTE_VALUES[_LOWER] if fold else _BYTE_VALUES)[data] * up[: len(data)], dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     return mix((sums[ends] - before) * down[starts]), np.searchsorted(starts, offsets)
 
