@@ -39,3 +39,19 @@ def partition_path(root: str, date: dt.date | str) -> str:
         f"{root.rstrip('/')}/partition_year={d.year}/partition_month={d.month}"
         f"/partition_day={d.day}"
     )
+
+
+def by_day(values: dict[dt.date, object], date_col: Column, data_type: str) -> Column:
+    """The value given for a row's date, NULL for other dates.
+
+    The values lie in an array by day, so a row costs one access, however many dates there are.
+    Dates more than a century apart, such as a mistyped year, go into a map instead.
+    """
+    if not values:
+        return F.lit(None).cast(data_type)
+    first = min(values)
+    if (max(values) - first).days > 36_525:
+        pairs = [F.lit(x) for pair in values.items() for x in pair]
+        return F.try_element_at(F.create_map(*pairs), date_col).cast(data_type)
+    days = [values.get(first + dt.timedelta(days=i)) for i in range((max(values) - first).days + 1)]
+    return F.get(F.array(*map(F.lit, days)).cast(f"array<{data_type}>"), F.datediff(date_col, F.lit(first)))

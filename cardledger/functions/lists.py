@@ -27,7 +27,9 @@ def _ref(name: str) -> str:
 
 
 def _json_array_sql(text: str) -> str:
-    return f"(CASE WHEN endswith(rtrim({text}), ']') THEN from_json({text}, 'array<string>', {_STRICT}) END)"
+    # JSON allows these characters after the array.
+    trimmed = f"trim(TRAILING ' \\t\\n\\r' FROM {text})"
+    return f"(CASE WHEN endswith({trimmed}, ']') THEN from_json({text}, 'array<string>', {_STRICT}) END)"
 
 
 def _doubly_encoded_sql(c: str) -> str:
@@ -44,9 +46,9 @@ def _quoted_json_array_sql(c: str) -> str:
 # JSON string content with no escapes, quotes or control characters.
 _PLAIN = '[^"\\\\\\x00-\\x1f]*'
 # A JSON array of such strings, without whitespace: ["a","b"].
-SIMPLE_JSON_ARRAY = '^\\[("PLAIN"(,"PLAIN")*)?\\]$'.replace("PLAIN", _PLAIN)
+SIMPLE_JSON_ARRAY = '^\\[("PLAIN"(,"PLAIN")*)?\\]\\z'.replace("PLAIN", _PLAIN)
 # The same array doubly encoded as a JSON string: "[\"a\",\"b\"]".
-SIMPLE_ESCAPED_ARRAY = '^"\\[(\\\\"PLAIN\\\\"(,\\\\"PLAIN\\\\")*)?\\]"$'.replace("PLAIN", _PLAIN)
+SIMPLE_ESCAPED_ARRAY = '^"\\[(\\\\"PLAIN\\\\"(,\\\\"PLAIN\\\\")*)?\\]"\\z'.replace("PLAIN", _PLAIN)
 
 
 def _sql_regex(pattern: str) -> str:

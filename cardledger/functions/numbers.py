@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``$`` would also match before a final line break; ``\z`` matches at the end only.
 # Decimal number text: an optional sign, digits, and an optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Integer text: an optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Page and page-size text accepted by the list route: ASCII digits, not all zeros.
-POSITIVE_DIGITS = r"^[0-9]*[1-9][0-9]*$"
+POSITIVE_DIGITS = r"^[0-9]*[1-9][0-9]*\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

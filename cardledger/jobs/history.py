@@ -10,9 +10,9 @@ from cardledger.jobs import sqlparts as q
 from cardledger.jobs.cleaning import card_rows
 from cardledger.operators import history
 from cardledger.plans.cleanse import cleanse_dated_rows
-from cardledger.plans.change_log import append_dates
+from cardledger.plans.change_log import update_history
 from cardledger.plans.current import merge_into_current
-from cardledger.sources.landings import latest_landings, latest_landings_and_dates
+from cardledger.sources.landings import latest_landings
 from cardledger.spec import CATALOG_COLUMNS, SNAPSHOT_DATE
 from cardledger.workspace import scratch_dir
 
@@ -58,12 +58,8 @@ def current_catalog_merge(spark: SparkSession, tables_dir: str, state_root: str
     checkpoint directory). Output: one row per uuid with its newest values,
     first_seen, last_seen and is_current.
     """
-    rows = card_rows(spark, tables_dir)
-    latest, dates = latest_landings_and_dates(rows)
-    updates = cleanse_dated_rows(latest, keep_keys=True)
-    root = state_root or scratch_dir(spark, "current-catalog")
-    merged = merge_into_current(spark, root, updates)
-    newest = dates[-1] if dates else None
+    merged = merge_into_current(spark, state_root or scratch_dir(spark, "current-catalog"), card_rows(spark, tables_dir))
+    newest = merged.agg(F.max("last_seen")).first()[0]
     return merged.withColumn("is_current", F.coalesce(F.col("last_seen") == F.lit(newest), F.lit(False)))
 
 
@@ -80,14 +76,9 @@ def snapshot_change_log(spark: SparkSession, tables_dir: str, history_root: str
     """Version history of every printing: one row per unchanged stretch of dates.
 
     The history table at ``history_root`` (default: a new folder under the
-    checkpoint directory) is appended with every snapshot date newer than
-    what it already covers; a new table takes all dates in one pass.
+    checkpoint directory) takes in every landing it does not cover yet.
     """
-    rows = card_rows(spark, tables_dir)
-    latest, dates = latest_landings_and_dates(rows)
-    typed = cleanse_dated_rows(latest, keep_keys=True)
-    root = history_root or scratch_dir(spark, "change-log")
-    return append_dates(spark, root, typed, dates)
+    return update_history(spark, history_root or scratch_dir(spark, "change-log"), card_rows(spark, tables_dir))
 
 
 SNAPSHOT_CHANGE_LOG_SQL = f"""

@@ -66,8 +66,7 @@ def daily_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     requests = unique_requests(read_table(spark, tables_dir, API_REQUESTS)).checkpoint()
     catalog = lookup_catalog(spark, tables_dir)
-    answers = answer_requests(requests, catalog, catalog.count())
-    return reports.request_summary(requests, answers)
+    return reports.request_summary(answer_requests(requests, catalog, catalog.count(), ["received_at", "client_id"]))
 
 
 DAILY_REQUEST_SUMMARY_SQL = f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardledger.functions.dates import by_day
 from cardledger.spec import CATALOG_COLUMNS, SNAPSHOT_DATE
 
 
@@ -69,15 +70,15 @@ def version_runs(rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
     """One row per uuid and unchanged stretch of consecutive snapshot dates.
 
     ``dates`` are all snapshot dates (one per day, so few); each row's
-    ordinal among them comes from a literal map, with no join. A stretch
+    ordinal among them comes from a literal array, with no join. A stretch
     ends when the uuid is absent on the next date or its values change. The
     window is per uuid, so no group is larger than the number of dates.
     """
     ordered = sorted(set(dates))
-    ordinal_of = F.create_map(*[x for i, d in enumerate(ordered) for x in (F.lit(d), F.lit(i + 1))])
+    ordinal = by_day({d: i + 1 for i, d in enumerate(ordered)}, F.col(SNAPSHOT_DATE), "int")
     values = F.struct(*[F.col(f"`{c}`") for c in columns])
     deduped = rows.select(SNAPSHOT_DATE, "uuid", *columns).dropDuplicates([SNAPSHOT_DATE, "uuid"])
-    indexed = deduped.withColumn("__ordinal", F.try_element_at(ordinal_of, F.col(SNAPSHOT_DATE))).withColumn("__v", values)
+    indexed = deduped.withColumn("__ordinal", ordinal).withColumn("__v", values)
     w = Window.partitionBy("uuid").orderBy("__ordinal")
     starts = (
         F.lag("__ordinal").over(w).isNull()
@@ -95,31 +96,32 @@ def version_runs(rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
     return grouped.select("uuid", "valid_from", "valid_to", *[F.col(f"__v.`{c}`").alias(c) for c in columns])
 
 
+def rows_on_dates(history: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
+    """The dated rows that the runs of ``history`` stand for, on the given dates."""
+    wanted = F.lit([d.isoformat() for d in dates]).cast("array<date>") if dates else F.array().cast("array<date>")
+    covered = F.filter(wanted, lambda d: d.between(F.col("valid_from"), F.col("valid_to")))
+    return history.select(F.explode(covered).alias(SNAPSHOT_DATE), "uuid", *[F.col(f"`{c}`") for c in columns])
+
+
+def continued_runs(history: DataFrame, rows: DataFrame, last_date, new_dates, columns=CATALOG_COLUMNS) -> DataFrame:
+    """The runs that last beyond ``last_date`` or end on it, given the rows of ``new_dates``.
+
+    Runs of ``history`` that cover ``last_date`` are replayed as rows of that date together
+    with ``rows``; one that carries on keeps its original valid_from.
+    """
+    cols = [F.col(f"`{c}`") for c in columns]
+    replay = rows_on_dates(history, [last_date], columns)
+    recent = version_runs(replay.unionByName(rows.select(SNAPSHOT_DATE, "uuid", *cols)), [last_date, *new_dates], columns)
+    started = history.where(F.lit(last_date).between(F.col("valid_from"), F.col("valid_to"))).select("uuid", F.col("valid_from").alias("__from"))
+    first = F.when(F.col("valid_from") == F.lit(last_date), F.coalesce("__from", "valid_from")).otherwise(F.col("valid_from"))
+    return recent.join(started, "uuid", "left").select("uuid", first.alias("valid_from"), "valid_to", *cols)
+
+
 def extend_runs(history: DataFrame | None, rows: DataFrame, last_date, new_dates, columns=CATALOG_COLUMNS) -> DataFrame:
-    """Append new snapshot dates to a version history.
-
-    ``history`` holds uuid, valid_from, valid_to and the columns, built up
-    to ``last_date``; ``rows`` holds the dated rows of ``new_dates`` (all
-    later than ``last_date``). Runs still open on ``last_date`` are replayed
-    as rows of that date together with the new rows; a run that carries on
-    keeps its original valid_from. Closed runs are copied unchanged. The
-    result equals :func:`version_runs` over all dates.
+    """Append new snapshot dates, all later than ``last_date``, to a version history built up to it.
+
+    Closed runs are copied unchanged. The result equals :func:`version_runs` over all dates.
     """
     if history is None or last_date is None:
         return version_runs(rows, new_dates, columns)
-    cols = [F.col(f"`{c}`") for c in columns]
-    is_open = F.col("valid_to") == F.lit(last_date)
-    closed = history.where(~is_open)
-    open_runs = history.where(is_open)
-    replay = open_runs.select(F.lit(last_date).alias(SNAPSHOT_DATE), "uuid", *cols)
-    recent = version_runs(replay.unionByName(rows.select(SNAPSHOT_DATE, "uuid", *cols)), [last_date, *new_dates], columns)
-    started = open_runs.select("uuid", F.col("valid_from").alias("__from"))
-    stitched = recent.join(started, "uuid", "left").select(
-        "uuid",
-        F.when(F.col("valid_from") == F.lit(last_date), F.coalesce(F.col("__from"), F.col("valid_from")))
-        .otherwise(F.col("valid_from"))
-        .alias("valid_from"),
-        "valid_to",
-        *cols,
-    )
-    return closed.unionByName(stitched)
+    return history.where(F.col("valid_to") < F.lit(last_date)).unionByName(continued_runs(history, rows, last_date, new_dates, columns))

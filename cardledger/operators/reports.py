@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions.dates import by_day
 from cardledger.spec import CATALOG_COLUMNS, SNAPSHOT_DATE
 
 
@@ -45,17 +46,17 @@ def daily_changes(typed: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame
         return typed.sparkSession.createDataFrame(
             [], "snapshot_date date, previous_date date, added bigint, removed bigint, changed bigint, unchanged bigint"
         )
-    next_of = F.create_map(*[x for a, b in zip(ordered, ordered[1:]) for x in (F.lit(a), F.lit(b))])
-    prev_of = F.create_map(*[x for a, b in zip(ordered, ordered[1:]) for x in (F.lit(b), F.lit(a))])
+    next_of = {a: b for a, b in zip(ordered, ordered[1:])}
+    prev_of = {b: a for a, b in next_of.items()}
     values = F.struct(*[F.col(f"`{c}`") for c in columns])
     rows = typed.select(SNAPSHOT_DATE, "uuid", values.alias("v")).dropDuplicates([SNAPSHOT_DATE, "uuid"])
     current = rows.select(F.col(SNAPSHOT_DATE).alias("d"), "uuid", F.col("v").alias("now"))
-    previous = rows.select(F.try_element_at(next_of, F.col(SNAPSHOT_DATE)).alias("d"), "uuid", F.col("v").alias("before")).where(
+    previous = rows.select(by_day(next_of, F.col(SNAPSHOT_DATE), "date").alias("d"), "uuid", F.col("v").alias("before")).where(
         F.col("d").isNotNull()
     )
     paired = current.join(previous, ["d", "uuid"], "full_outer").where(F.col("d") > F.lit(ordered[0]))
     return paired.groupBy(F.col("d").alias("snapshot_date")).agg(
-        F.try_element_at(prev_of, F.first("d")).alias("previous_date"),
+        by_day(prev_of, F.first("d"), "date").alias("previous_date"),
         F.count_if(F.col("before").isNull()).alias("added"),
         F.count_if(F.col("now").isNull()).alias("removed"),
         F.count_if(F.col("now").isNotNull() & F.col("before").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))).alias("changed"),
@@ -63,14 +64,11 @@ def daily_changes(typed: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame
     )
 
 
-def request_summary(requests: DataFrame, answers: DataFrame) -> DataFrame:
+def request_summary(answers: DataFrame) -> DataFrame:
     """Per receive date and route: requests, distinct callers, rejected
-    requests and requests answered with no rows. ``requests`` holds one row
-    per request_id; ``answers`` is their answer table."""
-    joined = requests.select("request_id", "received_at", "client_id").join(
-        answers.select("request_id", "route", "status", "n_rows"), "request_id"
-    )
-    return joined.groupBy(F.to_date("received_at").alias("received_date"), "route").agg(
+    requests and requests answered with no rows. ``answers`` holds one row
+    per request with its received_at and client_id."""
+    return answers.groupBy(F.to_date("received_at").alias("received_date"), "route").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_distinct("client_id").alias("n_clients"),
         F.count_if(F.col("status") == "bad_request").alias("n_rejected"),

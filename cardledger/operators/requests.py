@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,18 +96,35 @@ def lookup_answers(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return exact.unionByName(found)
 
 
-def keyed_requests(requests: DataFrame) -> DataFrame:
+def keyed_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Requests with the route kind and the key their answer is looked up by."""
     kind = _kind()
     key = (
         F.when(kind.isin("name", "artist"), F.lower(F.col("arg")))
         .when(kind.isin("multiverse", "id"), F.col("arg"))
     )
-    return requests.select("request_id", "route", "page", "page_size", kind.alias("kind"), key.alias("key"))
+    return requests.select("request_id", "route", "page", "page_size", kind.alias("kind"), key.alias("key"), *keep)
+
+
+def unanswered_searches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Searches that find no card: route, search_text (lower case), n_requests, n_clients,
+    first_asked and last_asked.
+
+    ``requests`` must already hold one row per request_id. Requests are summed per search
+    before they meet the answers, so a very common search is one row there.
+    """
+    keyed = keyed_requests(requests, ["client_id", "received_at"]).where(F.col("kind").isin("name", "artist") & F.col("key").isNotNull())
+    asked = keyed.groupBy("route", "kind", "key").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_distinct("client_id").alias("n_clients"),
+        F.min("received_at").alias("first_asked"), F.max("received_at").alias("last_asked"),
+    )
+    missed = lookup_answers(catalog, keyed).where(F.col("n") == 0)
+    found = asked.join(missed, ["kind", "key"])
+    return found.select("route", F.col("key").alias("search_text"), "n_requests", "n_clients", "first_asked", "last_asked")
 
 
-def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
-    """Answer each request: request_id, route, status, n_rows.
+def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Answer each request: request_id, route, status, n_rows, and the request's ``keep`` columns.
 
     The answers are checkpointed to the session's checkpoint directory.
     ``requests`` must already hold one row per request_id. ``catalog`` needs
@@ -116,7 +135,7 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int)
     count (0 when none).
     """
     checkpoint_root(requests.sparkSession)
-    keyed = keyed_requests(requests)
+    keyed = keyed_requests(requests, keep)
     # One row per distinct requested key: materialised once, counted, and
     # broadcast when small enough, so the request log joins without a shuffle.
     answers = lookup_answers(catalog, keyed).checkpoint()
@@ -146,4 +165,4 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int)
         .when(is_list, page_rows)
         .otherwise(F.coalesce(F.col("n"), F.lit(0)))
     )
-    return joined.select("request_id", "route", status.alias("status"), n_rows.cast("bigint").alias("n_rows"))
+    return joined.select("request_id", "route", status.alias("status"), n_rows.cast("bigint").alias("n_rows"), *keep)

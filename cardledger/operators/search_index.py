@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Needle sets up to this many rows are broadcast to filter substrings early.
+# Needle sets up to this many rows and characters are broadcast to filter substrings early.
 MAX_BROADCAST_NEEDLES = 1_000_000
+MAX_BROADCAST_CHARACTERS = 64_000_000
 
 
 def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
     )
     lengths = sorted(r["k"] for r in by_length)
     candidates = sum(r["count"] for r in by_length)
+    characters = sum(r["count"] * r["k"] for r in by_length)
     totals = weighted.groupBy("group").agg(F.sum("weight").alias("n")).withColumn("needle", F.lit(""))
     parts = [totals.select(*keys, "n")]
     if lengths:
@@ -63,8 +65,10 @@ def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
             )
         )
         exploded = weighted.select("group", F.explode(subs).alias("needle"), "weight")
-        if candidates <= MAX_BROADCAST_NEEDLES:
-            exploded = exploded.join(F.broadcast(distinct_needles), keys, "left_semi")
+        if candidates <= MAX_BROADCAST_NEEDLES and characters <= MAX_BROADCAST_CHARACTERS:
+            # Exactly the needles counted: longer ones match nothing.
+            fitting = distinct_needles.where(F.length("needle").between(1, longest))
+            exploded = exploded.join(F.broadcast(fitting), keys, "left_semi")
         parts.append(exploded.groupBy(*keys).agg(F.sum("weight").alias("n")))
     counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (

@@ -1,46 +1,64 @@
-"""The version history table, kept on storage as numbered versions.
+"""The version history table: one row per printing and unchanged stretch of dates.
 
-Each append reads the newest version, extends it with the dates that
-arrived since (see :func:`cardledger.operators.history.extend_runs`) and
-writes the next version; a failed append leaves the previous one intact.
+Each update takes in the landings that arrived since, in whatever order: a new date, a date
+that landed late, or one that landed again. History is redone from the earliest of them on.
+Stretches that ended before it are neither read nor copied.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators.history import extend_runs
-from cardledger.spec import CATALOG_COLUMNS, SNAPSHOT_DATE
-from cardledger.workspace import list_subdirectories
+from cardledger.operators.history import continued_runs, rows_on_dates, version_runs
+from cardledger.plans.cleanse import cleanse_dated_rows
+from cardledger.plans.versions import PREFIX, Version, new_landings, path_of, versions, write_version
+from cardledger.sources.landings import landing_predicate
+from cardledger.spec import CATALOG_COLUMNS
 
-_PREFIX = "through="
 
+def typed_rows(landed: DataFrame) -> DataFrame:
+    return cleanse_dated_rows(landed, keep_keys=True)
 
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    return sorted(d for d in list_subdirectories(spark, root) if d.startswith(_PREFIX))
 
+def _history(spark: SparkSession, root: str, known: list[Version]) -> DataFrame:
+    """Rows of all versions, each up to the date from which a later one replaced it."""
+    bounds, bound = {}, None
+    for version in reversed(known):
+        bounds[version.number] = bound
+        if version.kept_before is None:
+            break
+        bound = version.kept_before if bound is None else min(bound, version.kept_before)
+    rows = spark.read.option("basePath", root).parquet(*(path_of(root, n) for n in bounds))
+    number, until = F.col(PREFIX.rstrip("=")), F.col("valid_to")
+    counts = [(number == n) & (F.lit(True) if b is None else until < F.lit(b)) for n, b in bounds.items()]
+    return rows.where(F.exists(F.array(*counts), lambda c: c)).drop(PREFIX.rstrip("="))
 
-def read_history(spark: SparkSession, root: str) -> tuple[DataFrame | None, str | None]:
-    """The newest version and the last snapshot date it covers."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None, None
-    newest = versions[-1]
-    return spark.read.parquet(f"{root.rstrip('/')}/{newest}"), newest.split("=", 1)[1]
 
+def read_history(spark: SparkSession, root: str) -> DataFrame | None:
+    known = versions(spark, root)
+    return _history(spark, root, known) if known else None
 
-def append_dates(spark: SparkSession, root: str, rows: DataFrame, dates, columns=CATALOG_COLUMNS) -> DataFrame:
-    """Append the dated rows of ``dates`` that are newer than the history at ``root``."""
-    history, through = read_history(spark, root)
-    fresh = sorted(d for d in set(dates) if through is None or d.isoformat() > through)
+
+def update_history(
+    spark: SparkSession, root: str, landed: DataFrame, typed: Callable[[DataFrame], DataFrame] = typed_rows, columns=CATALOG_COLUMNS
+) -> DataFrame:
+    """Take the landings of ``landed`` that are new into the history at ``root``; returns all of it."""
+    known = versions(spark, root)
+    seen = known[-1].landings if known else {}
+    fresh = new_landings(landed, seen)
+    rows = typed(landed.where(landing_predicate(landed, fresh)))
     if not fresh:
-        return history if history is not None else spark.read.parquet(root)
-    last = dt.date.fromisoformat(through) if through else None
-    updates = rows.where(F.col(SNAPSHOT_DATE).isin(fresh))
-    extended = extend_runs(history, updates, last, fresh, columns)
-    target = f"{root.rstrip('/')}/{_PREFIX}{fresh[-1].isoformat()}"
-    extended.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+        return _history(spark, root, known) if known else rows.selectExpr("uuid", "snapshot_date valid_from", "snapshot_date valid_to", *(f"`{c}`" for c in columns))
+    landings = seen | {x.snapshot_date: x.landed_at for x in fresh}
+    changed = {x.snapshot_date for x in fresh}
+    before = max((d for d in landings if d < min(changed)), default=None)
+    redone = sorted(d for d in landings if before is None or d > before)
+    if known:
+        history = _history(spark, root, known)
+        rows = rows.select("snapshot_date", "uuid", *columns).unionByName(rows_on_dates(history, [d for d in redone if d not in changed], columns))
+    runs = version_runs(rows, redone, columns) if before is None else continued_runs(history, rows, before, redone, columns)
+    write_version(runs, root, landings, before)
+    return _history(spark, root, versions(spark, root))

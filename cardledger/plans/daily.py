@@ -6,7 +6,7 @@ attached -> exported rows in relational form -> serving table.
 
 The serving table is emptied only after the curated data is written and
 registered, and an empty export is refused, leaving the table as it was.
-Running a date again rewrites that date's directories only.
+Running a date again replaces that date only, and a run that fails leaves it as it was.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ from cardledger.spec import CARD_SPEC, SNAPSHOT_DATE, DatasetSpec
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """Where one load writes: raw, curated and serving storage and the table name."""
+    """Where one load writes, the table name, and the format of the curated files (``parquet``,
+    ``csv`` for ``#``-separated text, or another one that Spark can write)."""
 
     root: str
     table: str
-    member: str = "cards.csv"
+    member: str = "export/cards.csv"
     export_max_id: int | None = EXPORT_MAX_ID
     serving_target: serving.ParquetTarget | serving.JdbcTarget | None = None
+    curated_format: str = "parquet"
 
     @property
     def raw_root(self) -> str:
@@ -62,7 +64,7 @@ def run_daily_load(spark: SparkSession, archives: DataFrame, load: DailyLoad, da
     records = read_archived_csv(archives, load.member, spec.raw_columns)
     land_raw(records.drop("archive_path"), load.raw_root, date)
     landed = scan_snapshot(spark, load.raw_root, date)
-    published = publish_snapshot(spark, landed, load.table, load.curated_root, date, spec)
+    published = publish_snapshot(spark, landed, load.table, load.curated_root, date, spec, load.curated_format)
     exported = to_relational(export_rows(published, load.export_max_id))
     target = load.target
     if isinstance(target, serving.ParquetTarget):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.functions.dates import as_date
-from cardledger.spec import CARD_SPEC, PARTITION_COLUMNS
+from cardledger.functions.lists import json_to_list
+from cardledger.spec import CARD_SPEC, LIST_COLUMNS, PARTITION_COLUMNS
 
 
 def _q(name: str) -> str:
@@ -58,26 +59,41 @@ def _spec(date) -> str:
     return f"partition_year = {d.year}, partition_month = {d.month}, partition_day = {d.day}"
 
 
-def attach_partition(spark: SparkSession, name: str, date, location: str) -> None:
-    """Point the run date's partition at ``location`` without moving files.
+def attach_partitions(spark: SparkSession, name: str, locations: dict) -> None:
+    """Point each run date's partition at its location without moving files.
 
-    Safe to repeat; a partition attached elsewhere is re-pointed.
+    Safe to repeat; a partition attached elsewhere is re-pointed. New partitions are added
+    in one statement, however many they are.
     """
-    spark.sql(f"ALTER TABLE {_q(name)} ADD IF NOT EXISTS PARTITION ({_spec(date)}) LOCATION {_s(location)}")
-    spark.sql(f"ALTER TABLE {_q(name)} PARTITION ({_spec(date)}) SET LOCATION {_s(location)}")
+    if not locations:
+        return
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()}
+    path = {d: "/".join(part.replace(" ", "") for part in _spec(d).split(",")) for d in locations}
+    new = [f"PARTITION ({_spec(d)}) LOCATION {_s(where)}" for d, where in locations.items() if path[d] not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {_q(name)} ADD IF NOT EXISTS {' '.join(new)}")
+    for d, where in locations.items():
+        if path[d] in known:
+            spark.sql(f"ALTER TABLE {_q(name)} PARTITION ({_spec(d)}) SET LOCATION {_s(where)}")
     spark.sql(f"REFRESH TABLE {_q(name)}")
 
 
-def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Attach every Hive-style partition directory found under the table location."""
-    spark.catalog.recoverPartitions(name)
-    spark.sql(f"REFRESH TABLE {_q(name)}")
+def attach_partition(spark: SparkSession, name: str, date, location: str) -> None:
+    """Point the run date's partition at ``location``; see :func:`attach_partitions`."""
+    attach_partitions(spark, name, {date: location})
+
+
+def read_catalog(spark: SparkSession, name: str, list_columns=LIST_COLUMNS) -> DataFrame:
+    """The table's rows, with lists as arrays also where its files hold them as JSON text."""
+    rows = spark.table(name)
+    as_text = {f.name for f in rows.schema.fields if f.name in list_columns and isinstance(f.dataType, T.StringType)}
+    return rows.select(*[json_to_list(c).alias(c) if c in as_text else F.col(f"`{c}`") for c in rows.columns])
 
 
 def read_catalog_date(spark: SparkSession, name: str, date) -> DataFrame:
     """Rows of one date's partition; the filter prunes every other partition."""
     d = as_date(date)
-    return spark.table(name).where(
+    return read_catalog(spark, name).where(
         (F.col("partition_year") == d.year) & (F.col("partition_month") == d.month) & (F.col("partition_day") == d.day)
     )
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardledger.workspace import list_subdirectories, path_exists
+from cardledger.workspace import list_subdirectories, path_exists, scratch_dir
 
 
 class EmptyExportError(RuntimeError):
@@ -52,10 +52,14 @@ def refresh_jdbc_table(
 ) -> None:
     """Empty the serving table and load ``df`` into it, in batches from executors.
 
-    The table is truncated, not dropped, so its definition stays. An empty
-    ``df`` is refused unless ``allow_empty``. ``partitions`` caps the number
-    of concurrent connections.
+    The table is truncated, not dropped, so its definition stays. The rows are
+    written to shared storage first: a value that fails to convert then fails
+    before the table is touched. An empty ``df`` is refused unless
+    ``allow_empty``. ``partitions`` caps the number of concurrent connections.
     """
+    staged = scratch_dir(df.sparkSession, "serving-load")
+    df.write.parquet(staged)
+    df = df.sparkSession.read.schema(df.schema).parquet(staged)
     if not allow_empty and df.isEmpty():
         raise EmptyExportError(f"refusing to replace {table} with an empty export")
     opts = {"truncate": "true", "batchsize": str(batch_size), **(options or {})}

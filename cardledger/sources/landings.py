@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.dates import as_date
+from cardledger.functions.dates import as_date, by_day
 from cardledger.spec import LANDED_AT, SNAPSHOT_DATE
 from cardledger.workspace import checkpoint_root
 
@@ -74,11 +74,12 @@ def landing_predicate(df: DataFrame, chosen: list[Landing]) -> Column:
         return F.lit(False)
     dates = [_typed_literal(df, SNAPSHOT_DATE, l.snapshot_date) for l in chosen]
     stamps = [_typed_literal(df, LANDED_AT, l.landed_at) for l in chosen]
-    by_date = F.create_map(*[x for pair in zip(dates, stamps) for x in pair])
+    landed = {l.snapshot_date: l.landed_at.isoformat(sep=" ") for l in chosen}
+    stamp = by_day(landed, F.col(SNAPSHOT_DATE), df.schema[LANDED_AT].dataType.simpleString())
     return (
         F.col(SNAPSHOT_DATE).isin(dates)
         & F.col(LANDED_AT).isin(stamps)
-        & (F.try_element_at(by_date, F.col(SNAPSHOT_DATE)) == F.col(LANDED_AT))
+        & (stamp == F.col(LANDED_AT))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,16 @@ from cardledger.plans.cleanse import cleanse_with
 from cardledger.spec import CARD_SPEC, LANDED_AT, SNAPSHOT_DATE, DatasetSpec
 from cardledger.workspace import glob_directories
 
-_LANDING_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _PY_LANDING_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
+def _landing_name() -> Column:
+    """landed_at as yyyyMMddTHHmmssSSSSSS, taken from its own text: formatting would pass
+    through the session time zone, where some local times don't exist."""
+    digits = F.regexp_replace(F.col(LANDED_AT).cast("string"), "[^0-9]", "")
+    return F.rpad(F.concat(F.substring(digits, 1, 8), F.lit("T"), F.substring(digits, 9, 12)), 21, "0")
+
+
 def store_batch(batch: DataFrame, batch_id: int, store_root: str, spec: DatasetSpec = CARD_SPEC) -> None:
     """Cleanse one micro-batch and write it under its own store folders."""
     rows = cleanse_with(
@@ -32,7 +38,7 @@ def store_batch(batch: DataFrame, batch_id: int, store_root: str, spec: DatasetS
         spec,
         trailing=[
             F.col(SNAPSHOT_DATE),
-            F.date_format(F.col(LANDED_AT), _LANDING_FORMAT).alias("landing"),
+            _landing_name().alias("landing"),
             F.lit(int(batch_id)).alias("batch"),
         ],
     )

@@ -35,8 +35,13 @@ def start_answering(
     rows = frozen.count()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = answer_requests(batch, frozen, rows)
-        out.write.mode("overwrite").parquet(f"{answers_root.rstrip('/')}/batch={int(batch_id)}")
+        # Answering reads the batch several times; each time would run the deduplication again.
+        batch.persist()
+        try:
+            out = answer_requests(batch, frozen, rows)
+            out.write.mode("overwrite").parquet(f"{answers_root.rstrip('/')}/batch={int(batch_id)}")
+        finally:
+            batch.unpersist()
 
     writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer).option(
         "checkpointLocation", checkpoint

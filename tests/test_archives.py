@@ -1,13 +1,17 @@
 """Archive readers on tarballs built here and on the shipped archives."""
 
+import datetime as dt
 import io
 import os
 import tarfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardledger.jobs import archives as archive_jobs
 from cardledger.jobs.cleaning import card_rows, serving_export_rows
+from cardledger.jobs.tables import backfill_snapshot_dates
+from cardledger.plans.folder import load_tarball_folder
 from cardledger.sinks.catalog import read_catalog_date
 from cardledger.sources.archives import (
     archive_members,
@@ -107,12 +111,56 @@ def test_shipped_archives_hold_the_latest_landings(spark, sf001):
 
 def test_quarantine_keeps_good_records(spark, sf001, tmp_dir):
     bad = archive_jobs.malformed_row_quarantine(spark, sf001, tmp_dir)
-    good = spark.read.parquet(f"{tmp_dir}/good")
+    good = spark.read.parquet(f"{tmp_dir}/records/well_formed=true")
     total = archive_jobs.read_archived_csv(spark, sf001).count()
     assert good.count() + bad.count() == total
     assert bad.where(F.col("n_fields") == len(EXPORT_COLUMNS)).count() == 0
 
 
+def test_other_folders_of_an_archive_and_blank_lines_are_no_records(spark, tmp_dir):
+    lines = [",".join(EXPORT_COLUMNS), ",".join(["x"] * 39), "", ",".join(["y"] * 39), ""]
+    decoy = tarball({"backup/cards.csv": b"id\nold\n", "export/cards.csv": "\r\n".join(lines).encode()})
+    rows = spark.createDataFrame([("a.tar.gz", dt.date(2026, 3, 6), decoy)], "archive_path string, snapshot_date date, content binary")
+    rows.write.parquet(f"{tmp_dir}/snapshot_archives.parquet")
+    assert [r["id"] for r in archive_jobs.read_archived_csv(spark, tmp_dir).collect()] == ["x", "y"]
+    assert [r["id"] for r in archive_jobs.land_raw_snapshot(spark, tmp_dir, "2026-03-06").collect()] == ["x", "y"]
+    assert archive_jobs.malformed_row_quarantine(spark, tmp_dir).count() == 0
+
+
+def test_latin_1_repair(spark):
+    repaired = read_archived_csv(archives_frame(spark), "export/cards.csv", ["uuid", "name", "text"], latin_1_repair=True)
+    found = {r["uuid"]: (r["name"], r["text"]) for r in repaired.collect()}
+    assert (found["u2"][0], found["u4"]) == ("Café Bar", ("Zoë", "already \ufffd here"))
+
+
+def test_repaired_load_differs_only_where_text_was_damaged(spark, sf001):
+    repaired = archive_jobs.repaired_catalog_load(spark, sf001)
+    plain = backfill_snapshot_dates(spark, sf001)
+    assert repaired.exceptAll(plain).count() == plain.exceptAll(repaired).count()
+    assert not any("\ufffd" in repr(r) for r in repaired.exceptAll(plain).collect())
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_folder_of_stopped_and_repeated_downloads(spark, tmp_dir, fmt):
+    def export(*names):
+        rows = [",".join(str(i) if c == "id" else f'"{n}"' if c in ("name", "text") else '"[""Flash"",""#1""]"' if c == "keywords" else "" for c in EXPORT_COLUMNS) for i, n in enumerate(names)]
+        return tarball({"export/cards.csv": "\n".join([",".join(EXPORT_COLUMNS), *rows, ""]).encode()})
+
+    files = [
+        ("d/6/run-1/a.tar.gz", 6, 7, export("cut # off")), ("d/7/a.tar.gz", 7, 8, export("seven\r\nlines", "é | \\ x")),
+        ("d/6/a.tar.gz", 6, 9, export("six")), ("d/6/b.tar.gz", 6, 9, export("more", "more")),
+    ]
+    for path, _, _, content in files:
+        os.makedirs(os.path.dirname(f"{tmp_dir}/{path}"), exist_ok=True)
+        with open(f"{tmp_dir}/{path}", "wb") as out:
+            out.write(content)
+    listed = spark.createDataFrame([(p, dt.date(2026, 3, d), dt.datetime(2026, 3, at)) for p, d, at, _ in files], "archive_path string, snapshot_date date, landed_at timestamp_ntz")
+    for _ in range(2):
+        table = load_tarball_folder(spark, tmp_dir, listed, f"cards_folder_{fmt}", f"{tmp_dir}/out", fmt)
+        found = sorted((r["partition_day"], r["name"], tuple(r["keywords"])) for r in table.collect())
+        assert found == [(d, n, ("Flash", "#1")) for d, n in ((6, "more"), (6, "more"), (6, "six"), (7, "seven\r\nlines"), (7, "é | \\ x"))]
+
+
 def test_daily_load_rerun_replaces_only_its_date(spark, sf001, tmp_dir):
     first = archive_jobs.daily_catalog_load(spark, sf001, "2026-03-02", tmp_dir, "cards_daily_test")
     ids_first = sorted(r["id"] for r in first.collect())

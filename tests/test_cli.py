@@ -1,6 +1,9 @@
 """The command line runs one day's load."""
 
+import os
+
 from cardledger.__main__ import main
+from cardledger.jobs.archives import snapshot_archives
 from cardledger.jobs.cleaning import serving_export_rows
 from cardledger.sinks.serving import ParquetTarget, read_serving_table
 
@@ -10,3 +13,16 @@ def test_daily_load_command(spark, sf001, tmp_dir, capsys):
     assert "for 2026-03-07" in capsys.readouterr().out
     served = read_serving_table(spark, ParquetTarget(f"{tmp_dir}/serving"))
     assert sorted(r["id"] for r in served.collect()) == sorted(r["id"] for r in serving_export_rows(spark, sf001, "2026-03-07").collect())
+
+
+def test_daily_load_from_a_folder_of_tarballs(spark, sf001, tmp_dir):
+    os.makedirs(f"{tmp_dir}/downloads")
+    for i, row in enumerate(snapshot_archives(spark, sf001, "2026-03-07").collect()):
+        with open(f"{tmp_dir}/downloads/{i}.tar.gz", "wb") as out:
+            out.write(row["content"])
+    served = {}
+    for fmt in ("parquet", "csv"):
+        root = f"{tmp_dir}/{fmt}"
+        main(["daily-load", "--archives", f"{tmp_dir}/downloads", "--date", "2026-03-07", "--root", root, "--table", f"cards_cli_{fmt}", "--format", fmt])
+        served[fmt] = sorted(map(repr, read_serving_table(spark, ParquetTarget(f"{root}/serving")).collect()))
+    assert served["csv"] == served["parquet"] != []

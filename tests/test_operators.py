@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cardledger.functions.lists import is_malformed_list, parse_list
-from cardledger.functions.numbers import decimal_text_at_most, truncate_to_long
+from cardledger.functions.numbers import decimal_text_at_most, truncate_to_long, valid_positive_digits
 from cardledger.operators.columns import conform_schema, keep_columns, to_relational, with_partition_date
 from cardledger.operators.filters import filter_max_id
 from cardledger.operators.lists import parse_lists
@@ -250,3 +250,15 @@ def test_cleanse_binds_by_name_whatever_the_column_order(spark, sf001):
     )
     with pytest.raises(ValueError, match="rarity"):
         cleanse_snapshot(landing.drop("rarity"), "2026-03-06")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_trailing_line_breaks_are_part_of_a_value(spark, end):
+    """Numbers, ids and page values with a line break are no numbers; JSON lists may end with one."""
+    rows = spark.createDataFrame([("3" + end, '["a","b"]' + end, '"[\\"a\\",\\"b\\"]"' + end)], "n string, json string, escaped string")
+    out = rows.select(
+        truncate_to_long("n").alias("number"), decimal_text_at_most("n", 1000).alias("kept"), valid_positive_digits("n").alias("page"),
+        parse_list("json").alias("json"), parse_list("escaped").alias("escaped"),
+        is_malformed_list("json").alias("bad_json"), is_malformed_list("escaped").alias("bad_escaped"),
+    ).first()
+    assert tuple(out) == (None, False, False, ["a", "b"], ["a", "b"], False, False)

@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cardledger.jobs.cleaning import card_rows
 from cardledger.jobs.requests import batch_api_lookups, lookup_catalog
@@ -94,3 +95,34 @@ def test_landing_split_over_batches(spark, sf001, tmp_dir):
     ingest.start_ingest(spark, stream, store, os.path.join(tmp_dir, "checkpoint")).awaitTermination()
     expected = backfill_snapshot_dates(spark, sf001, "cards_split_ref", os.path.join(tmp_dir, "ref"))
     assert rows_of(ingest.current_catalog(spark, store)) == rows_of(expected)
+
+
+def test_landing_times_do_not_pass_through_the_session_time_zone(spark, sf0001, tmp_dir):
+    """02:30 does not exist in New York on the day the clocks change; 03:10 is still the later landing."""
+    row = card_rows(spark, sf0001).limit(1).withColumn("snapshot_date", F.lit("2026-03-08").cast("date"))
+    landings = [row.withColumn("landed_at", F.lit(f"2026-03-08 {t}:00").cast("timestamp_ntz")).withColumn("name", F.lit(t)) for t in ("03:10", "02:30")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for i, landing in enumerate(landings):
+            ingest.store_batch(landing, i, tmp_dir)
+        assert [r["name"] for r in ingest.current_catalog(spark, tmp_dir).collect()] == ["03:10"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_batch_of_requests_is_deduplicated_once(spark, sf0001, tmp_dir):
+    """Every evaluation of the batch would count its rows again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for part in rows:
+            seen.add(len(part))
+            yield part
+
+    os.makedirs(f"{tmp_dir}/source")
+    shutil.copy(f"{sf0001}/api_requests.parquet", f"{tmp_dir}/source/a.parquet")
+    schema = spark.read.parquet(f"{tmp_dir}/source").schema
+    stream = ingest.landed_rows_stream(spark, f"{tmp_dir}/source", schema).dropDuplicates(["request_id"]).mapInPandas(count, schema)
+    answering.start_answering(spark, stream, lookup_catalog(spark, sf0001), f"{tmp_dir}/answers", f"{tmp_dir}/checkpoint").awaitTermination()
+    assert seen.value == answering.read_answers(spark, f"{tmp_dir}/answers").count()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import partition_path
+from cardledger.functions.numbers import narrow_to_int
 from cardledger.jobs import tables as table_jobs
 from cardledger.jobs.cleaning import card_rows, cleansed_rows, serving_export_rows
 from cardledger.plans import publish
@@ -63,7 +64,24 @@ def test_rerun_twice_gives_the_same_table(spark, sf001, tmp_dir):
 def test_latest_only_keeps_earlier_files(spark, sf001, tmp_dir):
     out = table_jobs.latest_only_catalog(spark, sf001, "cards_latest_only", tmp_dir)
     assert [r[0] for r in out.select("partition_day").distinct().collect()] == [8]
-    assert os.path.isdir(partition_path(tmp_dir, "2026-03-02"))
+    (load,) = os.listdir(f"{tmp_dir}/_loads")
+    assert os.path.isdir(partition_path(f"{tmp_dir}/_loads/{load}", "2026-03-02"))
+
+
+def test_a_failed_run_leaves_the_dates_rows(spark, sf0001, tmp_dir):
+    before = rows_of(table_jobs.publish_catalog_partition(spark, sf0001, "2026-03-06", "cards_failed_run", tmp_dir))
+    broken = cleansed_rows(spark, sf0001, "2026-03-06").withColumn("name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish_partition(spark, broken, "cards_failed_run", tmp_dir, "2026-03-06")
+    assert len(before) > 0
+    assert rows_of(catalog.read_catalog_date(spark, "cards_failed_run", "2026-03-06")) == before
+
+
+def test_overflow_is_found_before_the_database_is_reached(spark):
+    typed = spark.createDataFrame([("1", 3_000_000_000)], "id string, edhrecRank bigint")
+    rows = typed.select("id", narrow_to_int("edhrecRank").alias("edhrecRank"))
+    with pytest.raises(Exception, match="outside the 32-bit range"):
+        serving.refresh_jdbc_table(rows, "jdbc:none://nowhere", "cards")
 
 
 def test_register_table_keeps_or_replaces(spark, tmp_dir):
