@@ -8,6 +8,7 @@ where a fingerprint of the key and the document's place in the payload are store
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -41,7 +42,9 @@ def encoder_of(spec: str) -> SpacedParts:
         tokenizer = Tokenizer.from_str(spec)
 
         def encode(part: str) -> bytes:
-            return np.array(tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            # The batch call leaves out the offsets, which cost more than the ids.
+            ids = tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
+            return struct.pack(f"<{len(ids)}I", *ids)
 
         _ENCODERS[key] = SpacedParts(encode)
     return _ENCODERS[key]
