@@ -15,6 +15,7 @@ Two sets match if they share at least ``per_cent`` of their union. The join is e
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from cardledger.llm.tables import broadcast_if_small, stored
 _SAMPLED = 3 / 8
 _BOUND = np.uint64(int(_SAMPLED * 2**64))
 #: Shingles that one task counts, and rows that one task searches with trees.
-_TASK_SHINGLES = 4_000_000
+_TASK_SHINGLES = 2_000_000
 _TASK_MEMBERS = 20_000
 #: Shingles at which a set is first compared with one other set.
 _SEEDS = 3
@@ -53,7 +54,7 @@ def shingle_counts(docs: DataFrame, words: int = shingles.SHINGLE_WORDS) -> Data
     worker_code.ship(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = list(shingles.shingle_sets(batch["text"], words))
             columns = [
                 batch["doc_id"], pa.array([len(s) for s in sets], type=pa.int64()), _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)),
@@ -76,7 +77,7 @@ def _shared_shingles(docs: DataFrame, total: int, words: int) -> DataFrame:
     names = ["part", "tokens", "owners", "counts"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = {int(set_id(s)): s[: np.searchsorted(s, _BOUND)] for s in shingles.shingle_sets(batch["text"], words) if len(s)}
             if not sets:
                 continue
@@ -100,7 +101,7 @@ def _shared_shingles(docs: DataFrame, total: int, words: int) -> DataFrame:
         rows = table.to_pylist()
         settled = [r for r in rows if not r["tokens"]]
         open_ = [r for r in rows if r["tokens"]]
-        read = lambda rows, name, kind: np.frombuffer(b"".join(r[name] for r in rows), dtype=kind)
+        read = lambda rows, name, kind: np.frombuffer(b"".join(r[name] for r in rows), dtype=kind)
         tokens, owners, counted = read(open_, "tokens", np.uint64), read(open_, "owners", np.uint64), read(open_, "counts", np.int32)
         order = np.lexsort((owners, tokens))
         tokens, owners, counted = tokens[order], owners[order], counted[order]
@@ -122,7 +123,7 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     """set_id, n, tokens and bitmap of each text's shingles."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = [s for s in shingles.shingle_sets(batch["text"], words) if len(s)]
             columns = [
                 _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)), pa.array([len(s) for s in sets], type=pa.int64()),
@@ -135,7 +136,7 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def _matching(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     """The pairs (a, b) of set_ids whose sets match, compared in full."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"tokens_{name}"), F.col("n").alias(f"n_{name}"))
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"tokens_{name}"), F.col("n").alias(f"n_{name}"))
     both = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= per_cent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")

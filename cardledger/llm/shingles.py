@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time; bounds the working memory, not the texts.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
