@@ -99,7 +99,7 @@ def legacy_catalog_positional_read(spark: SparkSession, tables_dir: str, date=EX
     """What the original catalog table returned over the legacy curated text."""
     path = root or scratch_dir(spark, "legacy-curated")
     rows = latest_landing(card_rows(spark, tables_dir), as_date(date))
-    write_legacy_text(legacy_cleanse(rows), path)
+    write_legacy_text(legacy_cleanse(rows), path, single_file=False)
     return positional_read(spark, path, date)
 
 
@@ -132,20 +132,31 @@ def _writer_trim(v: str) -> str:
     return f"regexp_replace({v}, '^[\\x{{00}}-\\x{{20}}]+|[\\x{{00}}-\\x{{20}}]+$', '', 'g')"
 
 
+def _as_guessed(c: str) -> str:
+    """A value as the type that the whole column's values have in common."""
+    present = f"(\"{c}\" IS NOT NULL AND \"{c}\" <> '')"
+    every = lambda test: f"(SELECT coalesce(bool_and({test}) FILTER (WHERE {present}), false) FROM landing)"
+    integer, decimal = f"regexp_full_match(\"{c}\", '[+-]?[0-9]+')", q.DECIMAL_TEXT_SQL.format(c=f'"{c}"')
+    return f"""CASE WHEN {every(integer)} THEN CAST(TRY_CAST("{c}" AS BIGINT) AS VARCHAR)
+                    WHEN {every(decimal)} THEN CAST(TRY_CAST("{c}" AS DOUBLE) AS VARCHAR) ELSE "{c}" END AS "{c}\""""
+
+
 def _legacy_sql(date: str) -> str:
     cols = []
     for c in CARD_SPEC.export_order_catalog_columns():
         v = f'r."{c}"'
         if c in CARD_SPEC.text_columns:
             name = "flavortext" if c == "flavorText" else c
-            cols.append(f"nullif({_writer_trim(f'coalesce(replace({v}, chr(10), {chr(39)} {chr(39)}), {chr(39)}None{chr(39)})')}, '') AS \"{name}\"")
+            # An empty value was read as NULL.
+            value = f"coalesce(replace(nullif({v}, ''), chr(10), ' '), 'None')"
         elif c in CARD_SPEC.list_columns:
-            cols.append(
-                f"nullif({_writer_trim(f'(CASE WHEN starts_with({v}, {chr(39)}\"[{chr(39)} || chr(92) || {chr(39)}\"{chr(39)}) AND ends_with({v}, chr(92) || {chr(39)}\"]\"{chr(39)}) THEN replace({v}, chr(92), {chr(39)}{chr(39)}) ELSE {v} END)')}, '') AS \"{c}\""
-            )
+            name = c
+            value = f"(CASE WHEN starts_with({v}, '\"[' || chr(92) || '\"') AND ends_with({v}, chr(92) || '\"]\"') THEN replace({v}, chr(92), '') ELSE {v} END)"
         else:
-            cols.append(f"nullif({_writer_trim(v)}, '') AS \"{c}\"")
-    return f"SELECT {', '.join(cols)} FROM ({q.landing_of(date)}) r"
+            name, value = c, v
+        cols.append(f"nullif({_writer_trim(value)}, '') AS \"{name}\"")
+    guessed = ", ".join(_as_guessed(c) for c in CARD_SPEC.export_order_catalog_columns())
+    return f"WITH landing AS MATERIALIZED ({q.landing_of(date)}), r AS (SELECT {guessed} FROM landing) SELECT {', '.join(cols)} FROM r"
 
 
 LEGACY_CURATED_TEXT_SQL = _legacy_sql(EXAMPLE_RUN_DATE)

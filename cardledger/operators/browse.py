@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.ordering import page_of
@@ -34,8 +34,14 @@ def catalog_facets(typed: DataFrame) -> DataFrame:
 
     ``typed`` has cleansed columns and uuid. NULL, empty text and empty lists are no values.
     """
-    lists = [F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda v, c=c: F.struct(F.lit(c).alias("facet"), v.alias("value"))) for c in LIST_FACETS]
-    cells = F.array(*(F.struct(F.lit(c).alias("facet"), F.col(c).alias("value")) for c in CELL_FACETS))
+    def value_of(facet: str, value: Column) -> Column:
+        return F.struct(F.lit(facet).alias("facet"), value.alias("value"))
+
+    def values_of(facet: str) -> Column:
+        return F.transform(F.coalesce(facet, F.array().cast("array<string>")), lambda v: value_of(facet, v))
+
+    lists = [values_of(c) for c in LIST_FACETS]
+    cells = F.array(*(value_of(c, F.col(c)) for c in CELL_FACETS))
     values = typed.select("uuid", F.explode(F.concat(*lists, cells)).alias("v")).select("uuid", "v.facet", "v.value")
     return values.where("value <> ''").groupBy("facet", "value").agg(F.count_distinct("uuid").alias("n_printings"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.dates import as_date, date_parts
 from cardledger.functions.numbers import truncate_to_long_sql
 from cardledger.functions.text import flatten_line_feeds, strip_list_escapes
+from cardledger.sources.csv import infer_column_types
 from cardledger.spec import CARD_SPEC, DatasetSpec
 
 # The old writer's options: header, '#' separator, '"' quotes, UTF-8 and
@@ -32,7 +33,16 @@ def legacy_name(name: str) -> str:
 
 
 def legacy_cleanse(df: DataFrame, spec: DatasetSpec = CARD_SPEC) -> DataFrame:
-    """The old cleansing step: export-order columns, all text, quirks included."""
+    """The old cleansing step: export-order columns, all text, quirks included.
+
+    The old job let the CSV reader guess types: empty values are NULL, in a column that holds
+    only integers they lose leading zeros, and in one of decimals all are written as doubles.
+    """
+    names = spec.export_order_catalog_columns()
+    guessed = {r["column_name"]: r["data_type"] for r in infer_column_types(df.select(*names)).collect()}
+    numbers = {"int": "bigint", "bigint": "bigint", "double": "double"}
+    read = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in names}
+    df = df.select(*[(read[c].try_cast(numbers[guessed[c]]).cast("string") if guessed[c] in numbers else read[c]).alias(c) for c in names])
     cols: list[Column] = []
     for name in spec.export_order_catalog_columns():
         if name in spec.text_columns:
@@ -44,10 +54,10 @@ def legacy_cleanse(df: DataFrame, spec: DatasetSpec = CARD_SPEC) -> DataFrame:
     return df.select(*cols)
 
 
-def write_legacy_text(df: DataFrame, path: str) -> DataFrame:
-    """Write the single legacy file (replacing earlier output) and read it back
-    as text columns with the same options."""
-    df.repartition(1).write.format("csv").options(**LEGACY_TEXT_OPTIONS).mode("overwrite").save(path)
+def write_legacy_text(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write the legacy text (replacing earlier output), as the old job did in one file or
+    else in parallel, and read it back as text columns with the same options."""
+    (df.repartition(1) if single_file else df).write.format("csv").options(**LEGACY_TEXT_OPTIONS).mode("overwrite").save(path)
     schema = ", ".join(f"`{c}` string" for c in df.columns)
     return df.sparkSession.read.schema(schema).options(**LEGACY_TEXT_OPTIONS).option("multiLine", "true").csv(path)
 
