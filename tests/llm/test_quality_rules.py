@@ -39,7 +39,7 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
         if i % 6 == 0:
             bad.add(i)
             text = [" ".join(w + "***" for w in text.split()), " ".join(w * 6 for w in text.split())][i % 4 // 2]
-        rows.append((i, text, "en", ["s", "t"][i % 2]))
+        rows.append((i, text, "en", "stu"[i % 5 % 3]))
     rows += [(2000, "too few words", "en", "s"), (2001, "say it again and again " * 50, "en", "s")]
     out = {r["doc_id"]: r for r in quality_rules.document_verdicts(documents(spark, rows)).collect()}
     assert {d for d, r in out.items() if r["base_failed"]} == {2000, 2001}
