@@ -122,7 +122,8 @@ def _search_column(sent, rate: float) -> Column:
             _SEARCHES.clear()
             _SEARCHES[id(wanted)] = ItemSearch(wanted, rate)
         find = _SEARCHES[id(wanted)].find
-        return pd.Series([[dict(zip(("item_id", "distance", "place"), f, strict=True)) for f in find(plain(t))] if t else [] for t in texts], dtype=object)
+        found = ([dict(zip(("item_id", "distance", "place"), f, strict=True)) for f in find(plain(t))] if t else [] for t in texts)
+        return pd.Series(list(found), dtype=object)
 
     return search("text")
 

@@ -105,11 +105,16 @@ def shard_by_metadata(docs: DataFrame, shards: int = 16) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = stored(
         docs.select(
-            "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
-            F.xxhash64("doc_id", text).alias("pick"), F.col("lang").alias("lang"), F.col("source").alias("source"),
+            "doc_id",
+            (F.octet_length(text) + 1).cast("bigint").alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_key"),
+            F.xxhash64("doc_id", text).alias("pick"),
+            "lang",
+            "source",
         ),
         "document-metadata",
-    )
+    )
     total, longest = rows.agg(F.sum("size"), F.max("size")).first()
     most = max(1, int((total or 0) * _TOGETHER / shards))
     # Copies have the metadata of the one with the lowest doc_id, and so one place.
@@ -118,7 +123,8 @@ def shard_by_metadata(docs: DataFrame, shards: int = 16) -> DataFrame:
     tie = F.shiftrightunsigned(F.xxhash64("text_key", F.pmod("pick", "parts")), 64 - _FINE)
     length = F.floor(F.log2("size") / max(1.0, math.log2(longest or 1)) * ((1 << _COARSE) - 1)).cast("bigint")
     coarse = {"length": length, "language": _coarse(F.col("first.lang")), "origin": _coarse(F.col("first.source"))}
-    placed = rows.join(groups, "text_key").select("doc_id", "size", "text_crc32", "pick", *((F.shiftleft(c, _FINE) + tie).alias(d) for d, c in coarse.items()))
+    places = [(F.shiftleft(c, _FINE) + tie).alias(d) for d, c in coarse.items()]
+    placed = rows.join(groups, "text_key").select("doc_id", "size", "text_crc32", "pick", *places)
     placed = stored(placed, "document-places")
     units = stored(placed.groupBy(*DIMENSIONS).agg(F.sum("size").alias("weight")), "places")
     nodes = [_Node(0, shards)]
@@ -127,4 +133,7 @@ def shard_by_metadata(docs: DataFrame, shards: int = 16) -> DataFrame:
         nodes = [n for n in nodes if n.shards == 1] + [half for n, cut in zip(open_, _cuts(units, open_), strict=True) for half in n.halves(*cut)]
     sharded = placed.withColumn("shard", _choice(nodes, [n.first for n in nodes]))
     slots = numbered(sharded, ["shard"], "pick", "slot")
-    return slots.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+    return slots.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )

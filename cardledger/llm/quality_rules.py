@@ -61,7 +61,7 @@ def text_counts(texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
             yield (
                 int(firsts[i + 1] - firsts[i]), int(char[end] - char[start]), int(symbol[end] - symbol[start]),
                 len(lines) - len(set(lines)), int(np.count_nonzero(np.cumsum(repeated[:-1]))),
-            )
+            )
 
 
 def with_counts(docs: DataFrame, columns: list[Column]) -> DataFrame:

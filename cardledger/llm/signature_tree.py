@@ -33,7 +33,7 @@ class _Level:
         return _Level(
             np.bitwise_or.reduceat(self.bits, at), np.minimum.reduceat(self.low, at), np.maximum.reduceat(self.high, at),
             np.maximum.reduceat(self.hidden, at), np.minimum.reduceat(self.first, at), np.maximum.reduceat(self.last, at),
-        )
+        )
 
     def spare(self, i: np.ndarray, j: np.ndarray, per_cent: int) -> np.ndarray:
         """Greatest possible overlap less the least that is needed; negative if the pair can't match.

@@ -119,7 +119,8 @@ def mix(rows: DataFrame) -> DataFrame:
         budget = round(table["target"].iloc[0] % table["source_size"].iloc[0])
         return table[["source_key", "size", "n"]].assign(wanted=fill(table["size"].to_numpy(), table["n"].to_numpy(), budget))
 
-    plan = lengths.join(F.broadcast(targets), "source_key").groupBy("source_key").applyInPandas(choose, "source_key string, size bigint, n bigint, wanted bigint")
+    by_source = lengths.join(F.broadcast(targets), "source_key").groupBy("source_key")
+    plan = by_source.applyInPandas(choose, "source_key string, size bigint, n bigint, wanted bigint")
     plan = stored(plan.where("wanted > 0"), "length-plan")
     # The last pick to take of each length that is not taken whole.
     some = broadcast_if_small(plan.where("wanted < n").select("source_key", "size", "wanted"))

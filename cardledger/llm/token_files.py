@@ -67,7 +67,7 @@ def _shard(partition: int, shard: int, before: int, doc_ids: list, ids: list[byt
         "first_doc": min((doc_ids[i] for i in known), default=None), "last_doc": max((doc_ids[i] for i in known), default=None),
         "id_bytes": id_bytes, "doc_ids": doc_ids, "ends": ends, "payload": payload.tobytes(),
         "level_sizes": sizes, "level_bits": bits.tobytes(), "fingerprints": prints.tobytes(), "places": places.tobytes(),
-    }
+    }
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -88,7 +88,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("id_bytes", pa.int32()),
         ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("payload", pa.binary()),
         ("level_sizes", pa.list_(pa.int64())), ("level_bits", pa.binary()), ("fingerprints", pa.binary()), ("places", pa.binary()),
-    ])
+    ])
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,19 +128,24 @@ def token_file_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     worker_code.ship(spark)
     shards = spark.read.parquet(path)
-    schema = pa.schema([("partition", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
+    names = ["partition", "doc_id", "start", "n_tokens", "ids_crc32"]
+    schema = pa.schema([(name, pa.int64()) for name in names])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = [(doc, row["before"] + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())) for doc, start, ids in _documents_of(row)]
+                found = [
+                    (doc, row["before"] + start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
+                    for doc, start, ids in _documents_of(row)
+                ]
                 columns = [[row["partition"]] * len(found), *map(list, zip(*found, strict=True))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     # One row for each partition of the write: few, however many documents there are.
     sums = shards.groupBy("partition").agg(F.sum("n_ids").alias("n"))
     bases = sums.select("partition", (F.sum("n").over(Window.orderBy("partition")) - F.col("n")).alias("base"))
-    found = shards.select("partition", "before", "id_bytes", "doc_ids", "ends", "payload").mapInArrow(read, "partition int, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    payloads = shards.select("partition", "before", "id_bytes", "doc_ids", "ends", "payload")
+    found = payloads.mapInArrow(read, ", ".join(f"{name} bigint" for name in names))
     return found.join(F.broadcast(bases), "partition").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 
 

@@ -9,7 +9,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 ODD_TEXTS = [
     None, "", " ", "\n\t\r", "a", "É", "no  double  spaces ", "x " * 30_000, "ß" * 5_000, "<|endoftext|>", "a <|endoftext|> b", "  \x1c",
     "12 34.5", "日本語のテキスト", "it's\r\n\r\nme", "😀😀 #*$%&|<>",
-]
+]
 
 
 def documents(spark: SparkSession, rows: list[tuple], **more: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_finds_what_comparing_everything_finds(spark, monkeypatch):
     want = {
         (doc, item, d) for doc, text in rows for item, t in items
         if t and len(plain(t)) >= decontamination.MIN_CHARACTERS and (d := edit_distance(plain(t), plain(text))) <= int(len(plain(t)) * decontamination.RATE)
-    }
+    }
     docs, table = documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")
     found = lambda: {(r["doc_id"], r["item_id"], r["distance"]) for r in decontamination.contaminations(docs, table).collect()}
     assert len(want) > 20 and found() == want

@@ -66,7 +66,7 @@ def test_odd_rows(spark):
     rows = [
         (5, None), (6, ""), (7, " \n\t"), (8, "One two"), (3, "oNE  two"), (9, "one two three"), (4, "É a b c d e"), (2, "é a b c d e"),
         (10, "x " * 5000), (11, "x " * 70), (12, "a b c d e f g"), (12, "k l m n o p q"), (1, "K L M n o p q"), (None, "a b c d e f g"),
-    ]
+    ]
     assert result(spark, rows) == brute_force(rows)
 
 

@@ -25,7 +25,7 @@ def test_prompt_is_the_longest_common_prefix(spark):
     assert (r["prompt"], r["prompt_turns"], r["differs"]) == (rendered(*start), 4, True)
     assert [tuple(s) for s in r["chosen"]] == [
         ("<|im_start|>assistant\n", False), ("Because.<|im_end|>\n", True), ("<|im_start|>user\n", False), ("Ok<|im_end|>\n", False),
-    ]
+    ]
     assert "".join(s["text"] for s in r["rejected"]) == rendered(("assistant", "No."))
 
 
