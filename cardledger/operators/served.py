@@ -64,7 +64,7 @@ def misanswered_requests(requests: DataFrame, landed: DataFrame, landings: list[
                 F.lit(time.served.landed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("served_landed_at"),
                 F.col("n_rows").alias("n_rows_served"), "n_rows_right",
             )
-        )
+        )
     out = parts[0] if parts else None
     for part in parts[1:]:
         out = out.unionByName(part)

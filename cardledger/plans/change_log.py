@@ -51,7 +51,9 @@ def update_history(
     fresh = new_landings(landed, seen)
     rows = typed(landed.where(landing_predicate(landed, fresh)))
     if not fresh:
-        return _history(spark, root, known) if known else rows.selectExpr("uuid", "snapshot_date valid_from", "snapshot_date valid_to", *(f"`{c}`" for c in columns))
+        if known:
+            return _history(spark, root, known)
+        return rows.selectExpr("uuid", "snapshot_date valid_from", "snapshot_date valid_to", *(f"`{c}`" for c in columns))
     landings = seen | {x.snapshot_date: x.landed_at for x in fresh}
     changed = {x.snapshot_date for x in fresh}
     before = max((d for d in landings if d < min(changed)), default=None)

@@ -149,7 +149,7 @@ def test_folder_of_stopped_and_repeated_downloads(spark, tmp_dir, fmt):
     files = [
         ("d/6/run-1/a.tar.gz", 6, 7, export("cut # off")), ("d/7/a.tar.gz", 7, 8, export("seven\r\nlines", "é | \\ x")),
         ("d/6/a.tar.gz", 6, 9, export("six")), ("d/6/b.tar.gz", 6, 9, export("more", "more")),
-    ]
+    ]
     for path, _, _, content in files:
         os.makedirs(os.path.dirname(f"{tmp_dir}/{path}"), exist_ok=True)
         with open(f"{tmp_dir}/{path}", "wb") as out:

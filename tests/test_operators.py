@@ -260,5 +260,5 @@ def test_trailing_line_breaks_are_part_of_a_value(spark, end):
         truncate_to_long("n").alias("number"), decimal_text_at_most("n", 1000).alias("kept"), valid_positive_digits("n").alias("page"),
         parse_list("json").alias("json"), parse_list("escaped").alias("escaped"),
         is_malformed_list("json").alias("bad_json"), is_malformed_list("escaped").alias("bad_escaped"),
-    ).first()
+    ).first()
     assert tuple(out) == (None, False, False, ["a", "b"], ["a", "b"], False, False)
