@@ -57,9 +57,11 @@ def shingle_counts(docs: DataFrame, words: int = shingles.SHINGLE_WORDS) -> Data
         for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = list(shingles.shingle_sets(batch["text"], words))
             columns = [
-                batch["doc_id"], pa.array([len(s) for s in sets], type=pa.int64()), _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)),
+                batch["doc_id"],
+                pa.array([len(s) for s in sets], type=pa.int64()),
+                _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)),
                 pa.array([int(np.searchsorted(s, _BOUND)) for s in sets], type=pa.int64()),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "n_sampled"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id bigint, n_shingles bigint, set_id bigint, n_sampled bigint")
@@ -93,9 +95,12 @@ def _shared_shingles(docs: DataFrame, total: int, words: int) -> DataFrame:
             kept = place < 2
             tokens, owners, counted = tokens[kept], owners[kept], (~repeated[kept]).astype(np.int32)
             cuts = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-            rows = [(k, tokens[a:b], owners[a:b], counted[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            rows.append((int(owners[0] % np.uint64(ranges)) if len(owners) else 0, tokens[:0], settled, counts.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], type=pa.int32()), *(pa.array([r[c].tobytes() for r in rows], type=pa.binary()) for c in (1, 2, 3))], names=names)
+            parts = enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+            rows = [(k, tokens[a:b], owners[a:b], counted[a:b]) for k, (a, b) in parts if b > a]
+            any_part = int(owners[0] % np.uint64(ranges)) if len(owners) else 0
+            rows.append((any_part, tokens[:0], settled, counts.astype(np.int32)))
+            packed = [pa.array([r[c].tobytes() for r in rows], type=pa.binary()) for c in (1, 2, 3)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], type=pa.int32()), *packed], names=names)
 
     def count(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -110,13 +115,32 @@ def _shared_shingles(docs: DataFrame, total: int, words: int) -> DataFrame:
         starts = np.flatnonzero(new_token)
         holders = np.add.reduceat(new_owner.astype(np.int64), starts) if len(starts) else np.empty(0, dtype=np.int64)
         credited = np.repeat(holders > 1, np.diff(np.append(starts, len(tokens)))) & (counted > 0)
-        sets, at = np.unique(np.concatenate([owners[credited], read(settled, "owners", np.uint64)]), return_inverse=True)
-        sums = np.bincount(at, weights=np.concatenate([np.ones(int(credited.sum())), read(settled, "counts", np.int32)]), minlength=len(sets))
-        return pa.table({"set_id": _as_int64(sets), "shared": pa.array(sums.astype(np.int64))})
+        once = np.ones(int(credited.sum()), dtype=np.int32)
+        return by_set(
+            np.concatenate([owners[credited], read(settled, "owners", np.uint64)]),
+            np.concatenate([once, read(settled, "counts", np.int32)]),
+        )
+
+    def by_set(owners: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """What one range says of each set, packed by the sets' own ranges."""
+        sets, at = np.unique(owners, return_inverse=True)
+        sums = np.bincount(at, weights=counts, minlength=len(sets)).astype(np.int32)
+        part = (sets % np.uint64(ranges)).astype(np.int32)
+        parts = np.unique(part)
+        return pa.table({
+            "part": pa.array(parts, type=pa.int32()),
+            "owners": pa.array([sets[part == k].tobytes() for k in parts], type=pa.binary()),
+            "counts": pa.array([sums[part == k].tobytes() for k in parts], type=pa.binary()),
+        })
+
+    def total(table: pa.Table) -> pa.Table:
+        owners, counts = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=kind) for c, kind in (("owners", np.uint64), ("counts", np.int32)))
+        sets, at = np.unique(owners, return_inverse=True)
+        return pa.table({"set_id": _as_int64(sets), "shared": pa.array(np.bincount(at, weights=counts, minlength=len(sets)).astype(np.int64))})
 
     packed = docs.select("text").mapInArrow(pack, "part int, tokens binary, owners binary, counts binary")
-    counted = packed.groupBy("part").applyInArrow(count, "set_id bigint, shared bigint")
-    return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = packed.groupBy("part").applyInArrow(count, "part int, owners binary, counts binary")
+    return counted.groupBy("part").applyInArrow(total, "set_id bigint, shared bigint")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -126,9 +150,11 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
         for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = [s for s in shingles.shingle_sets(batch["text"], words) if len(s)]
             columns = [
-                _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)), pa.array([len(s) for s in sets], type=pa.int64()),
-                pa.array([s.view(np.int64) for s in sets], type=pa.list_(pa.int64())), pa.array([signature_tree.bitmap(s).tobytes() for s in sets], type=pa.binary()),
-            ]
+                _as_int64(np.array([set_id(s) for s in sets], dtype=np.uint64)),
+                pa.array([len(s) for s in sets], type=pa.int64()),
+                pa.array([s.view(np.int64) for s in sets], type=pa.list_(pa.int64())),
+                pa.array([signature_tree.bitmap(s).tobytes() for s in sets], type=pa.binary()),
+            ]
             yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n", "tokens", "bits"])
 
     return docs.select("text").mapInArrow(make, "set_id bigint, n bigint, tokens array<bigint>, bits binary")
@@ -136,7 +162,10 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def _matching(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     """The pairs (a, b) of set_ids whose sets match, compared in full."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"tokens_{name}"), F.col("n").alias(f"n_{name}"))
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"tokens_{name}"), F.col("n").alias(f"n_{name}"))
+
     both = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return both.where(100 * shared >= per_cent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
@@ -176,7 +205,11 @@ def _matched_sets(sets: DataFrame, per_cent: int) -> DataFrame:
     lacking = F.floor((100 - per_cent) * F.col("n") / 100)
     needed = (lacking + 1 - (F.col("n") - F.size("shared"))).cast("int")
     leading = stored(
-        ranked.where(needed > 0).select("set_id", F.slice("shared.token", F.lit(1), needed).alias("leading"), F.slice(F.array_sort("shared.token"), 1, _SEEDS).alias("seeds")),
+        ranked.where(needed > 0).select(
+            "set_id",
+            F.slice("shared.token", F.lit(1), needed).alias("leading"),
+            F.slice(F.array_sort("shared.token"), 1, _SEEDS).alias("seeds"),
+        ),
         "leading-shingles",
     )
     seeds = leading.select("set_id", F.explode("seeds").alias("token"))
@@ -206,7 +239,9 @@ def near_copies(docs: DataFrame, per_cent: int = 75, words: int = shingles.SHING
     total = counted.agg(F.sum("n_sampled")).first()[0] or 0
     shared = _shared_shingles(docs, total, words)
     lacking = F.floor((100 - per_cent) * F.col("n_shingles") / 100)
-    sets = counted.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled"))
+    sets = counted.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled")
+    )
     open_ = sets.join(shared, "set_id", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("n_sampled") - lacking)
     wanted = broadcast_if_small(stored(open_.select(F.col("doc_id").alias("wanted")), "open-sets"))
     full = stored(_full_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), words), "shingle-sets")
@@ -214,4 +249,5 @@ def near_copies(docs: DataFrame, per_cent: int = 75, words: int = shingles.SHING
     labels = sets.join(grouped, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labels.join(least, "component").select("set_id", "component_id")
-    return counted.join(named, "set_id", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return counted.join(named, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
