@@ -9,6 +9,7 @@ bit-parallel method. Letter case, punctuation and white space don't count.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -55,7 +56,7 @@ def distance_within(item: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Finds items, given as (item_id, plain text), in plain texts."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float = RATE):
+    def __init__(self, items: Sequence[tuple[int, str]], rate: float = RATE):
         import ahocorasick
 
         self.items = [(item, text, int(len(text) * rate)) for item, text in items]
@@ -93,9 +94,6 @@ class ItemSearch:
         return sorted((self.items[number][0], *found) for number, found in best.items())
 
 
-_SEARCHES: dict[int, ItemSearch] = {}
-
-
 def found_items(items: DataFrame, rate: float = RATE) -> list[Column]:
     """For each pass, a column with the items found in ``text``: array of (item_id, distance, place).
 
@@ -109,7 +107,7 @@ def found_items(items: DataFrame, rate: float = RATE) -> list[Column]:
     columns = []
     for k in range(passes):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
-        wanted = [(r["item_id"], text) for r in rows if len(text := plain(r["text"])) >= MIN_CHARACTERS]
+        wanted = tuple((r["item_id"], text) for r in rows if len(text := plain(r["text"])) >= MIN_CHARACTERS)
         columns.append(_search_column(spark.sparkContext.broadcast(wanted), rate))
     return columns
 
@@ -117,11 +115,7 @@ def found_items(items: DataFrame, rate: float = RATE) -> list[Column]:
 def _search_column(sent, rate: float) -> Column:
     @F.pandas_udf("array<struct<item_id: bigint, distance: int, place: int>>")
     def search(texts: pd.Series) -> pd.Series:
-        wanted = sent.value
-        if id(wanted) not in _SEARCHES:
-            _SEARCHES.clear()
-            _SEARCHES[id(wanted)] = ItemSearch(wanted, rate)
-        find = _SEARCHES[id(wanted)].find
+        find = worker_code.remembered(ItemSearch, sent.value, rate).find
         found = ([dict(zip(("item_id", "distance", "place"), f, strict=True)) for f in find(plain(t))] if t else [] for t in texts)
         return pd.Series(list(found), dtype=object)
 

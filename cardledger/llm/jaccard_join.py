@@ -54,6 +54,7 @@ def shingle_counts(docs: DataFrame, words: int = shingles.SHINGLE_WORDS) -> Data
     worker_code.ship(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_code.forget()
         for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = list(shingles.shingle_sets(batch["text"], words))
             columns = [
@@ -79,6 +80,7 @@ def _shared_shingles(docs: DataFrame, total: int, words: int) -> DataFrame:
     names = ["part", "tokens", "owners", "counts"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_code.forget()
         for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = {int(set_id(s)): s[: np.searchsorted(s, _BOUND)] for s in shingles.shingle_sets(batch["text"], words) if len(s)}
             if not sets:
@@ -147,6 +149,7 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     """set_id, n, tokens and bitmap of each text's shingles."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_code.forget()
         for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
             sets = [s for s in shingles.shingle_sets(batch["text"], words) if len(s)]
             columns = [

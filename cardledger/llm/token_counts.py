@@ -105,17 +105,6 @@ class MergeCounter:
         return done
 
 
-_COUNTERS: dict[int, MergeCounter] = {}
-
-
-def counter_of(spec: str) -> MergeCounter:
-    """One counter for each vocabulary and Python worker, so that later tasks find its parts."""
-    key = hash(spec)
-    if key not in _COUNTERS:
-        _COUNTERS[key] = MergeCounter(spec)
-    return _COUNTERS[key]
-
-
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """Column with the number of tokens of ``text``; a null or empty text has none.
 
@@ -127,7 +116,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
     @F.pandas_udf("bigint")
     def count(texts: pd.Series) -> pd.Series:
-        return texts.map(counter_of(spec.value).count, na_action=None).astype("int64")
+        return texts.map(worker_code.remembered(MergeCounter, spec.value).count, na_action=None).astype("int64")
 
     return count(text)
 

@@ -30,24 +30,18 @@ SHARD_SCHEMA = (
     "level_sizes array<bigint>, level_bits binary, fingerprints binary, places binary"
 )
 
-_ENCODERS: dict[int, SpacedParts] = {}
-
-
 def encoder_of(spec: str) -> SpacedParts:
-    """Ids of text parts as uint32 bytes; one encoder for each vocabulary and Python worker."""
-    key = hash(spec)
-    if key not in _ENCODERS:
-        from tokenizers import Tokenizer
+    """Ids of text parts as uint32 bytes, by the tokenizer with this JSON description."""
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(spec)
+    tokenizer = Tokenizer.from_str(spec)
 
-        def encode(part: str) -> bytes:
-            # The batch call leaves out the offsets, which cost more than the ids.
-            ids = tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+    def encode(part: str) -> bytes:
+        # The batch call leaves out the offsets, which cost more than the ids.
+        ids = tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-        _ENCODERS[key] = SpacedParts(encode)
-    return _ENCODERS[key]
+    return SpacedParts(encode)
 
 
 def _shard(partition: int, shard: int, before: int, doc_ids: list, ids: list[bytes], id_bytes: int) -> dict:
@@ -92,7 +86,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = encoder_of(spec.value), TaskContext.get().partitionId()
+        encoder, partition = worker_code.remembered(encoder_of, spec.value), TaskContext.get().partitionId()
         doc_ids, ids, size, shard, before = [], [], 0, 0, 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

@@ -1,14 +1,35 @@
-"""Makes this package importable in the Python workers of every executor."""
+"""What the Python workers of the executors share: this package's code, and one cache each."""
 
 from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 _SHIPPED: set[str] = set()
+_REMEMBERED: dict[tuple, object] = {}
+
+
+def remembered(make: Callable[..., T], *given) -> T:
+    """``make(*given)``, kept by this worker for later tasks until something else is asked for.
+
+    A worker outlives its tasks and serves every operator in turn, so it keeps one thing only.
+    """
+    key = (make, *given)
+    if key not in _REMEMBERED:
+        _REMEMBERED.clear()
+        _REMEMBERED[key] = make(*given)
+    return _REMEMBERED[key]
+
+
+def forget() -> None:
+    """Free what this worker has remembered, for operators that need the memory themselves."""
+    _REMEMBERED.clear()
 
 
 def ship(spark: SparkSession) -> None:
