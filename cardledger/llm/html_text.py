@@ -3,13 +3,15 @@
 Markup is stripped so that every block element leaves one line. Text lengths are summed
 over a sliding window of lines: the sum surges where the article begins and dives where it
 ends, and the lines between are its text. Elements that are not part of an article by their
-name or class (menus, adverts, forms, comments, ...) leave no lines at all.
+name or class (menus, adverts, forms, comments, ...) leave no lines, unless they wrap the
+article: layout elements are often named after a menu or sidebar beside it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +23,10 @@ from cardledger.llm import worker_code
 WINDOW, SURGE = 3, 80
 #: A further stretch of text is kept if it has this part of the longest one's characters.
 SECOND = 0.3
+#: Article elements with a smaller part of the characters of a text beside them are teasers.
+TEASER = 0.1
+#: Elements nested deeper than this count as siblings, as in browsers.
+DEPTH = 512
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -33,10 +39,18 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that an opening block element ends.
-_OPEN_ENDED = frozenset("p li dt dd option td th tr".split())
+_TABLE = frozenset("table thead tbody tfoot tr td th caption".split())
+_CELLS = frozenset("td th caption".split())
+#: For elements whose end tag may be missing: what they end, and what that must not be outside of.
+_SIBLINGS = {
+    name: (frozenset(ends.split()), frozenset(lists.split()))
+    for names, ends, lists in (("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("td th", "td th", "tr table"), ("tr", "tr", "table"))
+    for name in names.split()
+}
 _ARTICLE = frozenset(("article", "main"))
 _NOT_TEXT = frozenset("head title nav footer aside form menu dialog button select datalist object audio video canvas".split())
+#: Those of them that can't even wrap an article.
+_NEVER_TEXT = frozenset("title button select datalist object audio video canvas".split())
 #: Words of a class, id or role that mark something other than the article.
 _NOT_TEXT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -57,61 +71,152 @@ def _apart(name: str, attributes: str, in_article: bool) -> bool:
     return not marks.isdisjoint(_NOT_TEXT_WORDS) or "header" in marks and not in_article
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text, characters outside links, and whether it is inside an article element, of every block."""
-    found: list[tuple[str, int, bool]] = []
-    parts: list[tuple[str, bool]] = []
-    skipped, depth, articles, links, end = "", 0, 0, 0, 0
-
-    def close_line() -> None:
-        text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
-        if text:
-            linked = sum(len(p.strip()) for p, link in parts if link)
-            found.append((text, max(0, len(text) - linked), articles > 0))
-        parts.clear()
-
+class _Element:
+    """An open or closed element that has lines of its own or may be set apart."""
+
+    __slots__ = ("apart", "article", "depth", "holds_article", "in_articles", "inner", "name", "parent", "plain", "text")
+
+    def __init__(self, name: str, parent: _Element | None, apart: bool):
+        self.name, self.parent, self.apart = name, parent, apart
+        self.depth: int = parent.depth + 1 if parent else 0
+        #: The outermost article element around it, itself included.
+        self.article: _Element | None = parent.article if parent and parent.article else self if name in _ARTICLE else None
+        self.holds_article = False
+        #: Characters in it, those outside links, and of these the ones in elements and in article elements within it.
+        self.text = self.plain = self.inner = self.in_articles = 0
+
+    def around(self) -> Iterator[_Element]:
+        """The element and all that it is in, from the inside out."""
+        at: _Element | None = self
+        while at:
+            yield at
+            at = at.parent
+
+
+def _opened(top: _Element, name: str) -> _Element:
+    """The element that a new block element called ``name`` is in, given the innermost open one."""
+    if name == "body":
+        while top.parent:
+            top = top.parent
+        return top
+    while top.parent and (top.name == "p" or top.name in _INLINE):
+        top = top.parent
+    if name in _SIBLINGS:
+        ends, lists = _SIBLINGS[name]
+        for at in top.around():
+            if at.name in ends and at.parent:
+                return at.parent
+            if at.name in lists:
+                break
+    return top
+
+
+def _closed(top: _Element, name: str) -> _Element:
+    """The innermost open element after the end tag ``name``, which may belong to none."""
+    for at in top.around():
+        if at.name == name and at.parent:
+            return at.parent
+        if at.name in _CELLS and name not in _TABLE:
+            break
+    return top
+
+
+def _parts(page: str) -> tuple[list[tuple[str, bool, _Element] | None], list[_Element]]:
+    """Pieces of text with whether they are links and what they are in, None between lines; and all elements."""
+    root = top = _Element("", None, False)
+    parts: list[tuple[str, bool, _Element] | None] = []
+    elements, link, end = [root], False, 0
     for tag in _MARKUP.finditer(page):
-        if not skipped and tag.start() > end:
-            parts.append((page[end : tag.start()], links > 0))
+        if tag.start() > end:
+            parts.append((page[end : tag.start()], link, top))
         end = tag.end()
         name, closing = (tag["name"] or "").lower(), tag["close"] == "/"
         if not name:
             continue
-        if skipped:
-            if name == skipped and not (skipped in _OPEN_ENDED and not closing):
-                depth += -1 if closing else 1
-            if depth == 0:
-                skipped = ""
-                continue
-            if not (skipped in _OPEN_ENDED and name not in _INLINE):
-                continue
-            skipped = ""
         if name == "br":
-            parts.append((" ", links > 0))
+            parts.append((" ", link, top))
         elif name == "a":
-            links = 0 if closing else 1
-        if name not in _INLINE:
-            close_line()
-            links = 0
-            if name in _ARTICLE:
-                articles = max(0, articles + (-1 if closing else 1))
-        if not closing and name not in _EMPTY and _apart(name, tag["attributes"], articles > 0):
-            skipped, depth = name, 1
-    if not skipped and end < len(page):
-        parts.append((page[end:], links > 0))
-    close_line()
+            link = not closing
+        inline = name in _INLINE
+        if not inline:
+            parts.append(None)
+            link = False
+        if closing:
+            top = _closed(top, name)
+        elif name not in _EMPTY:
+            parent = top if inline else _opened(top, name)
+            apart = _apart(name, tag["attributes"], parent.article is not None)
+            if parent.depth >= DEPTH and parent.parent:
+                parent = parent.parent
+            if apart or not inline:
+                top = _Element(name, parent, apart)
+                elements.append(top)
+    if end < len(page):
+        parts.append((page[end:], link, top))
+    return parts, elements
+
+
+def _left_out(parts: list[tuple[str, bool, _Element] | None], elements: list[_Element]) -> set[_Element]:
+    """Elements set apart that don't wrap the article: they hold neither its element nor most of the page's text."""
+    if not any(e.apart for e in elements):
+        return set()
+    for part in parts:
+        if part and (size := len(part[0].strip())):
+            part[2].text += size
+            part[2].plain += 0 if part[1] else size
+    # Elements stand before those in them.
+    for e in reversed(elements):
+        if e.parent:
+            e.parent.text += e.text
+            e.parent.plain += e.plain
+            e.parent.inner += e.plain
+            e.parent.in_articles += e.plain if e.article is e else e.in_articles
+    mains = [e for e in elements if e.name == "main"] or [max((e for e in elements if e.name == "article"), key=lambda e: e.text, default=None)]
+    for e in mains:
+        for at in e.around() if e else ():
+            at.holds_article = True
+    out = set()
+    for e in elements:
+        if not e.apart or e.holds_article and e.name not in _NEVER_TEXT:
+            continue
+        beside = e.article.plain - e.plain if e.article else elements[0].in_articles - e.in_articles
+        if e.name in _NOT_TEXT - {"form"} or 2 * e.inner <= elements[0].plain or beside >= TEASER * e.plain:
+            out.add(e)
+    return out
+
+
+def lines(page: str) -> list[tuple[str, int, _Element]]:
+    """Text, characters outside links, and the element of every block that may belong to the article."""
+    parts, elements = _parts(page)
+    out = _left_out(parts, elements)
+    if out:
+        for e in elements:
+            if e.parent in out:
+                out.add(e)
+    found: list[tuple[str, int, _Element]] = []
+    line: list[tuple[str, bool, _Element]] = []
+    for part in (*parts, None):
+        if part:
+            if part[2] not in out:
+                line.append(part)
+        elif line:
+            text = " ".join(html.unescape("".join(p for p, _, _ in line)).split())
+            if text:
+                found.append((text, max(0, len(text) - sum(len(p.strip()) for p, link, _ in line if link)), line[0][2]))
+            line = []
     return found
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if there is none."""
     found = lines(page or "")
-    if any(inside for _, _, inside in found):
+    inside_article = any(e.article for _, _, e in found)
+    if inside_article:
         # The page says where its article is, so every line of it counts, however short.
-        found = [(text, len(text), True) for text, _, inside in found if inside]
+        found = [(text, len(text), e) for text, _, e in found if e.article]
     weights = [plain for _, plain, _ in found]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    surge = min(SURGE, max(sums, default=0)) if not (found and found[0][2]) else 1
+    surge = min(SURGE, max(sums, default=0)) if not inside_article else 1
     stretches, start, last = [], None, 0
     for i, weight in enumerate(weights):
         if start is None:

@@ -31,6 +31,19 @@ def test_surge_and_dive_without_an_article_element():
     assert html_text.main_text(page) == "\n".join(["Headline", LONG.strip(), "Short.", (LONG * 3).strip()])
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        "<div class=content-sidebar-wrap><main>{}</main><div class=sidebar>side</div></div>",
+        "<div class='page no-sidebar'><div>{}</div></div>",
+        "<form action=/page.aspx><div class=menu-open><article>{}</article></div></form>",
+        "<div id=has-comments><article>{}</article><div id=comments><div>" + LONG * 4 + "</div></div></div>",
+    ],
+)
+def test_wrappers_named_after_something_else_keep_the_article(wrapped):
+    assert html_text.main_text(wrapped.format(f"<p>{LONG}</p><p>{LONG}</p>")) == f"{LONG.strip()}\n{LONG.strip()}"
+
+
 def test_table(spark):
     rows = [(1, "u", "<article><p>Añb 😀</p></article>", "x"), (1, "u", "<article><p>Añb 😀</p></article>", "x"), (None, None, None, None), (2, "v", f"<p>{LONG * 3000}</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
