@@ -10,7 +10,9 @@ article: layout elements are often named after a menu or sidebar beside it.
 from __future__ import annotations
 
 import html
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +23,7 @@ from cardledger.llm import worker_code
 
 #: Lines in the sliding window, and the characters in it that make a surge.
 WINDOW, SURGE = 3, 80
-#: A further stretch of text is kept if it has this part of the longest one's characters.
+#: A stretch of text apart from the article is kept if it has this part of the longest one's characters.
 SECOND = 0.3
 #: Article elements with a smaller part of the characters of a text beside them are teasers.
 TEASER = 0.1
@@ -57,33 +59,44 @@ _NOT_TEXT_WORDS = frozenset(
     "discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Those for readers' own texts, which can be longer than the article.
+_READERS_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 _MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _words(attributes: str) -> set[str]:
+    """Lower-case words of the class, id and role."""
+    return {w.lower() for values in _MARKS.findall(attributes) for w in _WORD.findall(" ".join(values))}
+
+
 def _apart(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds something other than the article."""
     if name in _NOT_TEXT or name == "header" and not in_article:
         return True
     if "=" not in attributes or name in ("html", "body", *_ARTICLE):
         return False
-    marks = {w.lower() for values in _MARKS.findall(attributes) for w in _WORD.findall(" ".join(values))}
+    marks = _words(attributes)
     return not marks.isdisjoint(_NOT_TEXT_WORDS) or "header" in marks and not in_article
 
 
 class _Element:
     """An open or closed element that has lines of its own or may be set apart."""
 
-    __slots__ = ("apart", "article", "depth", "holds_article", "in_articles", "inner", "name", "parent", "plain", "text")
+    __slots__ = ("apart", "article", "clear", "depth", "holds_article", "in_articles", "inner", "kind", "name", "parent", "plain", "text")
 
-    def __init__(self, name: str, parent: _Element | None, apart: bool):
+    def __init__(self, name: str, parent: _Element | None, apart: bool, attributes: str = ""):
         self.name, self.parent, self.apart = name, parent, apart
+        #: Parts of one text have the same name and attributes.
+        self.kind = (name, attributes)
         self.depth: int = parent.depth + 1 if parent else 0
         #: The outermost article element around it, itself included.
         self.article: _Element | None = parent.article if parent and parent.article else self if name in _ARTICLE else None
         self.holds_article = False
         #: Characters in it, those outside links, and of these the ones in elements and in article elements within it.
         self.text = self.plain = self.inner = self.in_articles = 0
+        #: Those outside links and outside elements within it that are set apart.
+        self.clear = 0
 
     def around(self) -> Iterator[_Element]:
         """The element and all that it is in, from the inside out."""
@@ -149,7 +162,7 @@ def _parts(page: str) -> tuple[list[tuple[str, bool, _Element] | None], list[_El
             if parent.depth >= DEPTH and parent.parent:
                 parent = parent.parent
             if apart or not inline:
-                top = _Element(name, parent, apart)
+                top = _Element(name, parent, apart, tag["attributes"])
                 elements.append(top)
     if end < len(page):
         parts.append((page[end:], link, top))
@@ -164,14 +177,17 @@ def _left_out(parts: list[tuple[str, bool, _Element] | None], elements: list[_El
         if part and (size := len(part[0].strip())):
             part[2].text += size
             part[2].plain += 0 if part[1] else size
+            part[2].clear += 0 if part[1] else size
     # Elements stand before those in them.
     for e in reversed(elements):
         if e.parent:
             e.parent.text += e.text
             e.parent.plain += e.plain
             e.parent.inner += e.plain
+            e.parent.clear += 0 if e.apart else e.clear
             e.parent.in_articles += e.plain if e.article is e else e.in_articles
-    mains = [e for e in elements if e.name == "main"] or [max((e for e in elements if e.name == "article"), key=lambda e: e.text, default=None)]
+    posts = (e for e in elements if e.name == "article" and _READERS_WORDS.isdisjoint(_words(e.kind[1])))
+    mains = [e for e in elements if e.name == "main"] or [max(posts, key=lambda e: e.text, default=None)]
     for e in mains:
         for at in e.around() if e else ():
             at.holds_article = True
@@ -180,6 +196,10 @@ def _left_out(parts: list[tuple[str, bool, _Element] | None], elements: list[_El
         if not e.apart or e.holds_article and e.name not in _NEVER_TEXT:
             continue
         beside = e.article.plain - e.plain if e.article else elements[0].in_articles - e.in_articles
+        if not _READERS_WORDS.isdisjoint(_words(e.kind[1])):
+            region = next((at for at in e.around() if at is not e and at.apart), elements[0])
+            if region.clear >= SURGE:
+                out.add(e)
         if e.name in _NOT_TEXT - {"form"} or 2 * e.inner <= elements[0].plain or beside >= TEASER * e.plain:
             out.add(e)
     return out
@@ -207,30 +227,50 @@ def lines(page: str) -> list[tuple[str, int, _Element]]:
     return found
 
 
+def _stretches(found: list[tuple[str, int, _Element]]) -> list[tuple[int, int]]:
+    """First line and end of every stretch between a surge and a dive; the borders of article elements end one, too."""
+    borders = [0, *(i for i in range(1, len(found)) if found[i][2].article is not found[i - 1][2].article), len(found)]
+    sums = [sum(plain for _, plain, _ in found[i : min(i + WINDOW, b)]) for a, b in itertools.pairwise(borders) for i in range(a, b)]
+    surge = SURGE if any(e.article for _, _, e in found) else min(SURGE, max(sums, default=0))
+    stretches = []
+    for a, b in itertools.pairwise(borders):
+        start, last = None, a
+        for i in range(a, b):
+            if start is None:
+                if found[i][1] and sums[i] >= surge:
+                    start = i
+            elif not sums[i]:
+                stretches.append((start, last + 1))
+                start = None
+            if found[i][1]:
+                last = i
+        if start is not None:
+            stretches.append((start, last + 1))
+    return stretches
+
+
 def main_text(page: str | None) -> str:
-    """The article's blocks, one per line; empty if there is none."""
+    """The article's blocks, one per line; empty if there is none.
+
+    Article elements mark its borders if one of them holds more text than any stretch beside
+    them. Otherwise it is made of the longest stretches.
+    """
     found = lines(page or "")
-    inside_article = any(e.article for _, _, e in found)
-    if inside_article:
-        # The page says where its article is, so every line of it counts, however short.
-        found = [(text, len(text), e) for text, _, e in found if e.article]
-    weights = [plain for _, plain, _ in found]
-    sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    surge = min(SURGE, max(sums, default=0)) if not inside_article else 1
-    stretches, start, last = [], None, 0
-    for i, weight in enumerate(weights):
-        if start is None:
-            if weight and sums[i] >= surge:
-                start = i
-        elif not sums[i]:
-            stretches.append((start, last + 1))
-            start = None
-        if weight:
-            last = i
-    if start is not None:
-        stretches.append((start, last + 1))
-    longest = max((sum(weights[a:b]) for a, b in stretches), default=0)
-    return "\n".join(text for a, b in stretches if sum(weights[a:b]) >= SECOND * longest for text, _, _ in found[a:b])
+    stretches = _stretches(found)
+    articles: Counter[_Element] = Counter()
+    for text, _, e in found:
+        if e.article:
+            articles[e.article] += len(text)
+    largest = max(articles.values(), default=0)
+    sizes = {(a, b): sum(plain for _, plain, _ in found[a:b]) for a, b in stretches if not found[a][2].article}
+    longest = max(sizes, key=sizes.__getitem__, default=None)
+    if longest is None or sizes[longest] <= largest:
+        return "\n".join(text for text, _, e in found if e.article)
+    kept: set[int] = set()
+    for (a, b), size in sizes.items():
+        if size >= SECOND * sizes[longest]:
+            kept.update(range(a, b))
+    return "\n".join(text for i, (text, _, e) in enumerate(found) if i in kept or e.article and articles[e.article] >= TEASER * sizes[longest])
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -44,6 +44,19 @@ def test_wrappers_named_after_something_else_keep_the_article(wrapped):
     assert html_text.main_text(wrapped.format(f"<p>{LONG}</p><p>{LONG}</p>")) == f"{LONG.strip()}\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("article", ["<article><p>{}</p></article>", "<div class=post><p>{}</p></div>"])
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><div class=has-sidebar>{}</div></body>"])
+def test_comments_longer_than_the_article_are_left_out(article, around):
+    comments = f"<div id=comments><article class=comment-body><p>{LONG * 20}</p></article><div><p>{LONG * 20}</p></div></div>"
+    assert html_text.main_text(around.format(article.format(LONG * 2) + comments)) == (LONG * 2).strip()
+
+
+def test_teasers_in_article_elements_do_not_replace_the_text():
+    cards = "".join(f"<article><a href=/{i}>Story {i}</a><p>Read on.</p></article>" for i in range(5))
+    page = f"<body><div class=text><p>{LONG * 5}</p><p>{LONG}</p></div><div class=more>{cards}</div></body>"
+    assert html_text.main_text(page) == f"{(LONG * 5).strip()}\n{LONG.strip()}"
+
+
 def test_table(spark):
     rows = [(1, "u", "<article><p>Añb 😀</p></article>", "x"), (1, "u", "<article><p>Añb 😀</p></article>", "x"), (None, None, None, None), (2, "v", f"<p>{LONG * 3000}</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
