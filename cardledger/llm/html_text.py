@@ -50,6 +50,8 @@ _SIBLINGS = {
     for name in names.split()
 }
 _ARTICLE = frozenset(("article", "main"))
+#: Elements that are parts of a text rather than around all of it.
+_WITHIN_TEXT = frozenset("section p blockquote ul ol li dl dt dd figure details pre table thead tbody tfoot tr hgroup header".split())
 _NOT_TEXT = frozenset("head title nav footer aside form menu dialog button select datalist object audio video canvas".split())
 #: Those of them that can't even wrap an article.
 _NEVER_TEXT = frozenset("title button select datalist object audio video canvas".split())
@@ -249,11 +251,23 @@ def _stretches(found: list[tuple[str, int, _Element]]) -> list[tuple[int, int]]:
     return stretches
 
 
+def _home(part: list[tuple[str, int, _Element]]) -> _Element:
+    """The element whose blocks have most of a stretch's text, as a whole article could lie in it."""
+    sizes: Counter[_Element] = Counter()
+    for _, plain, e in part:
+        at = e.parent or e
+        while at.parent and (at.name in _WITHIN_TEXT or at.name in _INLINE):
+            at = at.parent
+        sizes[at] += plain
+    return max(sizes, key=sizes.__getitem__)
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if there is none.
 
     Article elements mark its borders if one of them holds more text than any stretch beside
-    them. Otherwise it is made of the longest stretches.
+    them. Otherwise it goes from the first surge to the last dive in the parent element of the
+    longest stretch.
     """
     found = lines(page or "")
     stretches = _stretches(found)
@@ -266,7 +280,13 @@ def main_text(page: str | None) -> str:
     longest = max(sizes, key=sizes.__getitem__, default=None)
     if longest is None or sizes[longest] <= largest:
         return "\n".join(text for text, _, e in found if e.article)
-    kept: set[int] = set()
+    homes = {(a, b): _home(found[a:b]) for a, b in sizes}
+    home = homes[longest]
+    if any(h is not home and h.parent is home.parent and h.kind == home.kind for h in homes.values()) and home.parent:
+        # The article's parts have an element each.
+        home = home.parent
+    inside = [s for s, h in homes.items() if home in h.around()]
+    kept = set(range(min(a for a, _ in inside), max(b for _, b in inside)))
     for (a, b), size in sizes.items():
         if size >= SECOND * sizes[longest]:
             kept.update(range(a, b))

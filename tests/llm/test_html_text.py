@@ -57,6 +57,14 @@ def test_teasers_in_article_elements_do_not_replace_the_text():
     assert html_text.main_text(page) == f"{(LONG * 5).strip()}\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("part", ["{}", "<p>{}</p>", "<section><p>{}</p></section>", "<div class=part><p>{}</p><p>End.</p></div>"])
+def test_lists_of_links_do_not_end_the_article(part):
+    links = "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(5))
+    page = f"<body><div>{part.format(LONG * 12)}<ul>{links}</ul>{part.format(LONG * 2)}</div><ul>{links}</ul></body>"
+    text = html_text.main_text(page).split("\n")
+    assert [x for x in text if x != "End."] == [(LONG * 12).strip(), *(f"Link {i}" for i in range(5)), (LONG * 2).strip()]
+
+
 def test_table(spark):
     rows = [(1, "u", "<article><p>Añb 😀</p></article>", "x"), (1, "u", "<article><p>Añb 😀</p></article>", "x"), (None, None, None, None), (2, "v", f"<p>{LONG * 3000}</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
