@@ -3,7 +3,8 @@
 An item of m characters may differ by ``rate`` * m edits. It is cut into one piece more than
 that, so at least one piece is unchanged wherever the item occurs. All pieces are looked up
 in one pass over a text, and around each hit the edit distance is computed by Myers'
-bit-parallel method. Letter case, punctuation and white space don't count.
+bit-parallel method. Letter case, punctuation and white space don't count. Short items
+must begin and end where words do.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from cardledger.llm import worker_code
 RATE = 0.06
 #: Characters of items searched for in one pass over the documents; more items take more passes.
 PASS_CHARACTERS = 4_000_000
-#: Items with fewer letters and digits say too little to be told from ordinary text.
+#: Items with fewer characters would also be found inside other words, so they are held against whole words.
 MIN_CHARACTERS = 24
 
 _APART = re.compile(r"[\W_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces, so a word may begin at any character.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str) -> str:
@@ -53,6 +56,27 @@ def distance_within(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _word_border(text: str, at: int) -> bool:
+    """Whether a word may begin or end before character ``at``."""
+    if at <= 0 or at >= len(text):
+        return at in (0, len(text))
+    return text[at - 1] == " " or text[at] == " " or _UNSPACED.search(text, at - 1, at + 1) is not None
+
+
+def _as_words(item: str, edits: int, text: str, start: int) -> tuple[int, int] | None:
+    """Least edit distance of ``item`` to whole words that begin about ``start``, and where they begin."""
+    # Characters that no text has keep both ends in place.
+    edge = "\0" * (edits + 1)
+    found = []
+    for begin in range(start - edits, start + edits + 1):
+        if _word_border(text, begin):
+            for end in range(max(begin, begin + len(item) - edits), begin + len(item) + edits + 1):
+                if _word_border(text, end):
+                    part = text[begin:end]
+                    found.append((0 if part == item else distance_within(edge + item + edge, edge + part + edge)[0] if edits else 1, begin))
+    return min((f for f in found if f[0] <= edits), default=None)
+
+
 class ItemSearch:
     """Finds items, given as (item_id, plain text), in plain texts."""
 
@@ -80,6 +104,10 @@ class ItemSearch:
             for number, offset in uses:
                 item, edits = self.items[number][1:]
                 start = last - length + 1 - offset
+                if len(item) < MIN_CHARACTERS:
+                    if best.get(number, (1, 0))[0] and (words := _as_words(item, edits, text, start)):
+                        best[number] = min(words, best.get(number, words))
+                    continue
                 # Hits of the same occurrence begin at most ``edits`` apart; each stretch is looked at once.
                 stretch = (number, start // (edits + 1))
                 if stretch in seen or best.get(number, (1, 0))[0] == 0:
@@ -97,8 +125,8 @@ class ItemSearch:
 def found_items(items: DataFrame, rate: float = RATE) -> list[Column]:
     """For each pass, a column with the items found in ``text``: array of (item_id, distance, place).
 
-    items: item_id and text; null texts and those under MIN_CHARACTERS are left out. A null
-    text contains nothing.
+    items: item_id and text; null texts and those without letters and digits are in no text. A
+    null text contains nothing.
     """
     spark = items.sparkSession
     worker_code.ship(spark)
@@ -107,7 +135,7 @@ def found_items(items: DataFrame, rate: float = RATE) -> list[Column]:
     columns = []
     for k in range(passes):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).distinct().collect()
-        wanted = tuple((r["item_id"], text) for r in rows if len(text := plain(r["text"])) >= MIN_CHARACTERS)
+        wanted = tuple((r["item_id"], text) for r in rows if (text := plain(r["text"])))
         columns.append(_search_column(spark.sparkContext.broadcast(wanted), rate))
     return columns
 

@@ -19,6 +19,14 @@ def edit_distance(item, text):
     return best
 
 
+def word_distance(item, text):
+    """Least distance of ``item`` to any run of whole words of ``text``."""
+    words = text.split()
+    runs = {" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)}
+    near = [run for run in runs if abs(len(run) - len(item)) <= 1]
+    return min((edit_distance(f"##{item}##", f"##{run}##") for run in near), default=len(item))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", min_size=1, max_size=90), st.text("abc", max_size=120))
 def test_distance_equals_the_full_table(item, text):
@@ -42,7 +50,7 @@ def test_finds_what_comparing_everything_finds(spark, monkeypatch):
     plain = decontamination.plain
     want = {
         (doc, item, d) for doc, text in rows for item, t in items
-        if t and len(plain(t)) >= decontamination.MIN_CHARACTERS and (d := edit_distance(plain(t), plain(text))) <= int(len(plain(t)) * decontamination.RATE)
+        if t and (d := (edit_distance if len(plain(t)) >= 24 else word_distance)(plain(t), plain(text))) <= int(len(plain(t)) * decontamination.RATE)
     }
     docs, table = documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")
     found = lambda: {(r["doc_id"], r["item_id"], r["distance"]) for r in decontamination.contaminations(docs, table).collect()}
@@ -53,6 +61,17 @@ def test_finds_what_comparing_everything_finds(spark, monkeypatch):
     assert clean == {doc for doc, _ in rows} - {doc for doc, _, _ in want}
 
 
+def test_short_items_are_found_as_whole_words():
+    items = ["who wrote hamlet", "name the largest ocean", "水的化学式是什么", "art"]
+    find = decontamination.ItemSearch(list(enumerate(items))).find
+    assert find("q who wrote hamlet a") == [(0, 0, 2)]
+    assert find("who wrote hamlets") == []
+    assert find("so name the largesst ocean now") == [(1, 1, 3)]
+    assert find("rename the largest oceanic") == []
+    assert find("请问水的化学式是什么呢") == [(2, 0, 2)]
+    assert find("party start") == [] and find("party art") == [(3, 0, 6)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     items = spark.createDataFrame([(1, None), (None, "x " * 40), (2, "")], "item_id bigint, text string")
