@@ -28,13 +28,21 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Documents without words are no copies of each other. Of rows that repeat a doc_id and its
     text one stays.
     """
-    groups = stored(jaccard_join.near_copies(docs), "near-copies")
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    kept = docs.join(broadcast_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated")), "repeated-documents")
+    row = F.xxhash64("doc_id", "text")
+    # Rows are told apart by their hash, since a doc_id may stand on several texts.
+    groups = stored(jaccard_join.near_copies(docs.select(row.alias("doc_id"), "text")), "near-copies")
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    linked = groups.where(F.col("row") != F.col("group"))
+    members = stored(linked.unionByName(linked.select(F.col("group").alias("row"), "group")).distinct(), "copied-rows")
+    named = docs.select("doc_id", row.alias("row")).join(broadcast_if_small(members), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    stays = named.groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    copies = stored(members.join(stays, "row", "left_anti").select(F.col("row").alias("copy")), "copies")
+    kept = docs.join(broadcast_if_small(copies), row == F.col("copy"), "left_anti")
+    repeated = stored(groups.groupBy("row").count().where("count > 1").select(F.col("row").alias("repeated")), "repeated-documents")
     if repeated.isEmpty():
         return kept
-    several = F.col("doc_id").eqNullSafe(F.col("repeated"))
+    several = row == F.col("repeated")
     once = kept.join(repeated, several, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, several, "left_anti").unionByName(once)
 

@@ -38,3 +38,12 @@ def test_odd_rows(spark, tmp_dir):
 def test_one_of_repeated_rows_stays(spark, tmp_dir):
     docs = documents(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (None, "a b c d e f"), (3, None), (3, None), (4, "")])
     assert sorted((r["doc_id"], r["text"]) for r in corpus_pipeline.keep_distinct(spark, docs, tmp_dir).collect()) == [(1, "a b c d e f"), (3, None), (4, "")]
+
+
+def test_copies_are_removed_by_row(spark, tmp_dir):
+    rows = [
+        (3, "a b c d e f"), (5, "a b c d e f"), (5, "g h i j k l"), (9, "g h i j k l"), (None, "a b c d e f"), (None, "m n o p q r"),
+        (7, "s t u v w x y z 1 2 3 4 5 6 7 8 9"), (7, "s t u v w x y z 1 2 3 4 5 6 7 8 9 10"),
+    ]
+    kept = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.keep_distinct(spark, documents(spark, rows), tmp_dir).collect()]
+    assert sorted(kept, key=str) == [(3, "a"), (5, "g"), (7, "s"), (None, "m")]
