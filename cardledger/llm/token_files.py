@@ -106,12 +106,20 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
 
 def _documents_of(row: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
-    """doc_id, place of the first id in the shard, and ids of each document of a shard."""
-    payload = np.frombuffer(row["payload"], dtype=f"<u{row['id_bytes']}")
-    start = 0
-    for doc, end in zip(row["doc_ids"], row["ends"], strict=True):
-        yield doc, start, payload[start:end]
-        start = end
+    """doc_id, place of the first id in the shard, and ids of each document of a shard, found through its index."""
+    payload, ends = np.frombuffer(row["payload"], dtype=f"<u{row['id_bytes']}"), [0, *row["ends"]]
+    known = [doc for doc in row["doc_ids"] if doc is not None]
+    keys, times = np.unique(np.array(known, dtype=np.int64), return_counts=True)
+    hashed = keys.view(np.uint64)
+    slots = perfect_hash.all_slots(np.array(row["level_sizes"], dtype=np.int64), np.frombuffer(row["level_bits"], dtype=np.uint8), hashed)
+    if (np.frombuffer(row["fingerprints"], dtype="<u4")[slots] != perfect_hash.fingerprints(hashed)).any():
+        raise ValueError(f"the index of shard {row['shard']} of partition {row['partition']} doesn't fit its documents")
+    places = np.frombuffer(row["places"], dtype="<u4")[slots]
+    # Documents without a key come first, and those that repeat one follow its first.
+    found = [(None, 0, len(row["doc_ids"]) - len(known)), *zip(keys.tolist(), places.tolist(), times.tolist(), strict=True)]
+    for doc, place, n in found:
+        for at in range(place, place + n):
+            yield doc, ends[at], payload[ends[at] : ends[at + 1]]
 
 
 def token_file_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +146,8 @@ def token_file_documents(spark: SparkSession, path: str) -> DataFrame:
     # One row for each partition of the write: few, however many documents there are.
     sums = shards.groupBy("partition").agg(F.sum("n_ids").alias("n"))
     bases = sums.select("partition", (F.sum("n").over(Window.orderBy("partition")) - F.col("n")).alias("base"))
-    payloads = shards.select("partition", "before", "id_bytes", "doc_ids", "ends", "payload")
+    index = ["level_sizes", "level_bits", "fingerprints", "places"]
+    payloads = shards.select("partition", "shard", "before", "id_bytes", "doc_ids", "ends", "payload", *index)
     found = payloads.mapInArrow(read, ", ".join(f"{name} bigint" for name in names))
     return found.join(F.broadcast(bases), "partition").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -82,6 +82,16 @@ def test_token_files_of_odd_rows(spark, tokenizer_file, tmp_dir):
     assert token_files.token_file_documents(spark, f"{tmp_dir}/none").collect() == []
 
 
+def test_documents_are_found_through_the_index():
+    ids = [np.array(x, dtype="<u4").tobytes() for x in ([1, 0], [2, 3, 0], [0], [4, 0])]
+    row = token_files._shard(0, 0, 0, [None, -3, -3, 9], ids, 2)
+    found = [(doc, start, list(x)) for doc, start, x in token_files._documents_of(row)]
+    assert found == [(None, 0, [1, 0]), (-3, 2, [2, 3, 0]), (-3, 5, [0]), (9, 6, [4, 0])]
+    assert len(list(token_files._documents_of(token_files._shard(0, 0, 0, [None], ids[:1], 2)))) == 1
+    with pytest.raises(ValueError, match="index"):
+        list(token_files._documents_of(row | {"fingerprints": bytes(8)}))
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 700, 20_000])
 def test_perfect_hash_is_minimal(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64))
