@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import decontamination, html_text, jaccard_join, kd_sharding, language_id, quality_rules, source_mixing, token_counts, token_files
+from cardledger.llm import (
+    collocations,
+    decontamination,
+    html_text,
+    jaccard_join,
+    kd_sharding,
+    language_id,
+    quality_rules,
+    simhash,
+    source_mixing,
+    token_counts,
+    token_files,
+    whitening,
+)
 from cardledger.llm.tables import stored
 from cardledger.workspace import scratch_dir
 
@@ -74,3 +87,18 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-shards")
     token_files.write_token_shards(_table(spark, tables_dir, "documents"), path, _tokenizer())
     return token_files.token_file_documents(spark, path)
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most exclusively."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def group_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its group of documents with close ones."""
+    return simhash.fingerprint_groups(_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components of all distinct ones."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings"))

@@ -84,14 +84,9 @@ def portions(batch: pa.RecordBatch, most: int = 8 * CHUNK_BYTES) -> Iterator[pa.
         first = max(last, first + 1)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the index of its first word (one more at the end).
-
-    With ``fold``, A-Z count as a-z.
-    """
-    if not len(data):
-        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    solid = ~SPACES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first and the last byte of every word; ``spaces`` tells for each byte whether it parts words."""
+    solid = ~spaces[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -99,11 +94,26 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tup
     finishes = solid.copy()
     finishes[:-1] &= ~solid[1:]
     finishes[edges - 1] = solid[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
+    return np.flatnonzero(begins), np.flatnonzero(finishes)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of the bytes from each start to its end; with ``fold``, A-Z count as a-z."""
     up, down = _power_tables(len(data))
     sums = np.cumsum((_BYTE_VALUES[_LOWER] if fold else _BYTE_VALUES)[data] * up[: len(data)], dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return mix((sums[ends] - before) * down[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - before) * down[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (one more at the end).
+
+    With ``fold``, A-Z count as a-z.
+    """
+    if not len(data):
+        return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(data, starts, ends, fold), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
