@@ -60,3 +60,17 @@ def set_page(typed: DataFrame, set_code: str | None, page: int = 1, page_size: i
     leading = F.regexp_extract("number", "^([0-9]+)", 1).try_cast("decimal(38,0)")
     rows = typed.where(F.col("setCode") == F.lit(set_code)).select("uuid", *[c for c in typed.columns if c != "uuid"])
     return page_of(rows, page, page_size, before=[leading.asc_nulls_last(), F.col("number").asc_nulls_last()]).drop("uuid")
+
+
+def shop_links(cards: DataFrame) -> DataFrame:
+    """Where each printing is sold: uuid, shop, name and url, one row for every shop in purchaseUrls.
+
+    A cell that isn't one JSON object has no links, nor has a member whose value is no text or
+    empty.
+    """
+    # As the only element of an array, an object can't be followed by anything else.
+    cell = F.try_parse_json(F.concat(F.lit("["), F.col("purchaseUrls"), F.lit("]")))
+    links = F.when(F.try_variant_get(cell, "$[1]", "variant").isNull(), F.try_variant_get(cell, "$[0]", "map<string, variant>"))
+    found = cards.select("uuid", "name", F.explode(links).alias("shop", "link"))
+    texts = found.where(F.schema_of_variant("link") == "STRING").withColumn("url", F.try_variant_get("link", "$", "string"))
+    return texts.where("url <> ''").select("uuid", "shop", "name", "url").distinct()

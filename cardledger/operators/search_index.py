@@ -20,58 +20,49 @@ MAX_BROADCAST_NEEDLES = 1_000_000
 MAX_BROADCAST_CHARACTERS = 64_000_000
 
 
+def contained_needles(texts: DataFrame, needles: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with each needle of their group that they contain, as a column ``needle``.
+
+    ``texts`` has columns ``group`` and ``text`` (NULL contains nothing); ``needles`` has ``group``
+    and ``needle``. Matching is literal and exact on the given values (lower-case both sides
+    first for a case-insensitive match). The empty needle is in every text.
+
+    Two small jobs run first: the longest text, and the distinct needle lengths no longer than
+    it with their needle counts. Both are bounded by the longest text, whatever the number of
+    needles.
+    """
+    keys = ["group", "needle"]
+    held = texts.where(F.col("text").isNotNull())
+    distinct_needles = needles.select(*keys).where(F.col("needle").isNotNull()).distinct()
+    longest = held.agg(F.max(F.length("text"))).first()[0] or 0
+    by_length = (
+        distinct_needles.select(F.length("needle").alias("k")).where(F.col("k") <= longest).groupBy("k").count().collect()
+    )
+    lengths = F.array(*[F.lit(int(r["k"])) for r in by_length]).cast("array<int>")
+    text = F.col("text")
+    pieces = F.transform(
+        F.filter(lengths, lambda k: k <= F.length(text)),
+        lambda k: F.when(k == 0, F.array(F.lit(""))).otherwise(
+            F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: F.substring(text, i, k))
+        ),
+    )
+    # Exactly the needles counted: longer ones match nothing.
+    fitting = distinct_needles.where(F.length("needle") <= longest)
+    if sum(r["count"] for r in by_length) <= MAX_BROADCAST_NEEDLES and sum(r["count"] * r["k"] for r in by_length) <= MAX_BROADCAST_CHARACTERS:
+        fitting = F.broadcast(fitting)
+    return held.select("*", F.explode(F.array_distinct(F.flatten(pieces))).alias("needle")).join(fitting, keys, "left_semi")
+
+
 def substring_match_counts(texts: DataFrame, needles: DataFrame) -> DataFrame:
     """For each needle, the total weight of texts of its group containing it.
 
     ``texts`` has columns ``group``, ``text`` (NULL never matches) and
     ``weight``; ``needles`` has ``group`` and ``needle``. A needle is only
     matched against texts of its own group, so several searches (say, names
-    and artists) run in one pass. Matching is literal and exact on the given
-    values (lower-case both sides first for a case-insensitive match).
-    Output: group, needle, n (0 when nothing matches; the empty needle
-    matches every non-NULL text of its group).
-
-    Two small jobs run first: the longest text, and the distinct needle
-    lengths no longer than it with their needle counts. Both are bounded by
-    the longest text, whatever the number of needles.
+    and artists) run in one pass. Output: group, needle, n (0 when nothing matches).
     """
     keys = ["group", "needle"]
+    weighted = texts.where(F.col("text").isNotNull()).groupBy("group", "text").agg(F.sum("weight").alias("weight"))
+    counts = contained_needles(weighted, needles).groupBy(*keys).agg(F.sum("weight").alias("n"))
     distinct_needles = needles.select(*keys).where(F.col("needle").isNotNull()).distinct()
-    weighted = (
-        texts.where(F.col("text").isNotNull()).groupBy("group", "text").agg(F.sum("weight").alias("weight"))
-    )
-    longest = weighted.agg(F.max(F.length("text"))).first()[0] or 0
-    by_length = (
-        distinct_needles.select(F.length("needle").alias("k"))
-        .where((F.col("k") > 0) & (F.col("k") <= longest))
-        .groupBy("k").count().collect()
-    )
-    lengths = sorted(r["k"] for r in by_length)
-    candidates = sum(r["count"] for r in by_length)
-    characters = sum(r["count"] * r["k"] for r in by_length)
-    totals = weighted.groupBy("group").agg(F.sum("weight").alias("n")).withColumn("needle", F.lit(""))
-    parts = [totals.select(*keys, "n")]
-    if lengths:
-        ks = F.array(*[F.lit(int(k)) for k in lengths])
-        text = F.col("text")
-        subs = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    F.filter(ks, lambda k: k <= F.length(text)),
-                    lambda k: F.transform(
-                        F.sequence(F.lit(1), F.length(text) - k + 1), lambda i: F.substring(text, i, k)
-                    ),
-                )
-            )
-        )
-        exploded = weighted.select("group", F.explode(subs).alias("needle"), "weight")
-        if candidates <= MAX_BROADCAST_NEEDLES and characters <= MAX_BROADCAST_CHARACTERS:
-            # Exactly the needles counted: longer ones match nothing.
-            fitting = distinct_needles.where(F.length("needle").between(1, longest))
-            exploded = exploded.join(F.broadcast(fitting), keys, "left_semi")
-        parts.append(exploded.groupBy(*keys).agg(F.sum("weight").alias("n")))
-    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (
-        distinct_needles.join(counts, keys, "left")
-        .select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-    )
+    return distinct_needles.join(counts, keys, "left").select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))

@@ -23,7 +23,9 @@ from cardledger.spec import CARD_SPEC, DatasetSpec
 
 # The old writer's options: header, '#' separator, '"' quotes, UTF-8 and
 # otherwise Spark's CSV defaults.
-LEGACY_TEXT_OPTIONS = {"header": "true", "sep": "#", "quote": '"', "encoding": "UTF-8"}
+LEGACY_TEXT_OPTIONS = {
+    "header": "true", "sep": "#", "quote": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 # Hive's text format writes and reads NULL as this text.
 HIVE_NULL = "\\N"
 
@@ -56,7 +58,10 @@ def legacy_cleanse(df: DataFrame, spec: DatasetSpec = CARD_SPEC) -> DataFrame:
 
 def write_legacy_text(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     """Write the legacy text (replacing earlier output), as the old job did in one file or
-    else in parallel, and read it back as text columns with the same options."""
+    else in parallel, and read it back as text columns with the same options. Values lose spaces,
+    tabs and line breaks at both ends; one left empty is NULL."""
+    blank = F.lit(" \t\n\r")
+    df = df.select(*(F.nullif(F.btrim(f"`{c}`", blank), F.lit("")).alias(c) for c in df.columns))
     (df.repartition(1) if single_file else df).write.format("csv").options(**LEGACY_TEXT_OPTIONS).mode("overwrite").save(path)
     schema = ", ".join(f"`{c}` string" for c in df.columns)
     return df.sparkSession.read.schema(schema).options(**LEGACY_TEXT_OPTIONS).option("multiLine", "true").csv(path)

@@ -16,7 +16,7 @@ from cardledger.functions.dates import partition_path
 from cardledger.plans.cleanse import cleanse_dated_rows, cleanse_snapshot
 from cardledger.sinks.catalog import attach_partition, attach_partitions, read_catalog, read_catalog_date, register_table
 from cardledger.sinks.files import write_curated
-from cardledger.sources.csv import CURATED_READ
+from cardledger.sources.csv import RAW_READ, RAW_WRITE
 from cardledger.sources.landings import Landing, collect_landings, landing_predicate
 from cardledger.spec import CARD_SPEC, DatasetSpec
 from cardledger.workspace import glob_directories
@@ -29,7 +29,7 @@ def ensure_catalog_table(
 ) -> None:
     """Create the table if it is absent. Text files (``csv``) hold lists as JSON text."""
     text = fmt == "csv"
-    options = {**CURATED_READ, "sep": SEPARATOR} if text else None
+    options = {**RAW_READ, "sep": SEPARATOR} if text else None
     register_table(spark, table, spec.catalog_schema(text), root, fmt, spec.partition_columns, spec.table_comment, replace, options)
 
 
@@ -45,7 +45,8 @@ def publish_partition(
     """Write one date's typed rows, register the table if needed, point the date's partition
     at them and return its rows as read back."""
     location = partition_path(_new_load(root), date)
-    write_curated(typed.drop(*spec.partition_columns), location, fmt, SEPARATOR)
+    # The raw dialect keeps every text apart from NULL, whatever it holds.
+    write_curated(typed.drop(*spec.partition_columns), location, fmt, SEPARATOR, dialect=RAW_WRITE)
     ensure_catalog_table(spark, table, root, spec, replace_table, fmt)
     attach_partition(spark, table, date, location)
     return read_catalog_date(spark, table, date)

@@ -41,12 +41,13 @@ def write_curated(
     fmt: str = "parquet",
     sep: str = "#",
     single_file: bool = False,
+    dialect: dict[str, str] = CURATED_WRITE,
 ) -> str:
     """Write curated rows to ``path`` in ``fmt``, replacing earlier content.
 
     The write is parallel unless ``single_file`` is asked for, which funnels
     the rows through one task after the upstream work ran in parallel. For
-    the text format (``csv``) lists are written as JSON text in the curated
+    the text format (``csv``) lists are written as JSON text, by default in the curated
     dialect that :func:`cardledger.sources.csv.scan_delimited` reads back.
     """
     out = df
@@ -56,7 +57,7 @@ def write_curated(
         out = out.repartition(1)
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CURATED_WRITE).option("sep", sep)
+        writer = writer.options(**dialect).option("sep", sep)
     writer.save(path)
     return path
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardledger.jobs import archives as archive_jobs
 from cardledger.jobs.cleaning import card_rows, serving_export_rows
 from cardledger.jobs.tables import backfill_snapshot_dates
+from cardledger.plans.archive_tables import load_archive_tables, read_archive_table, table_contents
 from cardledger.plans.folder import load_tarball_folder
 from cardledger.sinks.catalog import read_catalog_date
 from cardledger.sources.archives import (
@@ -194,3 +195,37 @@ def test_land_raw_snapshot_equals_archive_records(spark, sf001, tmp_dir):
         archive_jobs.snapshot_archives(spark, sf001, "2026-03-07"), "cards.csv", EXPORT_COLUMNS
     ).drop("archive_path")
     assert sorted(map(repr, landed.collect())) == sorted(map(repr, records.collect()))
+
+
+def test_every_csv_file_becomes_a_table(spark, sf001, tmp_dir):
+    day, next_day = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [
+        ("a", day, tarball({"export/cards.csv": b"id,name\n1,A\n\n1,A\n", "export/sets.csv": b"code\nS\n"})),
+        ("b", day, tarball({"export/cards.csv": b"name,extra\nB,x\nC,\n", "export/sets.csv": b"code\nS\n", "notes.txt": b"x"})),
+        ("c", next_day, tarball({"export/sets.csv": b"code\nS\n", "old/sets.csv": b"code\nT\n", "export/empty.csv": b""})),
+    ]
+    archives = spark.createDataFrame(rows, "archive_path string, snapshot_date date, content binary")
+    for _ in range(2):
+        assert load_archive_tables(spark, archives, tmp_dir) == ["cards", "sets"]
+        assert sorted(tuple(r) for r in table_contents(spark, tmp_dir).collect()) == [
+            ("cards", day, 4, 7, ["extra", "id", "name"]), ("sets", day, 1, 1, ["code"]), ("sets", next_day, 2, 2, ["code"]),
+        ]
+    cards = read_archive_table(spark, tmp_dir, "cards").select("id", "name", "extra").collect()
+    assert sorted(map(tuple, cards), key=str) == [("1", "A", None), ("1", "A", None), (None, "B", "x"), (None, "C", None)]
+    # A repeated load of one date replaces that date alone.
+    again = [("d", day, tarball({"export/sets.csv": b"code\nU\nV\n"}))]
+    load_archive_tables(spark, spark.createDataFrame(again, archives.schema), tmp_dir)
+    assert sorted((r.snapshot_date, r.code) for r in read_archive_table(spark, tmp_dir, "sets").collect()) == [(day, "U"), (day, "V"), (next_day, "S"), (next_day, "T")]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_curated_files_keep_any_text(spark, tmp_dir, fmt):
+    # Made-up names that text formats give a meaning of their own.
+    names = ["\\N", "null", '""', "#", " a ", "\\", "two\nlines", "\x01"]
+    records = [",".join('"' + names[i].replace('"', '""') + '"' if c == "name" else str(i) if c == "id" else "" for c in EXPORT_COLUMNS) for i in range(len(names))]
+    with open(f"{tmp_dir}/a.tar.gz", "wb") as out:
+        out.write(tarball({"export/cards.csv": "\n".join([",".join(EXPORT_COLUMNS), *records]).encode()}))
+    listed = spark.createDataFrame([("a.tar.gz", dt.date(2026, 3, 2), dt.datetime(2026, 3, 2))], "archive_path string, snapshot_date date, landed_at timestamp_ntz")
+    table = load_tarball_folder(spark, tmp_dir, listed, f"cards_text_{fmt}", f"{tmp_dir}/out", fmt)
+    assert [r["name"] for r in table.orderBy("id").collect()] == names
+    assert table.where("artist is not null").isEmpty()

@@ -5,7 +5,7 @@ import os
 import re
 
 from cardledger.jobs import files
-from cardledger.plans.legacy import HIVE_NULL, legacy_name
+from cardledger.plans.legacy import HIVE_NULL, legacy_name, write_legacy_text
 from cardledger.spec import CARD_SPEC
 
 
@@ -50,3 +50,8 @@ def test_legacy_file_is_one_file_with_a_header(spark, sf001, tmp_dir):
     assert len(parts) == 1
     first = open(parts[0], encoding="utf-8").readline().rstrip("\n")
     assert first.split("#")[7] == "flavortext"
+
+
+def test_only_blanks_are_trimmed(spark, tmp_dir):
+    rows = spark.createDataFrame([("1", " \t\x01a b\x01\r\n"), ("2", "\n \t"), ("3", "\u00a0"), ("4", None)], "id string, name string")
+    assert {r["id"]: r["name"] for r in write_legacy_text(rows, tmp_dir).collect()} == {"1": "\x01a b\x01", "2": None, "3": "\u00a0", "4": None}

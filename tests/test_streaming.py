@@ -1,5 +1,6 @@
 """Streaming jobs: restart from the checkpoint, late and repeated input."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cardledger.jobs.cleaning import card_rows
 from cardledger.jobs.requests import batch_api_lookups, lookup_catalog
 from cardledger.jobs.tables import backfill_snapshot_dates
-from cardledger.streaming import ingest
+from cardledger.streaming import ingest, overdue
 from cardledger.streaming import requests as answering
 
 
@@ -126,3 +127,25 @@ def test_a_batch_of_requests_is_deduplicated_once(spark, sf0001, tmp_dir):
     stream = ingest.landed_rows_stream(spark, f"{tmp_dir}/source", schema).dropDuplicates(["request_id"]).mapInPandas(count, schema)
     answering.start_answering(spark, stream, lookup_catalog(spark, sf0001), f"{tmp_dir}/answers", f"{tmp_dir}/checkpoint").awaitTermination()
     assert seen.value == answering.read_answers(spark, f"{tmp_dir}/answers").count()
+
+
+def test_overdue_dates_are_reported_once_and_corrected(spark, tmp_dir):
+    source, calendar, checkpoint = (os.path.join(tmp_dir, name) for name in ("source", "calendar", "checkpoint"))
+    day = [dt.date(2026, 3, d) for d in range(1, 8)]
+    noon = [dt.datetime(2026, 3, d, 12) for d in range(1, 8)]
+    landings = [(day[0], noon[0]), (day[3], noon[3]), (day[4], noon[5]), (day[1], noon[5]), (day[5], noon[5]), (day[1], noon[6])]
+    schema = "snapshot_date date, landed_at timestamp_ntz"
+    reports = []
+    for batch in (landings[:2], landings[2:5], landings[5:]):
+        # Each round starts the query anew, so it resumes from its checkpoint.
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        overdue.start_watching(ingest.landed_rows_stream(spark, source, schema), calendar, checkpoint).awaitTermination()
+        reports.append({r.snapshot_date: (r.status, r.reported_in) for r in overdue._calendar(spark, calendar).where("status <> 'on time'").collect()})
+    assert reports[0] == {day[1]: ("missing", 0), day[2]: ("missing", 0)}
+    assert reports[1] == {day[1]: ("late", 1), day[2]: ("missing", 0), day[4]: ("late", 1)} == reports[2]
+    assert sorted(tuple(r) for r in overdue.overdue_dates(spark, calendar).collect()) == [
+        (day[1], "late", noon[5]), (day[2], "missing", None), (day[4], "late", noon[5]),
+    ]
+    # A batch that runs again after a crash reports the same.
+    overdue.update_calendar(spark.createDataFrame(landings[2:5], schema), 1, calendar)
+    assert {r.snapshot_date: r.reported_in for r in overdue._calendar(spark, calendar, 2).where("status <> 'on time'").collect()} == {day[1]: 1, day[2]: 0, day[4]: 1}
