@@ -63,22 +63,26 @@ _NOT_TEXT_WORDS = frozenset(
 )
 #: Those for readers' own texts, which can be longer than the article.
 _READERS_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
-_MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_MARKS = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _words(attributes: str) -> set[str]:
+def _words(attributes: str, names: tuple[str, ...] = ("class", "id", "role")) -> set[str]:
     """Lower-case words of the class, id and role."""
-    return {w.lower() for values in _MARKS.findall(attributes) for w in _WORD.findall(" ".join(values))}
+    return {w.lower() for name, *values in _MARKS.findall(attributes) if name.lower() in names for w in _WORD.findall(" ".join(values))}
 
 
-def _apart(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
+def _apart(name: str, attributes: str, in_article: bool, by_id: bool = True) -> bool:
+    """Whether an element holds something other than the article; ``by_id`` if its id can tell so.
+
+    The ids of headings don't: they repeat the heading's words, so that links can lead there.
+    """
     if name in _NOT_TEXT or name == "header" and not in_article:
         return True
     if "=" not in attributes or name in ("html", "body", *_ARTICLE):
         return False
-    marks = _words(attributes)
+    marks = _words(attributes, ("class", "id", "role") if by_id and name not in _HEADINGS else ("class", "role"))
     return not marks.isdisjoint(_NOT_TEXT_WORDS) or "header" in marks and not in_article
 
 
@@ -171,10 +175,27 @@ def _parts(page: str) -> tuple[list[tuple[str, bool, _Element] | None], list[_El
     return parts, elements
 
 
+def _titled(parts: list[tuple[str, bool, _Element] | None]) -> set[_Element]:
+    """Elements set apart only for an id that repeats the words of their heading, as ids of sections do."""
+    titles: dict[_Element, list[str]] = {}
+    for part in parts:
+        heading = next((e for e in part[2].around() if e.name in _HEADINGS), None) if part else None
+        if heading and heading.parent and heading.parent.apart:
+            titles.setdefault(heading, []).append(part[0])
+    out = set()
+    for heading, words in titles.items():
+        e, title = heading.parent, {w.lower() for w in _WORD.findall(html.unescape(" ".join(words)))}
+        own = _words(e.kind[1], ("id",))
+        if own == title and own.isdisjoint(_READERS_WORDS) and not _apart(*e.kind, e.article is not None, by_id=False):
+            out.add(e)
+    return out
+
+
 def _left_out(parts: list[tuple[str, bool, _Element] | None], elements: list[_Element]) -> set[_Element]:
     """Elements set apart that don't wrap the article: they hold neither its element nor most of the page's text."""
     if not any(e.apart for e in elements):
         return set()
+    titled = _titled(parts)
     for part in parts:
         if part and (size := len(part[0].strip())):
             part[2].text += size
@@ -197,6 +218,8 @@ def _left_out(parts: list[tuple[str, bool, _Element] | None], elements: list[_El
     for e in elements:
         if not e.apart or e.holds_article and e.name not in _NEVER_TEXT:
             continue
+        if e in titled and e.plain >= max(SURGE, e.text / 2):
+            continue
         beside = e.article.plain - e.plain if e.article else elements[0].in_articles - e.in_articles
         if not _READERS_WORDS.isdisjoint(_words(e.kind[1])):
             region = next((at for at in e.around() if at is not e and at.apart), elements[0])
@@ -265,9 +288,9 @@ def _home(part: list[tuple[str, int, _Element]]) -> _Element:
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if there is none.
 
-    Article elements mark its borders if one of them holds more text than any stretch beside
-    them. Otherwise it goes from the first surge to the last dive in the parent element of the
-    longest stretch.
+    It lies where most text stands between surges and dives. If that is an article element, its
+    borders are the article's. Otherwise the article goes from the first surge to the last dive in
+    the parent element of the longest stretch.
     """
     found = lines(page or "")
     stretches = _stretches(found)
@@ -275,10 +298,16 @@ def main_text(page: str | None) -> str:
     for text, _, e in found:
         if e.article:
             articles[e.article] += len(text)
-    largest = max(articles.values(), default=0)
-    sizes = {(a, b): sum(plain for _, plain, _ in found[a:b]) for a, b in stretches if not found[a][2].article}
+    surged: Counter[_Element] = Counter()
+    sizes: dict[tuple[int, int], int] = {}
+    for a, b in stretches:
+        size = sum(plain for _, plain, _ in found[a:b])
+        if article := found[a][2].article:
+            surged[article] += size
+        else:
+            sizes[a, b] = size
     longest = max(sizes, key=sizes.__getitem__, default=None)
-    if longest is None or sizes[longest] <= largest:
+    if longest is None or sizes[longest] <= max(surged.values(), default=0):
         return "\n".join(text for text, _, e in found if e.article)
     homes = {(a, b): _home(found[a:b]) for a, b in sizes}
     home = homes[longest]

@@ -177,18 +177,18 @@ def _matching(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
 def _meetings(members: DataFrame, per_cent: int, best_only: bool) -> DataFrame:
     """Pairs of sets from different groups that meet at a shingle and that the trees can't rule out.
 
-    members: token, set_id, n, bits and component.
+    members: token, set_id, n, common, bits and component.
     """
     buckets = max(1, members.count() // _TASK_MEMBERS)
 
     def search(table: pa.Table) -> pa.Table:
-        tokens, sizes, groups, ids = (table[c].to_numpy() for c in ("token", "n", "component", "set_id"))
+        tokens, sizes, common, groups, ids = (table[c].to_numpy() for c in ("token", "n", "common", "component", "set_id"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
         order = np.argsort(tokens, kind="stable")
         cuts = np.flatnonzero(np.diff(tokens[order])) + 1
         found = [np.empty((2, 0), dtype=np.int64)]
         for at in np.split(order, cuts):
-            left, right, spare = signature_tree.candidates(sizes[at], bits[at], groups[at], per_cent)
+            left, right, spare = signature_tree.candidates(sizes[at], common[at], bits[at], groups[at], per_cent)
             if len(left):
                 chosen = signature_tree.best_of_each(left, right, spare) if best_only else slice(None)
                 found.append(np.sort(np.stack([ids[at[left[chosen]]], ids[at[right[chosen]]]]), axis=0))
@@ -210,6 +210,7 @@ def _matched_sets(sets: DataFrame, per_cent: int) -> DataFrame:
     leading = stored(
         ranked.where(needed > 0).select(
             "set_id",
+            F.size("shared").alias("common"),
             F.slice("shared.token", F.lit(1), needed).alias("leading"),
             F.slice(F.array_sort("shared.token"), 1, _SEEDS).alias("seeds"),
         ),
@@ -221,7 +222,7 @@ def _matched_sets(sets: DataFrame, per_cent: int) -> DataFrame:
     grouped = stored(components(_matching(first, sets, per_cent)), "components")
     for best_only in (True, False):
         held = leading.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-        held = held.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("leading").alias("token"))
+        held = held.select("set_id", "common", F.coalesce("component", "set_id").alias("component"), F.explode("leading").alias("token"))
         mixed = held.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
         members = stored(held.join(mixed, "token").join(sets.select("set_id", "n", "bits"), "set_id"), "meetings")
         links = _matching(_meetings(members, per_cent, best_only), sets, per_cent)
@@ -247,7 +248,8 @@ def near_copies(docs: DataFrame, per_cent: int = 75, words: int = shingles.SHING
     )
     open_ = sets.join(shared, "set_id", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("n_sampled") - lacking)
     wanted = broadcast_if_small(stored(open_.select(F.col("doc_id").alias("wanted")), "open-sets"))
-    full = stored(_full_sets(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), words), "shingle-sets")
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    full = stored(_full_sets(texts, words), "shingle-sets")
     grouped = _matched_sets(full, per_cent)
     labels = sets.join(grouped, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))

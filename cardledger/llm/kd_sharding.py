@@ -2,9 +2,10 @@
 
 The corpus is split at a weighted median along its widest dimension (text length, language
 or source), then each part along its own, until every part is one shard. So a shard holds
-documents that are alike in length, language and source. Equal texts have the same place in
-the tree and stay in one shard, unless there are so many of them that the shards would
-become uneven; only then are they spread.
+documents that are alike in length, language and source. Equal texts stay in one shard,
+unless they exceed a whole one. Texts that fill much of a shard with their copies are placed
+first, each where most room is left, and the tree divides the others by the room that
+remains.
 
 Medians are found by counting bytes in bins and counting the bin of the median again, finer
 each time. The driver sees bins and splits, never rows.
@@ -20,35 +21,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.numbering import numbered
-from cardledger.llm.tables import stored
+from cardledger.llm.tables import broadcast_if_small, stored
 
 DIMENSIONS = ("length", "language", "origin")
 #: A place along a dimension has a coarse part, which the width is measured by, and a tie-breaking hash.
 _COARSE, _FINE = 20, 40
 _BINS = 12
-#: Copies of a text are spread over parts of this size once they exceed this part of a shard.
-_TOGETHER = 1 / 20
+#: Texts whose copies exceed this part of a shard are placed before the tree is made.
+_HEAVY = 1 / 20
 #: A bin with less than this part of a shard is not counted again.
 _TOLERANCE = 1 / 400
 
 
 @dataclass
 class _Node:
-    """Part of the corpus that gets the shards from ``first`` on, ``shards`` of them."""
+    """Part of the corpus that gets the shards from ``first`` on, with ``room`` for so many bytes in each."""
 
     first: int
-    shards: int
+    room: list[float]
     splits: list[tuple[str, int, bool]] = field(default_factory=list)
 
+    @property
+    def left(self) -> float:
+        """The part of the bytes that the first half of the shards has room for."""
+        half = len(self.room) // 2
+        return sum(self.room[:half]) / sum(self.room) if any(self.room) else half / len(self.room)
+
     def holds(self) -> Column:
         tests = [(F.col(d) < cut) if below else (F.col(d) >= cut) for d, cut, below in self.splits]
         return reduce(Column.__and__, tests, F.lit(True))
 
     def halves(self, dimension: str, cut: int) -> tuple[_Node, _Node]:
-        left = self.shards // 2
+        half = len(self.room) // 2
         return (
-            _Node(self.first, left, [*self.splits, (dimension, cut, True)]),
-            _Node(self.first + left, self.shards - left, [*self.splits, (dimension, cut, False)]),
+            _Node(self.first, self.room[:half], [*self.splits, (dimension, cut, True)]),
+            _Node(self.first + half, self.room[half:], [*self.splits, (dimension, cut, False)]),
         )
 
 
@@ -58,16 +65,19 @@ def _choice(nodes: list[_Node], values: list) -> Column:
 
 
 def _cuts(units: DataFrame, nodes: list[_Node]) -> list[tuple[str, int]]:
-    """Widest dimension of each node, and the place along it that divides its bytes as its shards."""
-    inside = units.withColumn("node", _choice(nodes, list(range(len(nodes))))).where("node is not null")
+    """Widest dimension of each node, and the place along it that divides its bytes as its shards' room."""
+    # Stored, since every pass over the bins would work out the nodes many times over.
+    inside = stored(units.withColumn("node", _choice(nodes, list(range(len(nodes))))).where("node is not null"), "tree-level")
     coarse = [F.shiftright(d, _FINE) for d in DIMENSIONS]
     widths = [(F.max(c) - F.min(c)).alias(d) for d, c in zip(DIMENSIONS, coarse, strict=True)]
     found = {r["node"]: r for r in inside.groupBy("node").agg(F.sum("weight").alias("weight"), *widths).collect()}
     widest = [max(DIMENSIONS, key=lambda d: found[k][d]) if k in found else DIMENSIONS[0] for k in range(len(nodes))]
     total = [int(found[k]["weight"]) if k in found else 0 for k in range(len(nodes))]
-    wanted = [t * (n.shards // 2) / n.shards for t, n in zip(total, nodes, strict=True)]
-    low, before, open_ = [0] * len(nodes), [0] * len(nodes), {k for k, t in enumerate(total) if t}
+    wanted = [t * n.left for t, n in zip(total, nodes, strict=True)]
     bits = _COARSE + _FINE
+    # Without room in the second half, all stay below the cut.
+    low, before = [1 << bits if n.left == 1 else 0 for n in nodes], [0] * len(nodes)
+    open_ = {k for k, t in enumerate(total) if t and nodes[k].left < 1}
     place = F.coalesce(*(F.when(F.col("node") == k, F.col(d)) for k, d in enumerate(widest)))
     while open_ and bits > 0:
         bits = max(0, bits - _BINS)
@@ -83,7 +93,7 @@ def _cuts(units: DataFrame, nodes: list[_Node]) -> list[tuple[str, int]]:
                 before[k] += weight
             # The median lies in this bin: go on inside it, or cut at its nearer end.
             low[k] += bin_ << bits
-            if weight <= total[k] * _TOLERANCE / nodes[k].shards or not bits:
+            if weight <= total[k] * _TOLERANCE / len(nodes[k].room) or not bits:
                 low[k] += (wanted[k] - before[k] > weight / 2) << bits
                 open_.discard(k)
     return list(zip(widest, low, strict=True))
@@ -94,6 +104,15 @@ def _coarse(value: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 64 - _COARSE)
 
 
+def _placed_first(heavy: list, room: list[float]) -> dict[int, int]:
+    """The shard of each heavy unit, the largest first; ``room`` is reduced by what they take."""
+    shards = {}
+    for row in sorted(heavy, key=lambda r: (-r["weight"], r["unit"])):
+        shard = shards[row["unit"]] = max(range(len(room)), key=room.__getitem__)
+        room[shard] = max(0.0, room[shard] - row["weight"])
+    return shards
+
+
 def shard_by_metadata(docs: DataFrame, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard for every row of ``docs``.
 
@@ -116,23 +135,31 @@ def shard_by_metadata(docs: DataFrame, shards: int = 16) -> DataFrame:
         "document-metadata",
     )
     total, longest = rows.agg(F.sum("size"), F.max("size")).first()
-    most = max(1, int((total or 0) * _TOGETHER / shards))
+    share = max(1.0, (total or 0) / shards)
     # Copies have the metadata of the one with the lowest doc_id, and so one place.
-    first = F.min(F.struct("doc_id", "lang", "source"))
-    groups = rows.groupBy("text_key").agg(first.alias("first"), F.ceil(F.sum("size") / most).alias("parts"))
-    tie = F.shiftrightunsigned(F.xxhash64("text_key", F.pmod("pick", "parts")), 64 - _FINE)
+    first = F.min(F.struct("doc_id", "lang", "source")).alias("first")
+    groups = rows.groupBy("text_key").agg(first, F.ceil(F.sum("size") / share).alias("parts"), F.count("*").alias("copies"))
+    copied = broadcast_if_small(stored(groups.where("copies > 1").drop("copies"), "copied-texts"))
+    named = rows.join(copied, "text_key", "left").withColumn("first", F.coalesce("first", F.struct("doc_id", "lang", "source")))
+    unit = F.xxhash64("text_key", F.pmod("pick", F.coalesce("parts", F.lit(1))))
     length = F.floor(F.log2("size") / max(1.0, math.log2(longest or 1)) * ((1 << _COARSE) - 1)).cast("bigint")
     coarse = {"length": length, "language": _coarse(F.col("first.lang")), "origin": _coarse(F.col("first.source"))}
-    places = [(F.shiftleft(c, _FINE) + tie).alias(d) for d, c in coarse.items()]
-    placed = rows.join(groups, "text_key").select("doc_id", "size", "text_crc32", "pick", *places)
-    placed = stored(placed, "document-places")
-    units = stored(placed.groupBy(*DIMENSIONS).agg(F.sum("size").alias("weight")), "places")
-    nodes = [_Node(0, shards)]
-    while any(n.shards > 1 for n in nodes):
-        open_ = [n for n in nodes if n.shards > 1]
-        nodes = [n for n in nodes if n.shards == 1] + [half for n, cut in zip(open_, _cuts(units, open_), strict=True) for half in n.halves(*cut)]
-    sharded = placed.withColumn("shard", _choice(nodes, [n.first for n in nodes]))
-    slots = numbered(sharded, ["shard"], "pick", "slot")
+    places = [(F.shiftleft(c, _FINE) + F.shiftrightunsigned(unit, 64 - _FINE)).alias(d) for d, c in coarse.items()]
+    placed = stored(named.select("doc_id", "size", "text_crc32", "pick", unit.alias("unit"), *places), "document-places")
+    units = stored(placed.groupBy("unit", *DIMENSIONS).agg(F.sum("size").alias("weight")), "places")
+    # At most 1 / _HEAVY for each shard.
+    room = [share] * shards
+    fixed = _placed_first(units.where(F.col("weight") > share * _HEAVY).select("unit", "weight").collect(), room)
+    light = units.where(F.col("weight") <= share * _HEAVY)
+    nodes = [_Node(0, room)]
+    while any(len(n.room) > 1 for n in nodes):
+        open_ = [n for n in nodes if len(n.room) > 1]
+        nodes = [n for n in nodes if len(n.room) == 1] + [half for n, cut in zip(open_, _cuts(light, open_), strict=True) for half in n.halves(*cut)]
+    shard = _choice(nodes, [n.first for n in nodes])
+    if fixed:
+        known = F.create_map(*(F.lit(x) for pair in fixed.items() for x in pair))
+        shard = F.coalesce(F.try_element_at(known, F.col("unit")), shard)
+    slots = numbered(stored(placed.withColumn("shard", shard), "sharded-documents"), ["shard"], "pick", "slot")
     return slots.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),

@@ -8,7 +8,6 @@ windows are scored in batches and their probabilities averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 SAMPLE = 600
 EPOCHS, BATCH, RATE = 14, 64, 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Windows scored together; bounds the working memory.
 _TOGETHER = 64
 
@@ -136,7 +134,7 @@ def _predict(network: ByteNetwork, texts: pa.Array) -> Iterator[tuple[str, float
         at = 0
         for i, own in enumerate(windows):
             text = texts[first + i].as_py()
-            if not text or not _LETTER.search(text):
+            if not text or not any(map(str.isalpha, text)):
                 yield UNKNOWN, 0.0
             else:
                 # The last window counts by the part of it that the text fills.

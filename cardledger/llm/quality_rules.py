@@ -28,8 +28,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS, MAX_REPEATED = 10, 20
 #: Part of each group that the estimate rests on, and concentration steps from the first guess.
 CORE, STEPS = 0.75, 3
-#: Groups with fewer documents share the estimate of their language, and small languages that of all.
+#: Sources with fewer documents are held against all of their language, and small languages against the whole corpus.
 MIN_GROUP = 200
+#: Kinds whose few dozen numbers each may be sent to every executor.
+MAX_BROADCAST_KINDS = 100_000
 #: Squared distance beyond which a document is rejected: what one in 10 million of normal ones exceeds.
 FAR = 40.0
 
@@ -113,7 +115,7 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     n = len(_FEATURES)
     off = [F.col(f) - F.col("centre")[i] for i, f in enumerate(_FEATURES)]
     terms = [off[i] * off[j] * F.col("inverse")[i * n + j] * (1 if i == j else 2) for i in range(n) for j in range(i, n)]
-    return rows.join(estimates, "kind", "left").withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
+    return rows.join(broadcast_if_small(estimates, MAX_BROADCAST_KINDS), "kind", "left").withColumn("distance", sum(terms[1:], terms[0])).drop("centre", "inverse")
 
 
 def outlier_limits(rows: DataFrame) -> DataFrame:
@@ -123,23 +125,28 @@ def outlier_limits(rows: DataFrame) -> DataFrame:
     """
     middle = rows.groupBy("kind").agg(*(F.percentile_approx(f, [0.25, 0.75]).alias(f"{f}_range") for f in _FEATURES))
     inside = [F.col(f).between(F.col(f"{f}_range")[0], F.col(f"{f}_range")[1]).cast("int") for f in _FEATURES]
-    near = rows.join(middle, "kind").where(sum(inside[1:], inside[0]) >= len(_FEATURES) - 1)
+    near = rows.join(broadcast_if_small(stored(middle, "middles"), MAX_BROADCAST_KINDS), "kind").where(sum(inside[1:], inside[0]) >= len(_FEATURES) - 1)
     estimates = stored(_estimates(_moments(near)), "estimates")
     for _ in range(STEPS):
         far = _distances(rows, estimates)
-        cuts = far.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("cut"))
-        estimates = stored(_estimates(_moments(far.join(cuts, "kind").where("distance <= cut"))), "estimates")
+        cuts = stored(far.groupBy("kind").agg(F.percentile_approx("distance", CORE).alias("cut")), "distance-cuts")
+        estimates = stored(_estimates(_moments(far.join(broadcast_if_small(cuts, MAX_BROADCAST_KINDS), "kind").where("distance <= cut"))), "estimates")
     return estimates
 
 
 def _kinds(rows: DataFrame) -> DataFrame:
-    """Add ``kind``: language and source, or the language alone, or neither, so that each has MIN_GROUP rows."""
+    """Add ``kinds``: language and source, the language alone, and 0 for all, of which the first two need MIN_GROUP rows.
+
+    A row is judged by the first of its kinds and counts in the estimates of all of them.
+    """
     named = [F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in ("lang", "source")]
     keyed = rows.withColumn("both", F.xxhash64(*named)).withColumn("language", F.xxhash64(named[0]))
-    sources = keyed.groupBy("both").agg(F.count("*").alias("n_both"))
-    languages = keyed.groupBy("language").agg(F.count("*").alias("n_language"))
-    kind = F.when(F.col("n_both") >= MIN_GROUP, F.col("both")).when(F.col("n_language") >= MIN_GROUP, F.col("language")).otherwise(0)
-    return keyed.join(sources, "both").join(languages, "language").withColumn("kind", kind).drop("both", "language", "n_both", "n_language")
+    for key in ("both", "language"):
+        counts = keyed.groupBy(key).agg((F.count("*") >= MIN_GROUP).alias(f"large_{key}"))
+        keyed = keyed.join(broadcast_if_small(stored(counts, "kinds"), MAX_BROADCAST_KINDS), key)
+    large = [F.when(F.col(f"large_{key}"), F.col(key)) for key in ("both", "language")]
+    kinds = F.array_compact(F.array(*large, F.lit(0).cast("bigint")))
+    return keyed.withColumn("kinds", kinds).drop("both", "language", "large_both", "large_language")
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -149,10 +156,10 @@ def judged(rows: DataFrame) -> DataFrame:
     """
     worker_code.ship(rows.sparkSession)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    placed = stored(_kinds(rows.withColumn("base_failed", failed)).select("*", *_features()), "text-features")
-    estimates = outlier_limits(placed.where("not base_failed").select("kind", *_FEATURES))
+    placed = stored(_kinds(rows.withColumn("base_failed", failed)).select("*", F.col("kinds")[0].alias("kind"), *_features()), "text-features")
+    estimates = outlier_limits(placed.where("not base_failed").select(F.explode("kinds").alias("kind"), *_FEATURES))
     measured = _distances(placed, estimates)
-    return measured.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))).drop("kind", *_FEATURES)
+    return measured.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))).drop("kind", "kinds", *_FEATURES)
 
 
 def document_verdicts(docs: DataFrame) -> DataFrame:
@@ -167,4 +174,5 @@ def document_verdicts(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns."""
     bad = stored(document_verdicts(docs).where("not kept").select(F.col("row").alias("bad")), "rejected-documents")
-    return docs.join(broadcast_if_small(bad), F.xxhash64("doc_id", "text") == F.col("bad"), "left_anti")
+    bad = broadcast_if_small(bad)
+    return docs.join(bad, F.xxhash64("doc_id", "text") == bad["bad"], "left_anti")

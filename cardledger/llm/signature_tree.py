@@ -23,16 +23,17 @@ def bitmap(tokens: np.ndarray) -> np.ndarray:
 
 
 class _Level:
-    """Nodes as columns: bitmaps, least and most tokens, most tokens hidden behind a shared bit, and groups."""
+    """Nodes as columns: bitmaps, least and most tokens, most tokens hidden behind a shared bit, most
+    tokens that other sets hold too, and groups."""
 
-    def __init__(self, bits, low, high, hidden, first, last):
-        self.bits, self.low, self.high, self.hidden, self.first, self.last = bits, low, high, hidden, first, last
+    def __init__(self, bits, low, high, hidden, common, first, last):
+        self.bits, self.low, self.high, self.hidden, self.common, self.first, self.last = bits, low, high, hidden, common, first, last
 
     def above(self) -> _Level:
         at = np.arange(0, len(self.low), FANOUT)
         return _Level(
             np.bitwise_or.reduceat(self.bits, at), np.minimum.reduceat(self.low, at), np.maximum.reduceat(self.high, at),
-            np.maximum.reduceat(self.hidden, at), np.minimum.reduceat(self.first, at), np.maximum.reduceat(self.last, at),
+            np.maximum.reduceat(self.hidden, at), np.maximum.reduceat(self.common, at), np.minimum.reduceat(self.first, at), np.maximum.reduceat(self.last, at),
         )
 
     def spare(self, i: np.ndarray, j: np.ndarray, per_cent: int) -> np.ndarray:
@@ -40,21 +41,26 @@ class _Level:
 
         Sets of a and b tokens match at ``per_cent`` or more of their union if they share
         per_cent / (100 + per_cent) of a + b. Only tokens with a common bit can be shared,
-        besides those hidden behind another token's bit.
+        besides those hidden behind another token's bit, and only those that some other set holds.
         """
         most = np.bitwise_count(self.bits[i] & self.bits[j]).sum(axis=1, dtype=np.int64) + np.minimum(self.hidden[i], self.hidden[j])
-        most = np.minimum(most, np.minimum(self.high[i], self.high[j]))
+        most = np.minimum(most, np.minimum(self.common[i], self.common[j]))
         spare = most - -(-per_cent * (self.low[i] + self.low[j]) // (100 + per_cent))
         apart = (100 * self.high[i] < per_cent * self.low[j]) | (100 * self.high[j] < per_cent * self.low[i])
         joined = (self.first[i] == self.last[i]) & (self.first[j] == self.last[j]) & (self.first[i] == self.first[j])
         return np.where(apart | joined, -1, spare)
 
 
-def candidates(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, per_cent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index pairs of sets from different groups that can match, with their spare overlap."""
+def candidates(
+    sizes: np.ndarray, common: np.ndarray, bits: np.ndarray, groups: np.ndarray, per_cent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index pairs of sets from different groups that can match, with their spare overlap.
+
+    ``common`` is how many of its tokens a set has in common with any other sets, all together.
+    """
     order = np.argsort(sizes, kind="stable")
-    sizes, bits, groups = sizes[order].astype(np.int64), bits[order], groups[order]
-    levels = [_Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64), groups, groups)]
+    sizes, common, bits, groups = sizes[order].astype(np.int64), common[order].astype(np.int64), bits[order], groups[order]
+    levels = [_Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64), common, groups, groups)]
     while len(levels[-1].low) > FANOUT:
         levels.append(levels[-1].above())
     left, right = np.triu_indices(len(levels[-1].low))

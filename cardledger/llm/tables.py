@@ -21,6 +21,6 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of a few numeric columns for broadcast if it has few enough rows."""
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+def broadcast_if_small(narrow: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcast if it has up to ``most`` rows."""
+    return F.broadcast(narrow) if narrow.count() <= most else narrow

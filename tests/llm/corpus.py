@@ -25,4 +25,5 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     """Null and repeated keys, repeated rows, odd texts, and extra columns whose names operators use themselves."""
     rows = [(i, text, ["en", None][i % 2], [None, "", "s"][i % 3]) for i, text in enumerate(ODD_TEXTS)]
     rows += [rows[4], rows[4], (4, "another text under the same key", "en", "s"), (None, "text without a key", None, None), (None, None, None, None)]
-    return documents(spark, rows, size="x", token="x", shard="x", counts="x", kind="x", target="x", copies="x", row="x", word="x")
+    names = "size token shard counts kind kinds target copies row word wanted bad copy repeated unit bits block".split()
+    return documents(spark, rows, **dict.fromkeys(names, "x"))

@@ -65,6 +65,15 @@ def test_lists_of_links_do_not_end_the_article(part):
     assert [x for x in text if x != "End."] == [(LONG * 12).strip(), *(f"Link {i}" for i in range(5)), (LONG * 2).strip()]
 
 
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_ids_made_from_headings_do_not_hide_text(article):
+    body = (
+        f"<p>{LONG}</p><h2 id=search>Search</h2><p>{LONG}</p><section id='related-work'><h2>Related work</h2><p>{LONG}</p></section>"
+        f"<section id=comments><h2>Comments</h2><p>{LONG * 9}</p></section><section id=related><h3>Related</h3><a href=/>{LONG}</a></section>"
+    )
+    assert html_text.main_text(article.format(body)).split("\n") == [LONG.strip(), "Search", LONG.strip(), "Related work", LONG.strip()]
+
+
 def test_table(spark):
     rows = [(1, "u", "<article><p>Añb 😀</p></article>", "x"), (1, "u", "<article><p>Añb 😀</p></article>", "x"), (None, None, None, None), (2, "v", f"<p>{LONG * 3000}</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")

@@ -72,3 +72,20 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert result(spark, []) == []
+
+
+def test_pages_with_a_common_template_are_no_candidates(spark, monkeypatch):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    template = rng.choices(vocabulary, k=400)
+    rows = [(i, " ".join(template + rng.choices(vocabulary, k=100))) for i in range(150)]
+    found, meetings = [], jaccard_join._meetings
+
+    def watched(*given):
+        pairs = meetings(*given)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_meetings", watched)
+    assert [r[0] for r in result(spark, rows)] == [r[2] for r in result(spark, rows)]
+    assert found == [0] * 4

@@ -33,6 +33,19 @@ def test_a_text_with_very_many_copies_is_spread(spark):
     assert max(sums.values()) < 1.15 * min(sums.values())
 
 
+def test_large_groups_of_copies_stay_whole(spark):
+    # Copies of one text fill most of a shard, those of others a half.
+    counts = {"a": 240, "b": 130, "c": 130, "d": 30}
+    rows = [(f"{name} same text " * 8)[:90] for name, n in counts.items() for _ in range(n)]
+    rows += [f"text {i} ".ljust(90, "x") for i in range(4000 - len(rows))]
+    sums, shards = Counter(), defaultdict(set)
+    for r in shard_by_metadata(documents(spark, list(enumerate(rows)))).collect():
+        sums[r["shard"]] += r["size"]
+        shards[rows[r["doc_id"]]].add(r["shard"])
+    assert all(len(s) == 1 for s in shards.values())
+    assert len(sums) == 16 and max(sums.values()) < 1.05 * min(sums.values())
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     out = shard_by_metadata(docs).collect()

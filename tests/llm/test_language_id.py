@@ -24,7 +24,7 @@ def test_held_out_documents_are_told_apart(spark):
 def test_whole_texts_count(spark):
     rng = random.Random(8)
     network = language_id.fit([(lang, text(rng, lang, 60)) for lang in SYLLABLES for _ in range(60)])
-    docs = documents(spark, [(1, text(rng, "aa", 100) + " " + text(rng, "bb", 3000)), (2, "12 34"), (3, None), (4, "")])
+    docs = documents(spark, [(1, text(rng, "aa", 100) + " " + text(rng, "bb", 3000)), (2, "12 34 ² ½"), (3, None), (4, "")])
     found = [r["found"] for r in docs.select(language_id.language_column(docs, network).alias("found")).collect()]
     assert found[0]["lang_pred"] == "bb"
     assert [tuple(f) for f in found[1:]] == [("und", 0.0)] * 3

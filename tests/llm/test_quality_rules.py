@@ -57,6 +57,15 @@ def test_estimate_ignores_a_quarter_of_outliers(spark):
     assert np.abs(np.array(found["centre"]) - [1.5, 0.3, 0.2, 0.4]).max() < 0.03
 
 
+def test_small_sources_are_held_against_their_language(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 150), "en", f"s{i % 3}") for i in range(900)]
+    # Made-up junk: half of its words are symbols.
+    rows += [(1000 + i, " ".join(prose(rng, 60).split() + rng.choices(["#$%", "<<>>", "**|**"], k=60)), "en", "junk") for i in range(100)]
+    kept = {r["doc_id"] for r in quality_rules.document_verdicts(documents(spark, rows)).where("kept").collect()}
+    assert not any(doc >= 1000 for doc in kept) and len(kept) > 890
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     out = quality_rules.document_verdicts(docs).collect()
