@@ -38,11 +38,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     stays = named.groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias("row"))
     copies = stored(members.join(stays, "row", "left_anti").select(F.col("row").alias("copy")), "copies")
-    kept = docs.join(broadcast_if_small(copies), row == F.col("copy"), "left_anti")
+    copies = broadcast_if_small(copies)
+    kept = docs.join(copies, row == copies["copy"], "left_anti")
     repeated = stored(groups.groupBy("row").count().where("count > 1").select(F.col("row").alias("repeated")), "repeated-documents")
     if repeated.isEmpty():
         return kept
-    several = row == F.col("repeated")
+    several = row == repeated["repeated"]
     once = kept.join(repeated, several, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, several, "left_anti").unionByName(once)
 
