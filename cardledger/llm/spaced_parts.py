@@ -41,7 +41,20 @@ class SpacedParts:
         self._heads, self._rest = _Parts(work, ""), _Parts(work, " ")
 
     def of(self, text: str) -> list:
-        head, *rest = text.split(" ")
+        return self._results(text, text.split(" "))
+
+    def of_all(self, texts: list[str], work_all: Callable[[list[str]], list]) -> list[list]:
+        """``of`` each text; ``work_all`` handles their new parts together, which can cost less."""
+        cut = [text.split(" ") for text in texts]
+        if len(self._rest) >= MAX_PARTS:
+            self._rest.clear()
+        new = {part for parts in cut for part in parts[1:]} - self._rest.keys()
+        regular = [part for part in new if part and not part[0].isspace()]
+        self._rest.update(zip(regular, work_all([" " + part for part in regular]), strict=True))
+        return [self._results(text, parts) for text, parts in zip(texts, cut, strict=True)]
+
+    def _results(self, text: str, parts: list[str]) -> list:
+        head, *rest = parts
         try:
             return [self._heads[head], *map(self._rest.__getitem__, rest)]
         except _Irregular:

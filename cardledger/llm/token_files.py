@@ -8,6 +8,8 @@ where a fingerprint of the key and the document's place in the payload are store
 
 from __future__ import annotations
 
+import itertools
+import os
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -18,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm import perfect_hash, worker_code
+from cardledger.llm import perfect_hash, shingles, worker_code
 from cardledger.llm.spaced_parts import SpacedParts
 
 #: A shard is closed once its payload has this many bytes.
@@ -30,18 +32,25 @@ SHARD_SCHEMA = (
     "level_sizes array<bigint>, level_bits binary, fingerprints binary, places binary"
 )
 
-def encoder_of(spec: str) -> SpacedParts:
-    """Ids of text parts as uint32 bytes, by the tokenizer with this JSON description."""
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(spec)
+class Encoder:
+    """Ids of texts as uint32 bytes, by the tokenizer with this JSON description."""
+
+    def __init__(self, spec: str):
+        # Spark runs a worker for every core, so the tokenizer needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    def encode(part: str) -> bytes:
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.parts = SpacedParts(lambda part: self._encode([part])[0])
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
         # The batch call leaves out the offsets, which cost more than the ids.
-        ids = tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        found = (encoding.ids for encoding in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
-    return SpacedParts(encode)
+    def ids(self, texts: list[str]) -> list[bytes]:
+        return [b"".join(parts) for parts in self.parts.of_all(texts, self._encode)]
 
 
 def _shard(partition: int, shard: int, before: int, doc_ids: list, ids: list[bytes], id_bytes: int) -> dict:
@@ -86,12 +95,13 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = worker_code.remembered(encoder_of, spec.value), TaskContext.get().partitionId()
+        encoder, partition = worker_code.remembered(Encoder, spec.value), TaskContext.get().partitionId()
         doc_ids, ids, size, shard, before = [], [], 0, 0, 0
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for batch in itertools.chain.from_iterable(map(shingles.portions, batches)):
+            found = encoder.ids([text or "" for text in batch["text"].to_pylist()])
+            for doc, own in zip(batch["doc_id"].to_pylist(), found, strict=True):
                 doc_ids.append(doc)
-                ids.append(b"".join(encoder.of(text.as_py() or "")) + end)
+                ids.append(own + end)
                 size += len(ids[-1])
                 if size * id_bytes // 4 >= SHARD_BYTES:
                     row = _shard(partition, shard, before, doc_ids, ids, id_bytes)
