@@ -61,38 +61,39 @@ _EXACT = (("multiverse", "multiverseId"), ("id", "id"))
 _SEARCH = (("name", "name"), ("artist", "artist"))
 
 
-def lookup_answers(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def lookup_answers(catalog: DataFrame, requests: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Result sizes of the lookup and search routes for the requested args.
 
-    Output: kind, key, n. ``kind`` is multiverse, id, name or artist; ``key``
+    A request finds only catalog rows that agree with it in the columns ``within``, so several
+    catalogs can be asked at once. Output: those columns, kind, key, n. ``kind`` is multiverse, id, name or artist; ``key``
     the arg as matched (lower-cased for searches). Exact lookups are one
     count per (kind, key) over the catalog; both searches share one pass of
     :func:`substring_match_counts`.
     """
-    wanted = requests.select("kind", "key").where(F.col("key").isNotNull()).distinct()
+    keys = [*within, "kind", "key"]
+    wanted = requests.select(*keys).where(F.col("key").isNotNull()).distinct()
     exact_keys = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("key")) for k, c in _EXACT]))
     exact_counts = (
-        catalog.select(exact_keys.alias("e"))
-        .select("e.kind", "e.key")
+        catalog.select(*within, exact_keys.alias("e"))
+        .select(*within, "e.kind", "e.key")
         .where(F.col("key").isNotNull())
-        .groupBy("kind", "key")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     exact = (
         wanted.where(F.col("kind").isin(*[k for k, _ in _EXACT]))
-        .join(exact_counts, ["kind", "key"], "left")
-        .select("kind", "key", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+        .join(exact_counts, keys, "left")
+        .select(*keys, F.coalesce(F.col("n"), F.lit(0)).alias("n"))
     )
     search_texts = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("group"), F.lower(F.col(c)).alias("text")) for k, c in _SEARCH])
+        F.array(*[F.struct(F.lit(k).alias("kind"), F.lower(F.col(c)).alias("text")) for k, c in _SEARCH])
     )
-    texts = catalog.select(search_texts.alias("t")).select("t.group", "t.text", F.lit(1).alias("weight"))
+    group = F.struct(*within, "kind").alias("group")
+    texts = catalog.select(*within, search_texts.alias("t")).select(*within, "t.*").select(group, "text", F.lit(1).alias("weight"))
     needles = wanted.where(F.col("kind").isin(*[k for k, _ in _SEARCH])).select(
-        F.col("kind").alias("group"), F.col("key").alias("needle")
-    )
-    found = substring_match_counts(texts, needles).select(
-        F.col("group").alias("kind"), F.col("needle").alias("key"), "n"
+        group, F.col("key").alias("needle")
     )
+    found = substring_match_counts(texts, needles).select("group.*", F.col("needle").alias("key"), "n")
     return exact.unionByName(found)
 
 
@@ -123,12 +124,15 @@ def unanswered_searches(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.select("route", F.col("key").alias("search_text"), "n_requests", "n_clients", "first_asked", "last_asked")
 
 
-def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int, keep: Sequence[str] = ()) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, catalog: DataFrame, catalog_rows: int | Column, keep: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Answer each request: request_id, route, status, n_rows, and the request's ``keep`` columns.
 
     The answers are checkpointed to the session's checkpoint directory.
     ``requests`` must already hold one row per request_id. ``catalog`` needs
-    id, multiverseId, name and artist; ``catalog_rows`` is its row count.
+    id, multiverseId, name and artist; ``catalog_rows`` is its row count. With columns ``within``
+    (some of ``keep``) that tell several catalogs apart, each request is answered from its own.
     The list route's page and page_size must be NULL or digits with value at
     least 1 (page_size NULL means 100), else ``bad_request`` with NULL rows;
     a NULL page returns every row. Other routes are ``ok`` with their match
@@ -138,19 +142,19 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, catalog_rows: int,
     keyed = keyed_requests(requests, keep)
     # One row per distinct requested key: materialised once, counted, and
     # broadcast when small enough, so the request log joins without a shuffle.
-    answers = lookup_answers(catalog, keyed).checkpoint()
+    answers = lookup_answers(catalog, keyed, within).checkpoint()
     if answers.count() <= MAX_BROADCAST_ANSWERS:
         answers = F.broadcast(answers)
     # Requests without a key (the list route, NULL args, unknown routes) skip
     # the join: NULL keys would all hash to one reducer.
     has_key = F.col("key").isNotNull()
-    looked_up = keyed.where(has_key).join(answers, ["kind", "key"], "left")
+    looked_up = keyed.where(has_key).join(answers, [*within, "kind", "key"], "left").select(*keyed.columns, "n")
     joined = looked_up.unionByName(keyed.where(~has_key).withColumn("n", F.lit(None).cast("bigint")))
     valid = valid_positive_digits("page") & valid_positive_digits("page_size")
     page = F.col("page").try_cast("decimal(38,0)")
     size = F.coalesce(F.col("page_size").try_cast("decimal(38,0)"), F.when(F.col("page_size").isNull(), F.lit(DEFAULT_PAGE_SIZE)))
     start = F.try_multiply(page - F.lit(1), size)
-    total = F.lit(catalog_rows).cast("decimal(38,0)")
+    total = (catalog_rows if isinstance(catalog_rows, Column) else F.lit(catalog_rows)).cast("decimal(38,0)")
     page_rows = (
         F.when(F.col("page").isNull(), total)
         .when(page.isNull(), F.lit(0))

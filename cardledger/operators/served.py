@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.requests import answer_requests
-from cardledger.sources.landings import Landing, landing_predicate
+from cardledger.sources.landings import Landing
+from cardledger.spec import LANDED_AT, SNAPSHOT_DATE
+
+_LANDINGS = "landing int, snapshot_date date, landed_at timestamp_ntz, n_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -21,10 +24,6 @@ class WrongTime:
     served: Landing
     right: Landing
 
-    def holds(self, received_at: Column) -> Column:
-        late = received_at >= F.lit(self.start.isoformat(sep=" ")).cast("timestamp_ntz")
-        return late if self.end is None else late & (received_at < F.lit(self.end.isoformat(sep=" ")).cast("timestamp_ntz"))
-
 
 def wrong_times(landings: list[Landing]) -> list[WrongTime]:
     """The stretches of time in which a stopped or late load had the wrong rows served.
@@ -47,25 +46,29 @@ def misanswered_requests(requests: DataFrame, landed: DataFrame, landings: list[
     """Requests whose number of rows differed from the right one; None if nothing wrong was served.
 
     ``requests`` holds one row per request_id; ``landed`` has the catalog's lookup columns for
-    every landing. Only requests from wrong times are answered, twice each.
+    every landing. Only requests from wrong times are answered, each from the catalog that was
+    served and from the right one, all in one pass however many wrong times there were.
     """
-    parts = []
-    for time in wrong_times(landings):
-        asked = requests.where(time.holds(F.col("received_at")))
-        answers = []
-        for landing in (time.served, time.right):
-            catalog = landed.where(landing_predicate(landed, [landing]))
-            answers.append(answer_requests(asked, catalog, landing.n_rows, ["received_at"]).where("status = 'ok'"))
-        served, right = answers[0], answers[1].select("request_id", F.col("n_rows").alias("n_rows_right"))
-        parts.append(
-            served.join(right, "request_id").where("n_rows <> n_rows_right").select(
-                "request_id", "received_at", "route",
-                F.lit(time.served.snapshot_date).alias("served_date"),
-                F.lit(time.served.landed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("served_landed_at"),
-                F.col("n_rows").alias("n_rows_served"), "n_rows_right",
-            )
-        )
-    out = parts[0] if parts else None
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    times = wrong_times(landings)
+    if not times:
+        return None
+    spark = requests.sparkSession
+    wrong = sorted({x for time in times for x in (time.served, time.right)}, key=lambda x: (x.snapshot_date, x.landed_at))
+    number = {x: i for i, x in enumerate(wrong)}
+    listed = F.array(*(F.struct(*map(F.lit, (str(t.start), t.end and str(t.end), number[t.served], number[t.right]))) for t in times))
+    listed = listed.cast("array<struct<start: timestamp_ntz, end: timestamp_ntz, served: int, right: int>>")
+    at = F.col("received_at")
+    held = F.get(F.filter(listed, lambda t: (at >= t["start"]) & (t["end"].isNull() | (at < t["end"]))), F.lit(0))
+    asked = requests.withColumn("time", held).where(F.col("time").isNotNull()).select("*", "time.served", "time.right")
+    twice = asked.withColumn("landing", F.explode(F.array("served", "right")))
+    rows = spark.createDataFrame([(i, x.snapshot_date, x.landed_at, x.n_rows) for x, i in number.items()], _LANDINGS)
+    dates = landed.where(F.col(SNAPSHOT_DATE).isin(sorted({x.snapshot_date for x in wrong})))
+    catalog = dates.join(F.broadcast(rows), [SNAPSHOT_DATE, LANDED_AT])
+    sizes = F.get(F.array(*(F.lit(x.n_rows) for x in wrong)), F.col("landing"))
+    answers = answer_requests(twice, catalog, sizes, ["received_at", "served", "right", "landing"], ["landing"]).where("status = 'ok'")
+    counts = [F.max(F.when(F.col("landing") == F.col(c), F.col("n_rows"))).alias(f"n_rows_{c}") for c in ("served", "right")]
+    both = answers.groupBy("request_id", "received_at", "route", "served", "right").agg(*counts).where("n_rows_served <> n_rows_right")
+    names = rows.select(F.col("landing").alias("served"), F.col(SNAPSHOT_DATE).alias("served_date"), F.col(LANDED_AT).alias("served_landed_at"))
+    return both.join(F.broadcast(names), "served").select(
+        "request_id", "received_at", "route", "served_date", "served_landed_at", "n_rows_served", "n_rows_right"
+    )
