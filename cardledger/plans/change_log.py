@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.history import continued_runs, rows_on_dates, version_runs
 from cardledger.plans.cleanse import cleanse_dated_rows
-from cardledger.plans.versions import PREFIX, Version, new_landings, path_of, versions, write_version
+from cardledger.plans.versions import PREFIX, Version, new_landings, newest, path_of, write_version
 from cardledger.sources.landings import landing_predicate
 from cardledger.spec import CATALOG_COLUMNS
 
@@ -23,22 +23,17 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     return cleanse_dated_rows(landed, keep_keys=True)
 
 
-def _history(spark: SparkSession, root: str, known: list[Version]) -> DataFrame:
-    """Rows of all versions, each up to the date from which a later one replaced it."""
-    bounds, bound = {}, None
-    for version in reversed(known):
-        bounds[version.number] = bound
-        if version.kept_before is None:
-            break
-        bound = version.kept_before if bound is None else min(bound, version.kept_before)
-    rows = spark.read.option("basePath", root).parquet(*(path_of(root, n) for n in bounds))
-    number, until = F.col(PREFIX.rstrip("=")), F.col("valid_to")
-    counts = [(number == n) & (F.lit(True) if b is None else until < F.lit(b)) for n, b in bounds.items()]
-    return rows.where(F.exists(F.array(*counts), lambda c: c)).drop(PREFIX.rstrip("="))
+def _history(spark: SparkSession, root: str, known: Version) -> DataFrame:
+    """Rows of the version's parts, each up to the date from which a later one replaced it."""
+    rows = spark.read.option("basePath", root).parquet(*(path_of(root, n) for n in known.parts))
+    number = PREFIX.rstrip("=")
+    bounds = F.array(*(F.lit(known.parts.get(n)) for n in range(known.number + 1))).cast("array<date>")
+    until = F.get(bounds, F.col(number))
+    return rows.where(until.isNull() | (F.col("valid_to") < until)).drop(number)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
-    known = versions(spark, root)
+    known = newest(spark, root)
     return _history(spark, root, known) if known else None
 
 
@@ -46,8 +41,8 @@ def update_history(
     spark: SparkSession, root: str, landed: DataFrame, typed: Callable[[DataFrame], DataFrame] = typed_rows, columns=CATALOG_COLUMNS
 ) -> DataFrame:
     """Take the landings of ``landed`` that are new into the history at ``root``; returns all of it."""
-    known = versions(spark, root)
-    seen = known[-1].landings if known else {}
+    known = newest(spark, root)
+    seen = known.landings if known else {}
     fresh = new_landings(landed, seen)
     rows = typed(landed.where(landing_predicate(landed, fresh)))
     if not fresh:
@@ -62,5 +57,5 @@ def update_history(
         history = _history(spark, root, known)
         rows = rows.select("snapshot_date", "uuid", *columns).unionByName(rows_on_dates(history, [d for d in redone if d not in changed], columns))
     runs = version_runs(rows, redone, columns) if before is None else continued_runs(history, rows, before, redone, columns)
-    write_version(runs, root, landings, before)
-    return _history(spark, root, versions(spark, root))
+    write_version(runs, root, landings, known, before)
+    return read_history(spark, root)

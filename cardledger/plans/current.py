@@ -14,23 +14,23 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.history import merge_current
 from cardledger.plans.change_log import typed_rows
-from cardledger.plans.versions import new_landings, path_of, versions, write_version
+from cardledger.plans.versions import new_landings, newest, path_of, write_version
 from cardledger.sources.landings import landing_predicate, latest_landings
 from cardledger.spec import CATALOG_COLUMNS
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    known = versions(spark, root)
-    return spark.read.parquet(path_of(root, known[-1].number)) if known else None
+    known = newest(spark, root)
+    return spark.read.parquet(path_of(root, known.number)) if known else None
 
 
 def merge_into_current(
     spark: SparkSession, root: str, landed: DataFrame, typed: Callable[[DataFrame], DataFrame] = typed_rows, columns=CATALOG_COLUMNS
 ) -> DataFrame:
     """Merge the landings of ``landed`` that are new into the table at ``root``; returns all of it."""
-    known = versions(spark, root)
-    state = read_current(spark, root)
-    seen = known[-1].landings if known else {}
+    known = newest(spark, root)
+    state = spark.read.parquet(path_of(root, known.number)) if known else None
+    seen = known.landings if known else {}
     fresh = new_landings(landed, seen)
     updates = typed(landed.where(landing_predicate(landed, fresh)))
     if not fresh:
