@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.jobs import sqlparts as q
-from cardledger.jobs.cleaning import card_rows
+from cardledger.jobs.cleaning import card_rows, cleansed_rows
 from cardledger.jobs.requests import LOOKUP_COLUMNS, lookup_catalog
 from cardledger.operators import browse, demand, rules_search, spelling
 from cardledger.operators.requests import NAME_ROUTE, unanswered_searches, unique_requests
 from cardledger.plans.cleanse import cleanse_dated_rows
+from cardledger.sinks.search_index import search_indexed, write_search_index
 from cardledger.sources.landings import current_landing
 from cardledger.sources.tables import API_REQUESTS, read_table
+from cardledger.workspace import scratch_dir
 
 
 def shop_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +81,10 @@ CARD_DEMAND_SQL = f"""
            count(DISTINCT c.uuid) FILTER ({q.at_most('c.id', 1000)}) AS n_exported
     FROM c LEFT JOIN asked ON asked.card = c.card GROUP BY c.card
 """
+
+
+def indexed_name_search(spark: SparkSession, tables_dir: str, needle: str = "ring", root: str | None = None) -> DataFrame:
+    """Store the current catalog with a search index, and find the cards with ``needle`` in their name through it."""
+    root = root or scratch_dir(spark, "search-index")
+    write_search_index(cleansed_rows(spark, tables_dir), root)
+    return search_indexed(spark, root, "name", needle)
