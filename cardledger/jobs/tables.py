@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.functions.dates import as_date, partition_path
 from cardledger.jobs import sqlparts as q
@@ -18,9 +19,10 @@ from cardledger.operators.filters import export_rows
 from cardledger.plans import publish
 from cardledger.sinks import catalog, serving
 from cardledger.sinks.files import write_curated
-from cardledger.sources.landings import latest_landings_and_dates
-from cardledger.spec import CARD_SPEC
-from cardledger.workspace import scratch_dir
+from cardledger.sinks.landing_store import LandingStore
+from cardledger.sources.landings import landing_counts, latest_landings_and_dates
+from cardledger.spec import CARD_SPEC, LANDED_AT, SNAPSHOT_DATE
+from cardledger.workspace import checkpoint_root, scratch_dir
 
 
 def _table_name(name: str | None) -> str:
@@ -96,6 +98,27 @@ def refresh_serving_table(spark: SparkSession, tables_dir: str, date=EXAMPLE_RUN
     return serving.read_serving_table(spark, where)
 
 
+def remove_superseded_landings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store every landing, clean up during a read and after it; count each landing's rows read and left."""
+    rows = card_rows(spark, tables_dir)
+    store = LandingStore(spark, root or scratch_dir(spark, "landings"), rows.schema)
+    store.add(rows)
+    checkpoint_root(spark)
+    with store.reading() as stored:
+        store.remove_superseded()
+        read = landing_counts(stored).withColumnRenamed("n_rows", "n_read").checkpoint()
+    store.remove_superseded()
+    with store.reading() as stored:
+        left = landing_counts(stored).withColumnRenamed("n_rows", "n_left").checkpoint()
+    both = read.join(left, [SNAPSHOT_DATE, LANDED_AT], "left")
+    return both.withColumn("n_left", F.coalesce("n_left", F.lit(0).cast("long")))
+
+
+REMOVE_SUPERSEDED_LANDINGS_SQL = """
+    SELECT snapshot_date, landed_at, count(*) AS n_read,
+        CASE WHEN landed_at = max(landed_at) OVER (PARTITION BY snapshot_date) THEN count(*) ELSE 0 END AS n_left
+    FROM card_rows GROUP BY snapshot_date, landed_at
+"""
 REGISTER_TABLE_SQL = "SELECT * FROM (VALUES " + ", ".join(
     f"('{f.name}', '{f.dataType.simpleString()}', {'true' if f.name in CARD_SPEC.partition_columns else 'false'})"
     for f in CARD_SPEC.partitioned_schema().fields

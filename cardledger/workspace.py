@@ -66,3 +66,23 @@ def glob_directories(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return sorted(s.getPath().toString() for s in found if s.isDirectory())
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.globStatus(hadoop_path) or [])
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it; an existing one stays."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+
+
+def remove_created(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder with all it holds. For paths that the caller itself created in this run, and no others."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
