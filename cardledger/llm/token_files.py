@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import perfect_hash, shingles, worker_code
 from cardledger.llm.spaced_parts import SpacedParts
+from cardledger.llm.token_counts import byte_letters
 
 #: A shard is closed once its payload has this many bytes.
 SHARD_BYTES = 4 << 20
@@ -43,14 +44,28 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.parts = SpacedParts(lambda part: self._encode([part])[0])
+        vocabulary, space = self.tokenizer.get_vocab(), byte_letters()[ord(" ")]
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         # The batch call leaves out the offsets, which cost more than the ids.
         found = (encoding.ids for encoding in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
+    def _encode_spaced(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that each hold one space, before a printing character at their start.
+
+        Encoded as one text, they cost less than one by one. Each begins at a token with a space.
+        """
+        (joined,) = self._encode(["".join(parts)])
+        starts = np.flatnonzero(self.spaced[np.frombuffer(joined, dtype="<u4")]) * 4
+        if len(starts) != len(parts):  # A special token that holds a space can join parts.
+            return self._encode(parts)
+        return [joined[start:end] for start, end in itertools.pairwise([*starts.tolist(), len(joined)])]
+
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(parts) for parts in self.parts.of_all(texts, self._encode)]
+        return [b"".join(parts) for parts in self.parts.of_all(texts, self._encode_spaced)]
 
 
 def _shard(partition: int, shard: int, before: int, doc_ids: list, ids: list[bytes], id_bytes: int) -> dict:

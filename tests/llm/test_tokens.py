@@ -44,6 +44,27 @@ def test_other_tokenizers_are_refused(tokenizer_file):
         token_counts.MergeCounter(file.read())
 
 
+def test_ids_of_many_texts_equal_the_library(tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = file.read()
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(PIECES), max_size=20).map("".join)), max_size=5))
+    def check(texts):
+        encoder.parts = token_files.SpacedParts(encoder.parts._heads.work)
+        found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.ids(texts)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    encoder = token_files.Encoder(spec)
+    check()
+    # A special token with a space, made up for the test, joins two parts.
+    tokenizer.add_special_tokens([" <a b>"])
+    encoder = token_files.Encoder(tokenizer.to_str())
+    parts = [" x", " <a", " b>"]
+    assert encoder._encode_spaced(parts) == encoder._encode(parts)
+
+
 def encoded(tokenizer_file, rows):
     """(doc_id, start, n_tokens, checksum) and ids of (doc_id, text) rows in order."""
     tokenizer, start, out, every = Tokenizer.from_file(tokenizer_file), 0, [], []
