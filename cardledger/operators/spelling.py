@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 #: Most edits between a search and a suggested name; the index leaves out as many characters.
 MAX_DISTANCE = 2
+#: A text has hundreds of shortened forms, which the size of the stored names doesn't tell, so
+#: no process may be sent all forms or matches.
+_JOIN = "merge"
 
 # Leaves out the characters at two places; place 0 and the place after the last leave out none.
 _SHORTENED = """
@@ -36,12 +39,12 @@ def nearest_names(searches: DataFrame, names: DataFrame) -> DataFrame:
     written = names.where(F.col("name").isNotNull()).groupBy(F.lower("name").alias("known")).agg(F.collect_set("name").alias("names"))
     by_search = asked.select("asked").distinct().select("asked", F.explode(shortened_forms("asked")).alias("form"))
     by_name = written.select("known", F.explode(shortened_forms("known")).alias("form"))
-    candidates = by_search.join(by_name, "form").select("asked", "known").distinct()
+    candidates = by_search.join(by_name.hint(_JOIN), "form").select("asked", "known").distinct()
     near = candidates.withColumn("distance", F.levenshtein("asked", "known")).where(F.col("distance") <= MAX_DISTANCE)
     least = near.groupBy("asked").agg(F.min("distance").alias("distance"))
-    found = near.join(least, ["asked", "distance"]).join(written, "known").groupBy("asked", "distance").agg(F.flatten(F.collect_list("names")).alias("names"))
+    found = near.join(least.hint(_JOIN), ["asked", "distance"]).join(written.hint(_JOIN), "known").groupBy("asked", "distance").agg(F.flatten(F.collect_list("names")).alias("names"))
     empty = F.array().cast("array<string>")
-    return asked.join(found, "asked", "left").select("search_text", "distance", F.array_sort(F.coalesce("names", empty)).alias("suggestions"))
+    return asked.join(found.hint(_JOIN), "asked", "left").select("search_text", "distance", F.array_sort(F.coalesce("names", empty)).alias("suggestions"))
 
 
 def misspelled(names: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from cardledger.operators import browse, rules_search, spelling
+from cardledger.operators import browse, demand, rules_search, spelling
+from cardledger.operators.requests import ARTIST_ROUTE, ID_ROUTE, NAME_ROUTE
 
 
 def edits(a: str, b: str) -> int:
@@ -53,3 +54,17 @@ def test_text_search_without_matches_or_words(spark):
     once, twice = (rules_search.rank_texts(cards, q).first()["score"] for q in ("draw", "Draw draw!"))
     assert once == pytest.approx(twice) and once > 0
     assert rules_search.rank_texts(cards.limit(0), "draw").collect() == []
+
+
+def test_demand_of_many_clients(spark):
+    cards = spark.createDataFrame(
+        [("u1", "1", None, " Ring", "Ann Moss"), ("u2", "2000", None, "Ring", "Anna Moss"), ("u3", "3", None, "Élan", None)],
+        "uuid string, id string, multiverseId string, name string, artist string",
+    )
+    asked = [(NAME_ROUTE, "rin", f"c{i}") for i in range(150)] + [(ARTIST_ROUTE, "ANN", f"c{i}") for i in range(100, 200)]
+    asked += [(ID_ROUTE, "2000", "c0"), (ID_ROUTE, "1", None), (ID_ROUTE, "9", "c999"), (NAME_ROUTE, None, "c998"), (NAME_ROUTE, "rin", "c7")]
+    rows = [(i, route, arg, None, None, client) for i, (route, arg, client) in enumerate(asked)]
+    requests = spark.createDataFrame(rows, "request_id bigint, route string, arg string, page string, page_size string, client_id string")
+    found = demand.card_demand(requests, cards)
+    assert sorted(tuple(r) for r in found.collect()) == [("Ring", 2, 251, 200, 2, 1), ("Élan", 0, 0, 0, 1, 1)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
