@@ -28,6 +28,12 @@ def shortened_forms(text: str) -> Column:
     return F.expr(_SHORTENED.format(text=text))
 
 
+def _with_forms(texts: DataFrame, text: str) -> DataFrame:
+    """The text column with each of its shortened forms; even few texts are dealt out over all cores for that."""
+    spread = texts.select(text).repartition(3 * texts.sparkSession.sparkContext.defaultParallelism, text)
+    return spread.select(text, F.explode(shortened_forms(text)).alias("form"))
+
+
 def nearest_names(searches: DataFrame, names: DataFrame) -> DataFrame:
     """One row per distinct search_text: distance and suggestions, all names at the least distance.
 
@@ -37,12 +43,11 @@ def nearest_names(searches: DataFrame, names: DataFrame) -> DataFrame:
     """
     asked = searches.select("search_text").distinct().withColumn("asked", F.lower("search_text"))
     written = names.where(F.col("name").isNotNull()).groupBy(F.lower("name").alias("known")).agg(F.collect_set("name").alias("names"))
-    by_search = asked.select("asked").distinct().select("asked", F.explode(shortened_forms("asked")).alias("form"))
-    by_name = written.select("known", F.explode(shortened_forms("known")).alias("form"))
+    by_search, by_name = _with_forms(asked.select("asked").distinct(), "asked"), _with_forms(written, "known")
     candidates = by_search.join(by_name.hint(_JOIN), "form").select("asked", "known").distinct()
     near = candidates.withColumn("distance", F.levenshtein("asked", "known")).where(F.col("distance") <= MAX_DISTANCE)
-    least = near.groupBy("asked").agg(F.min("distance").alias("distance"))
-    found = near.join(least.hint(_JOIN), ["asked", "distance"]).join(written.hint(_JOIN), "known").groupBy("asked", "distance").agg(F.flatten(F.collect_list("names")).alias("names"))
+    by_distance = near.join(written.hint(_JOIN), "known").groupBy("asked", "distance").agg(F.flatten(F.collect_list("names")).alias("names"))
+    found = by_distance.groupBy("asked").agg(F.min("distance").alias("distance"), F.min_by("names", "distance").alias("names"))
     empty = F.array().cast("array<string>")
     return asked.join(found.hint(_JOIN), "asked", "left").select("search_text", "distance", F.array_sort(F.coalesce("names", empty)).alias("suggestions"))
 

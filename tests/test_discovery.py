@@ -68,3 +68,10 @@ def test_demand_of_many_clients(spark):
     found = demand.card_demand(requests, cards)
     assert sorted(tuple(r) for r in found.collect()) == [("Ring", 2, 251, 200, 2, 1), ("Élan", 0, 0, 0, 1, 1)]
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shortened_forms_are_sent_to_no_process_whole(spark):
+    names = spark.createDataFrame([("Ring",), ("Rung",)], "name string")
+    near = spelling.nearest_names(spelling.misspelled(names), names)
+    assert {r.search_text: (r.distance, r.suggestions) for r in near.collect()} == {"rig": (1, ["Ring"]), "rug": (1, ["Rung"])}
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
