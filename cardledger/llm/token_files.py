@@ -26,6 +26,8 @@ from cardledger.llm.token_counts import byte_letters
 
 #: A shard is closed once its payload has this many bytes.
 SHARD_BYTES = 4 << 20
+#: Parts encoded as one text. The tokenizer holds over a hundred bytes for each token of a text.
+JOINED_PARTS = 20_000
 
 SHARD_SCHEMA = (
     "partition int, shard int, before bigint, n_ids bigint, first_doc bigint, last_doc bigint, id_bytes int, "
@@ -64,8 +66,12 @@ class Encoder:
             return self._encode(parts)
         return [joined[start:end] for start, end in itertools.pairwise([*starts.tolist(), len(joined)])]
 
+    def _encode_all(self, parts: list[str]) -> list[bytes]:
+        runs = (parts[first : first + JOINED_PARTS] for first in range(0, len(parts), JOINED_PARTS))
+        return [ids for run in runs for ids in self._encode_spaced(run)]
+
     def ids(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(parts) for parts in self.parts.of_all(texts, self._encode_spaced)]
+        return [b"".join(parts) for parts in self.parts.of_all(texts, self._encode_all)]
 
 
 def _shard(partition: int, shard: int, before: int, doc_ids: list, ids: list[bytes], id_bytes: int) -> dict:

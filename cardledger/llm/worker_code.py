@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import zipfile
 from collections.abc import Callable
@@ -22,14 +23,16 @@ def remembered(make: Callable[..., T], *given) -> T:
     """
     key = (make, *given)
     if key not in _REMEMBERED:
-        _REMEMBERED.clear()
+        forget()
         _REMEMBERED[key] = make(*given)
     return _REMEMBERED[key]
 
 
 def forget() -> None:
     """Free what this worker has remembered, for operators that need the memory themselves."""
-    _REMEMBERED.clear()
+    if _REMEMBERED:
+        _REMEMBERED.clear()
+        gc.collect()  # What is remembered may refer to itself, and would stay until some later collection.
 
 
 def ship(spark: SparkSession) -> None:
